@@ -1,0 +1,108 @@
+"""JSON helpers over Spark's VARIANT type.
+
+Export lines are parsed once with ``try_parse_json`` into a VARIANT; fields
+are then read by path without re-parsing. ``try_parse_json`` rejects a
+repeated key at any depth but ignores text after the first value, so
+``is_single_object`` adds an exact test for trailing text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# JSON white space, the only text allowed around a document.
+JSON_WS = " \t\r\n"
+
+# One JSON string literal: a quote, then runs of plain characters or escape
+# pairs, then the closing quote. Possessive quantifiers keep long strings
+# (such as base64 blobs) from backtracking.
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def parse(line: Column | str) -> Column:
+    """Parse text into a VARIANT; null if it does not start with one valid
+    JSON value or any object in it repeats a key."""
+    return F.try_parse_json(_col(line))
+
+
+def is_blank_line(line: Column | str) -> Column:
+    """True when the line is empty or only spaces, tabs, CR and LF."""
+    return F.btrim(_col(line), F.lit(JSON_WS)) == F.lit("")
+
+
+def is_single_object(line: Column | str, parsed: Column) -> Column:
+    """True when the line is exactly one JSON object with no repeated key.
+
+    ``parsed`` is ``parse(line)``. Parsing proves that the text starts with a
+    valid value; it is an object when the first non-blank character is '{'.
+    What is left to prove is that nothing but white space follows it:
+
+    - the trimmed line must end in '}', the object's last character, and
+    - with string literals removed, the brackets of the line must form one
+      balanced group: the nesting depth returns to zero once, at the end.
+
+    Text after the object either ends in something other than '}' or adds
+    brackets that break the single group, so the test is exact.
+    """
+    line = _col(line)
+    trimmed = F.btrim(line, F.lit(JSON_WS))
+    brackets = F.regexp_replace(F.regexp_replace(line, _JSON_STRING, ""), r"[^\[\]{}]", "")
+    # Fold over the bracket characters keeping the nesting depth and the
+    # number of times it came back to zero.
+    def step(acc, ch):
+        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
+        return F.struct(depth.alias("depth"),
+                        (acc["zeros"] + F.when(depth == 0, 1).otherwise(0)).alias("zeros"))
+
+    folded = F.aggregate(F.split(brackets, ""),
+                         F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")), step)
+    return (parsed.isNotNull()
+            & trimmed.startswith("{")
+            & trimmed.endswith("}")
+            & (folded["depth"] == 0)
+            & (folded["zeros"] == 1))
+
+
+def _path(key: str) -> str:
+    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
+    return f"$['{escaped}']"
+
+
+def field(doc: Column | str, key: str) -> Column:
+    """The top-level value of ``key`` as a VARIANT; null when absent. Keys
+    match exactly (case-sensitive); nested objects are never searched."""
+    return F.try_variant_get(_col(doc), _path(key), "variant")
+
+
+def json_type(value: Column) -> Column:
+    """JSON type of a VARIANT value: 'string', 'number', 'boolean', 'null',
+    'array' or 'object'; null when the value itself is null (absent key)."""
+    schema = F.schema_of_variant(value)
+    return (F.when(value.isNull(), F.lit(None))
+            .when(schema == "STRING", F.lit("string"))
+            .when(schema == "BOOLEAN", F.lit("boolean"))
+            .when(schema == "VOID", F.lit("null"))
+            .when(schema.startswith("ARRAY"), F.lit("array"))
+            .when(schema.startswith("OBJECT"), F.lit("object"))
+            .otherwise(F.lit("number")))
+
+
+def field_type(doc: Column | str, key: str) -> Column:
+    """'absent' when the top-level key is missing, else its JSON type."""
+    return F.coalesce(json_type(field(doc, key)), F.lit("absent"))
+
+
+def string_field(doc: Column | str, key: str) -> Column:
+    """The decoded string of a top-level key when its value is a JSON string.
+
+    Any other type (number, boolean, array, object, null) or an absent key
+    gives null: values are never coerced to text, so 7 is not '7'.
+    """
+    value = field(doc, key)
+    return F.when(F.schema_of_variant(value) == "STRING",
+                  F.try_variant_get(value, "$", "string"))
