@@ -134,3 +134,254 @@ def excluded_domain_audit(spark: SparkSession, folder: str) -> DataFrame:
 def clean_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """Document users: repaired, excluded domain dropped, keyed age."""
     return JOBS.document_users(export_lines(spark, folder))
+
+
+# Loads ------------------------------------------------------------------------
+
+def relational_users_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Relational branch loaded into a fresh warehouse table, read back."""
+    return JOBS.relational_users_to_warehouse(
+        spark, user_rows(spark, folder), scratch_path(spark, "users"))
+
+
+def document_users_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Document branch loaded into a fresh warehouse table, read back."""
+    return JOBS.document_users_to_warehouse(
+        spark, export_lines(spark, folder), scratch_path(spark, "users"))
+
+
+def consolidate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Both branches loaded together into one warehouse table, read back."""
+    return JOBS.consolidate_users(
+        spark, user_rows(spark, folder), export_lines(spark, folder),
+        scratch_path(spark, "users"))
+
+
+def preview_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the consolidation: labelled JSON lines, nothing written."""
+    return JOBS.consolidate_users(
+        spark, user_rows(spark, folder), export_lines(spark, folder),
+        scratch_path(spark, "users"), dry_run=True)
+
+
+def preview_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The previous warehouse content rendered as labelled JSON lines."""
+    from userloom.sinks.preview import preview_lines as render
+    return render(_table(spark, folder, "prior_user_load"))
+
+
+def load_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned relational users replacing a table that held the prior load."""
+    from userloom.sinks import warehouse as W
+    target = scratch_path(spark, "users")
+    prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
+    W.load_overwrite(prior, target)
+    W.load_overwrite(C.clean_relational_users(user_rows(spark, folder)), target)
+    return W.read_table(spark, target)
+
+
+def load_create_if_needed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned relational users loaded into a table created by the load."""
+    from userloom.sinks import warehouse as W
+    target = scratch_path(spark, "users")
+    created = W.load_create_if_needed(C.clean_relational_users(user_rows(spark, folder)), target)
+    return W.read_table(spark, target).withColumn("created", F.lit(created))
+
+
+def load_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned relational users written as JSON records, then loaded with a
+    schema inferred from those records."""
+    from userloom.sinks import warehouse as W
+    records = scratch_path(spark, "records")
+    W.write_json_records(C.clean_relational_users(user_rows(spark, folder)), records)
+    return W.load_schema_autodetect(spark, records, scratch_path(spark, "users")) \
+        .select("name", "email", "age")
+
+
+def seed_relational_users(spark: SparkSession, folder: str) -> DataFrame:
+    """user_rows bulk-loaded into a freshly created typed users table."""
+    from userloom.sinks import relational as SR
+    target = scratch_path(spark, "relational-users")
+    SR.seed_relational_users(user_rows(spark, folder), target)
+    return REL.relational_scan(spark, target)
+
+
+# Change feed ------------------------------------------------------------------
+
+def change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Change events with redeliveries removed."""
+    from userloom.operators.changes import dedup_change_events
+    return dedup_change_events(_table(spark, folder, "doc_changes"))
+
+
+def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per committed change."""
+    return change_events(spark, folder)
+
+
+def apply_document_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Current users collection: snapshot with the change feed applied."""
+    from userloom.operators import changes as CH
+    return CH.apply_document_changes(export_lines(spark, folder), change_events(spark, folder))
+
+
+def document_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every document with its validity interval."""
+    from userloom.operators import changes as CH
+    return CH.document_version_history(export_lines(spark, folder), change_events(spark, folder))
+
+
+def deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose latest change deletes them."""
+    from userloom.operators import changes as CH
+    return CH.deleted_documents(export_lines(spark, folder), change_events(spark, folder))
+
+
+def changes_for_unknown_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes to documents that were never exported nor inserted before."""
+    from userloom.operators import changes as CH
+    return CH.changes_for_unknown_documents(export_lines(spark, folder),
+                                            change_events(spark, folder))
+
+
+def late_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes received more than an hour after their commit."""
+    from userloom.operators import changes as CH
+    return CH.late_change_events(change_events(spark, folder))
+
+
+def most_changed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents with the most committed changes."""
+    from userloom.operators import changes as CH
+    return CH.most_changed_documents(change_events(spark, folder), k=10)
+
+
+def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed document users after merging the change feed into the snapshot.
+
+    The cleaned snapshot is written as the keyed table, the feed is merged
+    into it, and the merged table is written and read back.
+    """
+    from userloom.operators import changes as CH
+    from userloom.sinks import warehouse as W
+    lines = export_lines(spark, folder)
+    target = scratch_path(spark, "document-users")
+    W.load_overwrite(CH.snapshot_state(lines), target)
+    merged = CH.merge_changes(W.read_table(spark, target), change_events(spark, folder))
+    W.load_overwrite(merged, target)
+    return CH.live_users(W.read_table(spark, target))
+
+
+def incremental_document_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts and deletes for documents changed since 2026-03-01 UTC."""
+    import datetime as dt
+    from userloom.operators import changes as CH
+    since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    return CH.incremental_document_users(export_lines(spark, folder),
+                                         change_events(spark, folder), since)
+
+
+# Profiles ---------------------------------------------------------------------
+
+def consolidated(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated users with their source, as the load would write them."""
+    return JOBS.consolidated_users(user_rows(spark, folder), export_lines(spark, folder))
+
+
+def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per email domain and source."""
+    from userloom.operators import profile as PR
+    return PR.email_domain_counts(consolidated(spark, folder))
+
+
+def top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten email domains with most users."""
+    from userloom.operators import profile as PR
+    return PR.top_email_domains(consolidated(spark, folder), k=10)
+
+
+def approx_top_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Heavy email domains from a one-pass sketch."""
+    from userloom.operators import profile as PR
+    return PR.approx_top_domains(consolidated(spark, folder))
+
+
+def users_sharing_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails held by more than one user row."""
+    from userloom.operators import profile as PR
+    return PR.users_sharing_email(consolidated(spark, folder))
+
+
+def email_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails stored in several case or padding variants."""
+    from userloom.operators import profile as PR
+    return PR.email_case_collisions(consolidated(spark, folder))
+
+
+def cross_source_email_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails present in both sources."""
+    from userloom.operators import profile as PR
+    return PR.cross_source_email_overlap(consolidated(spark, folder))
+
+
+def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per source and ten-year age bin."""
+    from userloom.operators import profile as PR
+    return PR.age_histogram(consolidated(spark, folder))
+
+
+def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct emails per source."""
+    from userloom.operators import profile as PR
+    return PR.approx_distinct_emails(consolidated(spark, folder))
+
+
+def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated age quartiles and 90th percentile per source."""
+    from userloom.operators import profile as PR
+    return PR.approx_age_quantiles(consolidated(spark, folder))
+
+
+def relational_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Relational rows stored more than once."""
+    from userloom.operators import profile as PR
+    return PR.relational_duplicate_rows(user_rows(spark, folder))
+
+
+def email_invalid_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Why emails fail the check, per source."""
+    from userloom.functions import json as J
+    from userloom.operators import profile as PR
+    docs = D.documents(export_lines(spark, folder),
+                       email_type=J.field_type("doc", "email"),
+                       email_value=J.string_field("doc", "email"))
+    return PR.email_invalid_kinds(user_rows(spark, folder), docs)
+
+
+def export_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file: deliveries, repeats, malformed lines, documents."""
+    from userloom.operators import profile as PR
+    return PR.export_file_stats(D.parsed_lines(export_lines(spark, folder)))
+
+
+def cleansing_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What each repair or drop rule touched, per source."""
+    from userloom.plans import audit as A
+    return A.cleansing_rule_counts(user_rows(spark, folder), export_lines(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every input row of a consolidation load accounted for, per source."""
+    from userloom.plans import audit as A
+    target = scratch_path(spark, "users")
+    rows, lines = user_rows(spark, folder), export_lines(spark, folder)
+    JOBS.consolidate_users(spark, rows, lines, target)
+    return A.load_reconciliation(spark, rows, lines, target)
+
+
+def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:
+    """User rows whose number of copies changed since the previous load."""
+    from userloom.plans import audit as A
+    prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
+    new = consolidated(spark, folder).select("name", "email", "age")
+    return A.load_diff_against_prior(prior, new)

@@ -130,3 +130,21 @@ def clean_document_users(docs: DataFrame, key: str = "_id", seed: int = 42,
     repaired = exclude_email_domain(repair_document_fields(docs), needle=needle)
     age = R.keyed_age(key, seed, low, high) if key else R.random_age(low, high)
     return repaired.select("name", "email", age.alias("age"))
+
+
+# Reference SQL (DuckDB) for the relational rules, over the table user_rows.
+# The name rule uses the same 29-code-point white-space class as NON_BLANK.
+_SQL_NAME = f"CASE WHEN regexp_matches(name, '{R.NON_BLANK}') THEN name ELSE 'Unknown' END"
+_SQL_VALID = ("coalesce(contains(email, '@') AND contains(email, '.') "
+              "AND NOT contains(email, '@.') AND NOT contains(email, '.@'), false)")
+_SQL_EMAIL = f"CASE WHEN {_SQL_VALID} THEN email ELSE 'invalid@example.com' END"
+_SQL_AGE = "CASE WHEN age > 0 THEN CAST(age AS BIGINT) END"
+
+DEFAULT_BLANK_NAME_SQL = f"SELECT name, {_SQL_NAME} AS name_clean FROM user_rows"
+IS_VALID_EMAIL_SQL = f"SELECT email, {_SQL_VALID} AS valid FROM user_rows"
+DEFAULT_INVALID_EMAIL_SQL = f"SELECT email, {_SQL_EMAIL} AS email_clean FROM user_rows"
+NULLIFY_INVALID_AGE_SQL = f"SELECT age, {_SQL_AGE} AS age_clean FROM user_rows"
+CONFORM_USER_RECORD_SQL = "SELECT name, email, CAST(age AS BIGINT) AS age FROM user_rows"
+BIND_BY_POSITION_SQL = "SELECT name, email, age FROM user_rows"
+CLEAN_RELATIONAL_USERS_SQL = (
+    f"SELECT {_SQL_NAME} AS name, {_SQL_EMAIL} AS email, {_SQL_AGE} AS age FROM user_rows")

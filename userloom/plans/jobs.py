@@ -4,9 +4,10 @@ Each job reads its source, applies the branch's cleansing, and either
 replaces the warehouse users table (staged, see ``sinks.warehouse``) or, with
 ``dry_run``, returns labelled preview lines and writes nothing.
 
-``consolidate_users`` runs both branches in one Spark job: the plan is a
-union of two scan-and-project chains with no shuffle other than the
-document de-duplication, written with a single overwrite.
+The warehouse table is laid out in one folder per ``source``; readers get
+name, email and age, and can prune by source. ``consolidate_users`` runs both
+branches in one Spark job: a union of two scan-and-project chains whose only
+shuffle is the document de-duplication, written with a single overwrite.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from userloom.operators.clean import clean_document_users, clean_relational_users
 from userloom.sinks import preview as P
 from userloom.sinks.warehouse import load_overwrite, read_table
+from userloom.sources import DOCUMENTS, RELATIONAL
 from userloom.sources.documents import user_documents
 
-RELATIONAL = "relational"
-DOCUMENTS = "documents"
+USER_COLUMNS = ["name", "email", "age"]
 
 
 def relational_users(relational: DataFrame) -> DataFrame:
@@ -33,57 +34,54 @@ def document_users(lines: DataFrame, seed: int = 42) -> DataFrame:
     return clean_document_users(user_documents(lines), seed=seed)
 
 
-def consolidated_users(relational: DataFrame, lines: DataFrame,
-                       with_source: bool = False, seed: int = 42) -> DataFrame:
-    """Both branches as one multiset union; duplicates within and across
-    sources are kept, and no rule crosses from one source to the other."""
-    rel = relational_users(relational)
-    docs = document_users(lines, seed=seed)
-    if with_source:
-        rel = rel.withColumn("source", F.lit(RELATIONAL))
-        docs = docs.withColumn("source", F.lit(DOCUMENTS))
+def consolidated_users(relational: DataFrame, lines: DataFrame, seed: int = 42) -> DataFrame:
+    """Both branches as one multiset union with a ``source`` column;
+    duplicates within and across sources are kept, and no rule crosses from
+    one source to the other."""
+    rel = relational_users(relational).withColumn("source", F.lit(RELATIONAL))
+    docs = document_users(lines, seed=seed).withColumn("source", F.lit(DOCUMENTS))
     return rel.unionByName(docs)
 
 
-def preview_users(relational: DataFrame, lines: DataFrame, seed: int = 42) -> DataFrame:
-    """Dry run of ``consolidate_users``: one labelled JSON line per user."""
-    users = consolidated_users(relational, lines, with_source=True, seed=seed)
-    label = F.when(F.col("source") == RELATIONAL, F.lit(P.RELATIONAL_LABEL)) \
-        .otherwise(F.lit(P.DOCUMENT_LABEL))
-    return users.select("source", P.json_line(["name", "email", "age"], label).alias("line"))
+def _label(source: F.Column) -> F.Column:
+    return (F.when(source == RELATIONAL, F.lit(P.RELATIONAL_LABEL))
+            .otherwise(F.lit(P.DOCUMENT_LABEL)))
 
 
-def _finish(spark: SparkSession, users: DataFrame, target: str, dry_run: bool,
-            preview: DataFrame) -> DataFrame:
+def preview(users: DataFrame) -> DataFrame:
+    """One labelled JSON line per user row carrying a ``source``."""
+    return users.select("source", P.json_line(USER_COLUMNS, _label(F.col("source"))).alias("line"))
+
+
+def read_users(spark: SparkSession, target: str) -> DataFrame:
+    """The warehouse users table: name, email, age."""
+    return read_table(spark, target).select(*USER_COLUMNS)
+
+
+def load_users(spark: SparkSession, users: DataFrame, target: str, dry_run: bool) -> DataFrame:
+    """Replace ``target`` with ``users`` (which carry a source) and return its
+    content read back, or, with ``dry_run``, only the preview lines."""
     if dry_run:
-        return preview
-    load_overwrite(users, target)
-    return read_table(spark, target)
+        return preview(users)
+    load_overwrite(users.select(*USER_COLUMNS, "source"), target, partition_by=["source"])
+    return read_users(spark, target)
 
 
 def relational_users_to_warehouse(spark: SparkSession, relational: DataFrame, target: str,
                                   dry_run: bool = False) -> DataFrame:
-    """Extract, repair and load the relational users; returns the target's
-    content after the run (or the preview lines when ``dry_run``)."""
-    users = relational_users(relational)
-    preview = users.select(
-        F.lit(RELATIONAL).alias("source"),
-        P.json_line(["name", "email", "age"], P.RELATIONAL_LABEL).alias("line"))
-    return _finish(spark, users, target, dry_run, preview)
+    """Extract, repair and load the relational users."""
+    users = relational_users(relational).withColumn("source", F.lit(RELATIONAL))
+    return load_users(spark, users, target, dry_run)
 
 
 def document_users_to_warehouse(spark: SparkSession, lines: DataFrame, target: str,
                                 dry_run: bool = False, seed: int = 42) -> DataFrame:
     """Read, repair, filter, age and load the document users."""
-    users = document_users(lines, seed=seed)
-    preview = users.select(
-        F.lit(DOCUMENTS).alias("source"),
-        P.json_line(["name", "email", "age"], P.DOCUMENT_LABEL).alias("line"))
-    return _finish(spark, users, target, dry_run, preview)
+    users = document_users(lines, seed=seed).withColumn("source", F.lit(DOCUMENTS))
+    return load_users(spark, users, target, dry_run)
 
 
 def consolidate_users(spark: SparkSession, relational: DataFrame, lines: DataFrame,
                       target: str, dry_run: bool = False, seed: int = 42) -> DataFrame:
     """Both branches in one run and one overwrite of ``target``."""
-    users = consolidated_users(relational, lines, seed=seed)
-    return _finish(spark, users, target, dry_run, preview_users(relational, lines, seed))
+    return load_users(spark, consolidated_users(relational, lines, seed), target, dry_run)

@@ -46,19 +46,24 @@ def staging_path(target: str) -> str:
     return f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
 
 
-def load_overwrite(df: DataFrame, target: str, fmt: str = "parquet") -> None:
+def load_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
+                   partition_by: list[str] | None = None) -> None:
     """Replace the target's content with ``df`` (created when absent).
 
     The new rows are materialised in a staging folder first; the target is
     replaced only once they are complete, so a failed run leaves it intact.
-    An empty ``df`` leaves an empty target.
+    An empty ``df`` leaves an empty target. ``partition_by`` lays the
+    target out in one folder per value, so readers can prune by it.
     """
     spark = df.sparkSession
     staging = staging_path(target)
     try:
         df.write.format(fmt).mode("errorifexists").save(staging)
         staged = spark.read.format(fmt).schema(df.schema).load(staging)
-        staged.write.format(fmt).mode("overwrite").save(target)
+        writer = staged.write.format(fmt).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(target)
     finally:
         _remove_own(spark, staging)
 
