@@ -71,8 +71,8 @@ def apply_document_changes(lines: DataFrame, events: DataFrame) -> DataFrame:
     return (merged
             .where(F.col("op").isNull() | (F.col("op") != "delete"))
             .select("doc_id",
-                    F.coalesce(F.when(F.col("op").isNotNull(), F.col("doc")),
-                               F.col("snap_doc")).alias("doc"),
+                    F.when(F.col("op").isNotNull(), F.col("doc"))
+                    .otherwise(F.col("snap_doc")).alias("doc"),
                     F.col("change_id").alias("version_change_id"),
                     F.col("cluster_time").alias("version_time")))
 
@@ -193,11 +193,12 @@ def document_version_history(lines: DataFrame, events: DataFrame) -> DataFrame:
 STATE_COLUMNS = ["doc_id", "name", "email", "age", "version_time", "version_change_id", "live"]
 
 
-def users_from_docs(docs: DataFrame, seed: int = 42) -> DataFrame:
+def users_from_docs(docs: DataFrame, seed: int = 42,
+                    deleted: F.Column | None = None) -> DataFrame:
     """Apply the document rules to (doc_id, doc text, ...) rows.
 
-    Adds name, email, age (keyed by doc_id) and ``live``: false for a
-    deleted document (null doc) or one the rules drop (excluded domain).
+    Adds name, email, age (keyed by doc_id) and ``live``: false when
+    ``deleted`` holds or the rules drop the document (excluded domain).
     """
     parsed = docs.withColumn("_v", J.parse("doc"))
     guarded = parsed.withColumns({
@@ -208,7 +209,9 @@ def users_from_docs(docs: DataFrame, seed: int = 42) -> DataFrame:
         "name": R.default_blank_name("name"),
         "email": R.default_invalid_email("email"),
     })
-    live = F.col("doc").isNotNull() & ~F.col("email").contains(R.EXCLUDED_DOMAIN)
+    live = ~F.col("email").contains(R.EXCLUDED_DOMAIN)
+    if deleted is not None:
+        live = live & ~deleted
     return (repaired.withColumn("live", live)
             .withColumn("age", R.keyed_age("doc_id", seed))
             .drop("_v"))
@@ -232,9 +235,7 @@ def merge_changes(state: DataFrame, events: DataFrame, seed: int = 42) -> DataFr
     and excluded documents stay as non-live rows that remember their version.
     """
     last = last_events(events)
-    incoming = users_from_docs(
-        last.select("doc_id", F.when(F.col("op") != "delete", F.col("doc")).alias("doc"),
-                    "cluster_time", "change_id"), seed)
+    incoming = users_from_docs(last, seed, deleted=F.col("op") == "delete")
     incoming = incoming.select(
         "doc_id", "name", "email", "age",
         F.col("cluster_time").alias("version_time"),
