@@ -385,3 +385,59 @@ def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:
     prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
     new = consolidated(spark, folder).select("name", "email", "age")
     return A.load_diff_against_prior(prior, new)
+
+
+# Streaming ----------------------------------------------------------------------
+# The table file in the folder is the landing area: the stream picks it up as
+# its first (and here only) file; later files landing beside it would follow.
+
+def _landing(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    from userloom.streaming.jobs import read_landing
+    return read_landing(spark, folder, schema, file_glob=f"{name}.parquet")
+
+
+def stream_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines ingested as a stream; the appended users read back."""
+    from userloom.streaming import jobs as S
+    target = scratch_path(spark, "ingested-users")
+    S.stream_document_ingest(_landing(spark, folder, "doc_export_lines", D.LINES_SCHEMA),
+                             target, scratch_path(spark, "quarantine"),
+                             scratch_path(spark, "ingest-checkpoint"))
+    return S.ingested_users(spark, target)
+
+
+def stream_change_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed merged as a stream into the keyed users table."""
+    from userloom.streaming import jobs as S
+    state = scratch_path(spark, "keyed-users")
+    S.initialize_keyed_users(spark, export_lines(spark, folder), state)
+    S.stream_change_upsert(spark, _landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
+                           state, scratch_path(spark, "upsert-checkpoint"))
+    return S.keyed_users(spark, state)
+
+
+def stream_cleansing_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day counters of malformed lines and repairs, kept by a stream."""
+    from userloom.streaming import jobs as S
+    target = scratch_path(spark, "counters")
+    S.stream_cleansing_counters(_landing(spark, folder, "doc_export_lines", D.LINES_SCHEMA),
+                                target, scratch_path(spark, "counters-checkpoint"))
+    return S.cleansing_counters(spark, target)
+
+
+def change_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Committed changes per hour and op, late arrivals in their own hour."""
+    from userloom.streaming import jobs as S
+    target = scratch_path(spark, "hourly")
+    S.stream_change_counts_hourly(_landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
+                                  target, scratch_path(spark, "hourly-checkpoint"))
+    return S.change_counts_hourly(spark, target)
+
+
+def windowed_change_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly change counts emitted once per closed hour under a watermark."""
+    from userloom.streaming import jobs as S
+    target = scratch_path(spark, "windowed")
+    S.stream_windowed_change_counts(_landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
+                                    target, scratch_path(spark, "windowed-checkpoint"))
+    return S.windowed_change_counts(spark, target)
