@@ -441,3 +441,12 @@ def windowed_change_counts_with_watermark(spark: SparkSession, folder: str) -> D
     S.stream_windowed_change_counts(_landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
                                     target, scratch_path(spark, "windowed-checkpoint"))
     return S.windowed_change_counts(spark, target)
+
+
+# Entities -----------------------------------------------------------------------
+
+def user_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and emails grouped into connected entities."""
+    from userloom.operators.entities import user_entity_groups as groups
+    return groups(user_rows(spark, folder), export_lines(spark, folder),
+                  change_events(spark, folder))
