@@ -450,3 +450,17 @@ def user_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
     from userloom.operators.entities import user_entity_groups as groups
     return groups(user_rows(spark, folder), export_lines(spark, folder),
                   change_events(spark, folder))
+
+
+def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidated users that likely describe the same person."""
+    from userloom.operators.matching import near_duplicate_users as near
+    return near(consolidated(spark, folder))
+
+
+def age_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Document users with ages learned from relational users (median age
+    per email domain) instead of random draws."""
+    from userloom.operators import age_model as M
+    model = M.train_age_model(JOBS.relational_users(user_rows(spark, folder)))
+    return M.predict_ages(JOBS.document_users(export_lines(spark, folder)), model)
