@@ -52,20 +52,24 @@ def is_single_object(line: Column | str, parsed: Column) -> Column:
     line = _col(line)
     trimmed = F.btrim(line, F.lit(JSON_WS))
     brackets = F.regexp_replace(F.regexp_replace(line, _JSON_STRING, ""), r"[^\[\]{}]", "")
-    # Fold over the bracket characters keeping the nesting depth and the
-    # number of times it came back to zero.
-    def step(acc, ch):
-        depth = acc["depth"] + F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
-        return F.struct(depth.alias("depth"),
-                        (acc["zeros"] + F.when(depth == 0, 1).otherwise(0)).alias("zeros"))
-
-    folded = F.aggregate(F.split(brackets, ""),
-                         F.struct(F.lit(0).alias("depth"), F.lit(0).alias("zeros")), step)
+
+    # One integer of state over the bracket characters: the nesting depth
+    # while the first group is open, CLOSED once it has closed, BROKEN if a
+    # bracket follows the close or the depth goes negative.
+    closed, broken = -1, -2
+
+    def step(state, ch):
+        depth = state + F.when(ch.isin("{", "["), 1).otherwise(-1)
+        return (F.when(state < 0, F.lit(broken))
+                .when(depth == 0, F.lit(closed))
+                .when(depth < 0, F.lit(broken))
+                .otherwise(depth))
+
+    folded = F.aggregate(F.split(brackets, ""), F.lit(0), step)
     return (parsed.isNotNull()
             & trimmed.startswith("{")
             & trimmed.endswith("}")
-            & (folded["depth"] == 0)
-            & (folded["zeros"] == 1))
+            & (folded == F.lit(closed)))
 
 
 def _path(key: str) -> str:

@@ -45,7 +45,7 @@ def last_events(events: DataFrame) -> DataFrame:
 def snapshot_documents(lines: DataFrame) -> DataFrame:
     """Snapshot documents keyed by _id (non-null): if two positions share an
     _id, the greatest (export_file, line_no) wins. Columns: doc_id, doc."""
-    docs = documents(lines).where(F.col("_id").isNotNull())
+    docs = documents(lines, line=F.col("line")).where(F.col("_id").isNotNull())
     packed = F.struct("export_file", "line_no", "line")
     return (docs.groupBy(F.col("_id").alias("doc_id")).agg(F.max(packed).alias("s"))
             .select("doc_id", F.col("s.line").alias("doc")))

@@ -37,17 +37,35 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
             .withColumn("is_document", J.is_single_object("line", F.col("doc"))))
 
 
-def documents(lines: DataFrame, **fields: Column) -> DataFrame:
+def documents(lines: DataFrame, strict: bool = False, **fields: Column) -> DataFrame:
     """Distinct documents with position, received_at, ``_id`` and ``fields``.
 
-    ``fields`` are expressions over the parsed column ``doc``; they are
-    evaluated before the shuffle that removes repeated deliveries. The dedup
-    is an aggregate with a map-side partial step, so a position delivered
-    many times collapses before it is shuffled.
+    ``fields`` are expressions over the parsed column ``doc``. They are
+    evaluated on every row before the shuffle that removes repeated
+    deliveries, so only these small columns cross the network, and the dedup
+    has a map-side partial step, so a position delivered many times
+    collapses before it is shuffled. The extracted values and the document
+    test come out of the dedup as aggregates, and the test is applied after
+    it: that keeps the optimizer from pushing filters on extracted values
+    down to the scan, where they would parse every line a second time.
+
+    With ``strict`` any line that is not a document fails the whole read.
     """
-    parsed = parsed_lines(lines).where("is_document")
+    parsed = parsed_lines(lines)
+    if strict:
+        failure = F.raise_error(F.concat(
+            F.lit("malformed export line "), F.col("export_file"), F.lit(":"),
+            F.col("line_no").cast("string")))
+        parsed = parsed.withColumn(
+            "is_document", F.when(F.col("is_document"), F.lit(True)).otherwise(failure))
     extra = {"_id": J.string_field("doc", "_id"), **fields}
-    return parsed.withColumns(extra).dropDuplicates(POSITION)
+    projected = parsed.select(*POSITION, "received_at",
+                              *[expr.alias(name) for name, expr in extra.items()],
+                              "is_document")
+    carried = [F.first(name).alias(name) for name in ["received_at", *extra]]
+    return (projected.groupBy(*POSITION)
+            .agg(*carried, F.max("is_document").alias("_is_document"))
+            .where("_is_document").drop("_is_document"))
 
 
 def document_scan(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -57,16 +75,7 @@ def document_scan(lines: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` any malformed line fails the whole read; otherwise such
     lines are left to ``quarantine_malformed_lines``.
     """
-    parsed = parsed_lines(lines)
-    if strict:
-        failure = F.raise_error(F.concat(
-            F.lit("malformed export line "), F.col("export_file"), F.lit(":"),
-            F.col("line_no").cast("string")))
-        parsed = parsed.withColumn(
-            "is_document", F.when(F.col("is_document"), F.lit(True)).otherwise(failure))
-    return (parsed.where("is_document")
-            .withColumn("_id", J.string_field("doc", "_id"))
-            .dropDuplicates(POSITION)
+    return (documents(lines, strict=strict, line=F.col("line"))
             .select("export_file", "line_no", "_id", "line"))
 
 

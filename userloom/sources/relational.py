@@ -73,11 +73,11 @@ def relational_batched_scan(spark: SparkSession, source: JdbcSource | str,
                             batch_size: int = 1000) -> DataFrame:
     """The same rows as ``relational_scan``, read as parallel ranges.
 
-    For a Parquet copy, files are already split into row groups that tasks
-    read in parallel; ``partitions`` then sets the minimum number of splits.
+    A Parquet copy is already read as parallel file splits (row groups), so
+    it is read as is; ranges apply to the JDBC source.
     """
     if isinstance(source, str):
-        return (spark.read.option("minPartitions", str(partitions)).parquet(source))
+        return spark.read.parquet(source)
     bounds = split_bounds(spark, source, column)
     reader = spark.read.format("jdbc").option("url", source.url).option("dbtable", source.table)
     for key, value in {**source.properties,

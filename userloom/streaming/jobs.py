@@ -186,7 +186,9 @@ def stream_cleansing_counters(lines: DataFrame, target: str, checkpoint: str,
     def flag(cond):
         return F.when(cond, 1).otherwise(0)
 
-    counters = (parsed.groupBy(F.to_date("received_at").alias("day"))
+    # The UTC day, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    counters = (parsed.groupBy(day.alias("day"))
                 .agg(F.count(F.lit(1)).alias("lines"),
                      F.sum(flag(~is_doc)).cast("bigint").alias("malformed"),
                      F.sum(flag(is_doc)).cast("bigint").alias("documents"),
