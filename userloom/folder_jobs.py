@@ -211,7 +211,8 @@ def seed_relational_users(spark: SparkSession, folder: str) -> DataFrame:
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change events with redeliveries removed."""
     from userloom.operators.changes import dedup_change_events
-    return dedup_change_events(_table(spark, folder, "doc_changes"))
+    from userloom.session import spread_small_input
+    return dedup_change_events(spread_small_input(_table(spark, folder, "doc_changes")))
 
 
 def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,9 @@ def entity_graph(relational: DataFrame, lines: DataFrame, events: DataFrame):
         F.concat(F.lit("doc:"), "doc_id").alias("doc"),
         F.when(F.col("op") != "delete",
                _email_node(J.string_field(J.parse("doc"), "email"))).alias("email"))
-    versions = snap.unionByName(ev_docs)
+    # Versions feed both the nodes and the edges: materialise them once.
+    checkpoint_root(lines.sparkSession)
+    versions = snap.unionByName(ev_docs).checkpoint()
     rel = relational.select(_email_node(F.col("email")).alias("node"))
     nodes = (versions.select(F.col("doc").alias("node"))
              .unionByName(versions.select(F.col("email").alias("node")))
@@ -51,7 +53,13 @@ def entity_graph(relational: DataFrame, lines: DataFrame, events: DataFrame):
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``node``, ``group_id``: the least node of each connected component."""
+    """``node``, ``group_id``: the least node of each connected component.
+
+    Each round offers every node's label to its neighbours, keeps the least
+    label seen (remembering the previous one), then jumps each node to its
+    label's label. The round's result is checkpointed, and the loop ends
+    when no label changed, counted on the checkpointed rows.
+    """
     checkpoint_root(nodes.sparkSession)
     both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
             .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
@@ -59,16 +67,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
         offered = (both.join(labels, both["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), "label"))
-        spread = (labels.unionByName(offered).groupBy("node")
-                  .agg(F.min("label").alias("label")))
-        hop = spread.alias("x").join(spread.alias("y"), F.col("x.label") == F.col("y.node"))
-        jumped = hop.select(F.col("x.node").alias("node"),
-                            F.least(F.col("x.label"), F.col("y.label")).alias("label"))
-        new = jumped.checkpoint()
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
+                   .select(F.col("dst").alias("node"), "label",
+                           F.lit(None).cast("string").alias("old")))
+        spread = (labels.select("node", "label", F.col("label").alias("old"))
+                  .unionByName(offered).groupBy("node")
+                  .agg(F.min("label").alias("label"), F.min("old").alias("old")))
+        target = spread.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
+        jumped = (spread.join(target, spread["label"] == target["t_node"], "left")
+                  .select("node", F.least("label", F.coalesce("t_label", "label")).alias("label"),
+                          "old")
+                  .checkpoint())
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             return labels.select("node", F.col("label").alias("group_id"))
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive query execution with
 # partition coalescing and skew-join splitting.
@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -66,3 +67,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a read that has fewer splits than the cluster has cores one
+    round-robin split per core.
+
+    A small table stored as a single Parquet row group is otherwise read,
+    parsed and cleansed by one task. Large inputs already have many more
+    splits than cores and are returned unchanged, so no shuffle is added
+    where it would cost.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

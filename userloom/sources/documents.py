@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from userloom.functions import json as J
 from userloom.functions.malformed import malformed_reason
+from userloom.session import spread_small_input
 
 POSITION = ["export_file", "line_no"]
 LINES_SCHEMA = "export_file string, line_no bigint, received_at timestamp, line string"
@@ -24,7 +25,8 @@ LINES_SCHEMA = "export_file string, line_no bigint, received_at timestamp, line
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Export lines stored as a table (Parquet) with columns
     export_file, line_no, received_at, line."""
-    return spark.read.parquet(path).select("export_file", "line_no", "received_at", "line")
+    lines = spark.read.parquet(path).select("export_file", "line_no", "received_at", "line")
+    return spread_small_input(lines)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
