@@ -29,6 +29,24 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(lines)
 
 
+def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
+    """Export lines straight from JSON Lines files.
+
+    Each file is read whole (exports come in files of a few thousand lines)
+    and split into numbered lines, so every line keeps its file and 1-based
+    position; ``received_at`` is the file's modification time. A final
+    empty line after the last newline is not a line.
+    """
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("export_file"),
+                     F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.regexp_replace("value", "\n$", "").alias("value")))
+    return (files.select("export_file", "received_at",
+                         F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+            .select("export_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                    "received_at", "line"))
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every input row with ``doc`` (the parsed VARIANT, null if the text does
     not start with valid JSON) and ``is_document`` (exactly one object, no
