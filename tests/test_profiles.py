@@ -175,3 +175,17 @@ def test_export_file_stats(spark, case):
         expected.append((f, len(rows), len(positions), bad, len(positions) - bad,
                          min(times), max(times), max(positions)))
     assert rows_of(FJ.export_file_stats(spark, path)) == _sorted(expected)
+
+
+def test_email_domain_drift(spark, case):
+    path, users, kept = case
+    prior = duckdb.connect().execute(
+        f"SELECT email FROM read_parquet('{path}/prior_user_load.parquet')").fetchall()
+    old = Counter(_domain(e) for (e,) in prior if e != REF.DEFAULT_EMAIL)
+    new = Counter(_domain(e) for _, _, e, _ in kept)
+    no, nn = sum(old.values()), sum(new.values())
+    got = {r["domain"]: r for r in FJ.email_domain_drift(spark, path).collect()}
+    assert set(got) == set(old) | set(new)
+    for d, r in got.items():
+        assert (r["prior_users"], r["new_users"]) == (old[d], new[d])
+        assert math.isclose(r["share_change"], new[d] / nn - old[d] / no, abs_tol=1e-12)

@@ -465,3 +465,10 @@ def age_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
     from userloom.operators import age_model as M
     model = M.train_age_model(JOBS.relational_users(user_rows(spark, folder)))
     return M.predict_ages(JOBS.document_users(export_lines(spark, folder)), model)
+
+
+def email_domain_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Email domain shares of the previous load against the new one."""
+    from userloom.operators import profile as PR
+    prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
+    return PR.email_domain_drift(prior, consolidated(spark, folder))

@@ -63,6 +63,33 @@ def approx_top_domains(users: DataFrame, report_share: float = 0.0125,
                     F.col("t.count").cast("double").alias("users_estimate")))
 
 
+def email_domain_drift(prior: DataFrame, users: DataFrame) -> DataFrame:
+    """Share of users per email domain in the previous load against the new
+    one (default email left out), to catch a source that starts sending
+    placeholders or loses a domain. Shares are fractions of each load's
+    users with a non-default email; domains missing on one side count 0.
+    """
+    def shares(df: DataFrame, prefix: str) -> DataFrame:
+        kept = without_default_email(df)
+        counts = (kept.groupBy(R.email_domain("email").alias("domain"))
+                  .agg(F.count(F.lit(1)).alias(f"{prefix}_users"))
+                  .withColumn("_one", F.lit(1)))
+        # The total is one row: broadcast it and join on a constant key.
+        total = kept.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+        return (counts.join(F.broadcast(total), "_one")
+                .withColumn(f"{prefix}_share", F.col(f"{prefix}_users") / F.col("_total"))
+                .drop("_one", "_total"))
+
+    old, new = shares(prior, "prior"), shares(users, "new")
+    joined = old.join(new, "domain", "full_outer")
+    filled = joined.select(
+        "domain",
+        *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in (
+            ("prior_users", "bigint"), ("new_users", "bigint"),
+            ("prior_share", "double"), ("new_share", "double"))])
+    return filled.withColumn("share_change", F.col("new_share") - F.col("prior_share"))
+
+
 def users_sharing_email(users: DataFrame) -> DataFrame:
     """Emails (exact) on at least two user rows, with per-source counts."""
     return (without_default_email(users).groupBy("email")
