@@ -8,14 +8,28 @@ under a fresh folder of the session's checkpoint root and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from userloom.functions import json as J
+from userloom.functions.rules import keyed_age
+from userloom.operators import age_model as M
+from userloom.operators import changes as CH
 from userloom.operators import clean as C
+from userloom.operators import profile as PR
+from userloom.operators.entities import user_entity_groups as entity_groups
+from userloom.operators.matching import near_duplicate_users as near_duplicates
+from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
-from userloom.session import scratch_path, table_path
+from userloom.session import scratch_path, spread_small_input, table_path
+from userloom.sinks import relational as SR
+from userloom.sinks import warehouse as W
+from userloom.sinks.preview import preview_lines as render_preview
 from userloom.sources import documents as D
 from userloom.sources import relational as REL
+from userloom.streaming import jobs as S
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,7 +127,6 @@ def document_field_type_census(spark: SparkSession, folder: str) -> DataFrame:
 
 def synthesize_age(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's keyed age (seed 42, 0 to 80)."""
-    from userloom.functions.rules import keyed_age
     docs = D.documents(export_lines(spark, folder))
     return docs.select("export_file", "line_no", "_id", keyed_age("_id", 42, 0, 80).alias("age"))
 
@@ -166,13 +179,11 @@ def preview_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The previous warehouse content rendered as labelled JSON lines."""
-    from userloom.sinks.preview import preview_lines as render
-    return render(_table(spark, folder, "prior_user_load"))
+    return render_preview(_table(spark, folder, "prior_user_load"))
 
 
 def load_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned relational users replacing a table that held the prior load."""
-    from userloom.sinks import warehouse as W
     target = scratch_path(spark, "users")
     prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
     W.load_overwrite(prior, target)
@@ -182,7 +193,6 @@ def load_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_create_if_needed(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned relational users loaded into a table created by the load."""
-    from userloom.sinks import warehouse as W
     target = scratch_path(spark, "users")
     created = W.load_create_if_needed(C.clean_relational_users(user_rows(spark, folder)), target)
     return W.read_table(spark, target).withColumn("created", F.lit(created))
@@ -191,7 +201,6 @@ def load_create_if_needed(spark: SparkSession, folder: str) -> DataFrame:
 def load_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned relational users written as JSON records, then loaded with a
     schema inferred from those records."""
-    from userloom.sinks import warehouse as W
     records = scratch_path(spark, "records")
     W.write_json_records(C.clean_relational_users(user_rows(spark, folder)), records)
     return W.load_schema_autodetect(spark, records, scratch_path(spark, "users")) \
@@ -200,7 +209,6 @@ def load_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
 
 def seed_relational_users(spark: SparkSession, folder: str) -> DataFrame:
     """user_rows bulk-loaded into a freshly created typed users table."""
-    from userloom.sinks import relational as SR
     target = scratch_path(spark, "relational-users")
     SR.seed_relational_users(user_rows(spark, folder), target)
     return REL.relational_scan(spark, target)
@@ -210,9 +218,7 @@ def seed_relational_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change events with redeliveries removed."""
-    from userloom.operators.changes import dedup_change_events
-    from userloom.session import spread_small_input
-    return dedup_change_events(spread_small_input(_table(spark, folder, "doc_changes")))
+    return CH.dedup_change_events(spread_small_input(_table(spark, folder, "doc_changes")))
 
 
 def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,38 +228,32 @@ def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_document_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Current users collection: snapshot with the change feed applied."""
-    from userloom.operators import changes as CH
     return CH.apply_document_changes(export_lines(spark, folder), change_events(spark, folder))
 
 
 def document_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every document with its validity interval."""
-    from userloom.operators import changes as CH
     return CH.document_version_history(export_lines(spark, folder), change_events(spark, folder))
 
 
 def deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose latest change deletes them."""
-    from userloom.operators import changes as CH
     return CH.deleted_documents(export_lines(spark, folder), change_events(spark, folder))
 
 
 def changes_for_unknown_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Changes to documents that were never exported nor inserted before."""
-    from userloom.operators import changes as CH
     return CH.changes_for_unknown_documents(export_lines(spark, folder),
                                             change_events(spark, folder))
 
 
 def late_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Changes received more than an hour after their commit."""
-    from userloom.operators import changes as CH
     return CH.late_change_events(change_events(spark, folder))
 
 
 def most_changed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents with the most committed changes."""
-    from userloom.operators import changes as CH
     return CH.most_changed_documents(change_events(spark, folder), k=10)
 
 
@@ -263,8 +263,6 @@ def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
     The cleaned snapshot is written as the keyed table, the feed is merged
     into it, and the merged table is written and read back.
     """
-    from userloom.operators import changes as CH
-    from userloom.sinks import warehouse as W
     lines = export_lines(spark, folder)
     target = scratch_path(spark, "document-users")
     W.load_overwrite(CH.snapshot_state(lines), target)
@@ -275,8 +273,6 @@ def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts and deletes for documents changed since 2026-03-01 UTC."""
-    import datetime as dt
-    from userloom.operators import changes as CH
     since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     return CH.incremental_document_users(export_lines(spark, folder),
                                          change_events(spark, folder), since)
@@ -291,68 +287,56 @@ def consolidated(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Users per email domain and source."""
-    from userloom.operators import profile as PR
     return PR.email_domain_counts(consolidated(spark, folder))
 
 
 def top_email_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The ten email domains with most users."""
-    from userloom.operators import profile as PR
     return PR.top_email_domains(consolidated(spark, folder), k=10)
 
 
 def approx_top_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy email domains from a one-pass sketch."""
-    from userloom.operators import profile as PR
     return PR.approx_top_domains(consolidated(spark, folder))
 
 
 def users_sharing_email(spark: SparkSession, folder: str) -> DataFrame:
     """Emails held by more than one user row."""
-    from userloom.operators import profile as PR
     return PR.users_sharing_email(consolidated(spark, folder))
 
 
 def email_case_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Emails stored in several case or padding variants."""
-    from userloom.operators import profile as PR
     return PR.email_case_collisions(consolidated(spark, folder))
 
 
 def cross_source_email_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Emails present in both sources."""
-    from userloom.operators import profile as PR
     return PR.cross_source_email_overlap(consolidated(spark, folder))
 
 
 def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Users per source and ten-year age bin."""
-    from userloom.operators import profile as PR
     return PR.age_histogram(consolidated(spark, folder))
 
 
 def approx_distinct_emails(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct emails per source."""
-    from userloom.operators import profile as PR
     return PR.approx_distinct_emails(consolidated(spark, folder))
 
 
 def approx_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated age quartiles and 90th percentile per source."""
-    from userloom.operators import profile as PR
     return PR.approx_age_quantiles(consolidated(spark, folder))
 
 
 def relational_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Relational rows stored more than once."""
-    from userloom.operators import profile as PR
     return PR.relational_duplicate_rows(user_rows(spark, folder))
 
 
 def email_invalid_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Why emails fail the check, per source."""
-    from userloom.functions import json as J
-    from userloom.operators import profile as PR
     docs = D.documents(export_lines(spark, folder),
                        email_type=J.field_type("doc", "email"),
                        email_value=J.string_field("doc", "email"))
@@ -361,19 +345,16 @@ def email_invalid_kinds(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_file_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file: deliveries, repeats, malformed lines, documents."""
-    from userloom.operators import profile as PR
     return PR.export_file_stats(D.parsed_lines(export_lines(spark, folder)))
 
 
 def cleansing_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What each repair or drop rule touched, per source."""
-    from userloom.plans import audit as A
     return A.cleansing_rule_counts(user_rows(spark, folder), export_lines(spark, folder))
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every input row of a consolidation load accounted for, per source."""
-    from userloom.plans import audit as A
     target = scratch_path(spark, "users")
     rows, lines = user_rows(spark, folder), export_lines(spark, folder)
     JOBS.consolidate_users(spark, rows, lines, target)
@@ -382,7 +363,6 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:
     """User rows whose number of copies changed since the previous load."""
-    from userloom.plans import audit as A
     prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
     new = consolidated(spark, folder).select("name", "email", "age")
     return A.load_diff_against_prior(prior, new)
@@ -393,13 +373,11 @@ def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:
 # its first (and here only) file; later files landing beside it would follow.
 
 def _landing(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
-    from userloom.streaming.jobs import read_landing
-    return read_landing(spark, folder, schema, file_glob=f"{name}.parquet")
+    return S.read_landing(spark, folder, schema, file_glob=f"{name}.parquet")
 
 
 def stream_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Export lines ingested as a stream; the appended users read back."""
-    from userloom.streaming import jobs as S
     target = scratch_path(spark, "ingested-users")
     S.stream_document_ingest(_landing(spark, folder, "doc_export_lines", D.LINES_SCHEMA),
                              target, scratch_path(spark, "quarantine"),
@@ -409,7 +387,6 @@ def stream_document_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_change_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed merged as a stream into the keyed users table."""
-    from userloom.streaming import jobs as S
     state = scratch_path(spark, "keyed-users")
     S.initialize_keyed_users(spark, export_lines(spark, folder), state)
     S.stream_change_upsert(spark, _landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
@@ -419,7 +396,6 @@ def stream_change_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_cleansing_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day counters of malformed lines and repairs, kept by a stream."""
-    from userloom.streaming import jobs as S
     target = scratch_path(spark, "counters")
     S.stream_cleansing_counters(_landing(spark, folder, "doc_export_lines", D.LINES_SCHEMA),
                                 target, scratch_path(spark, "counters-checkpoint"))
@@ -428,7 +404,6 @@ def stream_cleansing_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Committed changes per hour and op, late arrivals in their own hour."""
-    from userloom.streaming import jobs as S
     target = scratch_path(spark, "hourly")
     S.stream_change_counts_hourly(_landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
                                   target, scratch_path(spark, "hourly-checkpoint"))
@@ -437,7 +412,6 @@ def change_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def windowed_change_counts_with_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly change counts emitted once per closed hour under a watermark."""
-    from userloom.streaming import jobs as S
     target = scratch_path(spark, "windowed")
     S.stream_windowed_change_counts(_landing(spark, folder, "doc_changes", S.EVENTS_SCHEMA),
                                     target, scratch_path(spark, "windowed-checkpoint"))
@@ -448,27 +422,23 @@ def windowed_change_counts_with_watermark(spark: SparkSession, folder: str) -> D
 
 def user_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and emails grouped into connected entities."""
-    from userloom.operators.entities import user_entity_groups as groups
-    return groups(user_rows(spark, folder), export_lines(spark, folder),
+    return entity_groups(user_rows(spark, folder), export_lines(spark, folder),
                   change_events(spark, folder))
 
 
 def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated users that likely describe the same person."""
-    from userloom.operators.matching import near_duplicate_users as near
-    return near(consolidated(spark, folder))
+    return near_duplicates(consolidated(spark, folder))
 
 
 def age_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
     """Document users with ages learned from relational users (median age
     per email domain) instead of random draws."""
-    from userloom.operators import age_model as M
     model = M.train_age_model(JOBS.relational_users(user_rows(spark, folder)))
     return M.predict_ages(JOBS.document_users(export_lines(spark, folder)), model)
 
 
 def email_domain_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Email domain shares of the previous load against the new one."""
-    from userloom.operators import profile as PR
     prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
     return PR.email_domain_drift(prior, consolidated(spark, folder))

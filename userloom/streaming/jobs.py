@@ -10,7 +10,7 @@ from userloom.functions import rules as R
 from userloom.functions.malformed import malformed_reason
 from userloom.operators import changes as CH
 from userloom.sinks.warehouse import path_exists
-from userloom.sources.documents import LINES_SCHEMA, POSITION
+from userloom.sources.documents import POSITION
 
 EVENTS_SCHEMA = ("change_id bigint, doc_id string, op string, cluster_time timestamp, "
                  "received_at timestamp, doc string")
