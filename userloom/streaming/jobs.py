@@ -129,6 +129,12 @@ def initialize_keyed_users(spark: SparkSession, lines: DataFrame, state_root: st
     CH.snapshot_state(lines, seed).write.mode("overwrite").parquet(_state_path(state_root, -1))
 
 
+def _remove_version(spark: SparkSession, root: str, version: int) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(_state_path(root, version))
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def stream_change_upsert(spark: SparkSession, events: DataFrame, state_root: str,
                          checkpoint: str, seed: int = 42, once: bool = True):
     """Merge each micro-batch of change events into the keyed users table.
@@ -136,13 +142,21 @@ def stream_change_upsert(spark: SparkSession, events: DataFrame, state_root: str
     Batch N reads the newest complete version before N and writes version
     N; a replayed batch rewrites the same version from the same input, so a
     restart neither loses nor repeats a merge. Late events never override a
-    newer version, and redelivered events change nothing.
+    newer version, and redelivered events change nothing. Versions this run
+    wrote are removed once two newer ones exist, so readers of the previous
+    version are not cut off.
     """
+    written: list[int] = []
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = [v for v in _state_versions(spark, state_root) if v < batch_id]
         state = spark.read.parquet(_state_path(state_root, previous[-1]))
         merged = CH.merge_changes(state, CH.dedup_change_events(batch), seed)
         merged.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
+        written.append(batch_id)
+        for old in written[:-2]:
+            _remove_version(spark, state_root, old)
+        del written[:-2]
 
     return _run(events.writeStream.foreachBatch(merge), checkpoint, once)
 
