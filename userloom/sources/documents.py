@@ -125,17 +125,15 @@ def document_bucketed_scan(lines: DataFrame, buckets: int = 8) -> DataFrame:
     return ranged.withColumn("bucket", F.spark_partition_id())
 
 
-def extract_fields(lines: DataFrame) -> DataFrame:
-    """Top-level ``name`` and ``email`` of every document with their JSON
-    types ('absent' when the key is missing) and decoded string values."""
-    return documents(
-        lines,
-        name_type=J.field_type("doc", "name"),
-        name_value=J.string_field("doc", "name"),
-        email_type=J.field_type("doc", "email"),
-        email_value=J.string_field("doc", "email"),
-    ).select("export_file", "line_no", "_id", "name_type", "name_value",
-             "email_type", "email_value")
+def extract_fields(lines: DataFrame, fields: tuple[str, ...] = ("name", "email")) -> DataFrame:
+    """Top-level ``fields`` of every document with their JSON types
+    ('absent' when the key is missing) and decoded string values, as
+    ``<field>_type`` and ``<field>_value``; all other keys are dropped."""
+    extracted = {}
+    for key in fields:
+        extracted[f"{key}_type"] = J.field_type("doc", key)
+        extracted[f"{key}_value"] = J.string_field("doc", key)
+    return documents(lines, **extracted).select("export_file", "line_no", "_id", *extracted)
 
 
 def type_guard(lines: DataFrame) -> DataFrame:
