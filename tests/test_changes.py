@@ -165,6 +165,7 @@ def test_deleted_matches_sql(spark, data_dir):
 
 def test_hot_document_is_split_across_tasks(spark):
     """A document with most of the events still yields exact intervals."""
+    # Made-up events: one hot document updated every seven minutes.
     rows = []
     base = dt.datetime(2026, 1, 1)
     for i in range(3000):

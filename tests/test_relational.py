@@ -34,7 +34,7 @@ SEED = [
     ("Ruth-White", "ruth.white@.com", -2, "invalid@example.com", None),
 ]
 
-# Edge cases: (name, email, age) in, (name, email, age) out.
+# Made-up edge cases: (name, email, age) in, (name, email, age) out.
 EDGES = [
     ((None, None, None), ("Unknown", "invalid@example.com", None)),
     (("", "", 1), ("Unknown", "invalid@example.com", 1)),
