@@ -109,3 +109,32 @@ def test_watermarked_counts_never_exceed_exact(spark, data_dir, work):
     exact = {(r["window_start"], r["op"]): r["events"] for r in S.hourly_expected(
         FJ.change_events(spark, folder(data_dir, "sf0.01"))).collect()}
     assert got and all(0 < n <= exact[k] for k, n in got.items())
+
+
+def test_watermark_drops_late_events_and_emits_each_hour_once(spark, work):
+    import datetime as dt
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    base = dt.datetime(2026, 2, 1)
+
+    def land(name, rows):
+        df = spark.createDataFrame(rows, S.EVENTS_SCHEMA)
+        df.coalesce(1).write.parquet(os.path.join(work, "tmp-" + name))
+        part = [f for f in os.listdir(os.path.join(work, "tmp-" + name)) if f.endswith(".parquet")][0]
+        os.link(os.path.join(work, "tmp-" + name, part), os.path.join(landing, name + ".parquet"))
+
+    def event(cid, hours, op="update"):
+        t = base + dt.timedelta(hours=hours)
+        return (cid, f"d{cid}", op, t, t, "{}")
+
+    target, ckpt = os.path.join(work, "t"), os.path.join(work, "c")
+    # Made-up events: commits in hours 0 and 1, then hour 20, which moves
+    # the 6-hour watermark to hour 14; a late event for hour 1 then arrives.
+    land("a", [event(1, 0.5), event(2, 1.5), event(3, 1.6)])
+    S.stream_windowed_change_counts(S.read_landing(spark, landing, S.EVENTS_SCHEMA), target, ckpt)
+    land("b", [event(4, 20.5)])
+    S.stream_windowed_change_counts(S.read_landing(spark, landing, S.EVENTS_SCHEMA), target, ckpt)
+    land("c", [event(5, 1.7), event(2, 1.5)])
+    S.stream_windowed_change_counts(S.read_landing(spark, landing, S.EVENTS_SCHEMA), target, ckpt)
+    got = sorted((r["window_start"], r["events"]) for r in S.windowed_change_counts(spark, target).collect())
+    assert got == [(base, 1), (base + dt.timedelta(hours=1), 2)]
