@@ -109,3 +109,10 @@ def documents(path: str):
 def string_or_none(doc, key):
     value = doc.get(key)
     return value if isinstance(value, str) else None
+
+
+def simple_lower(text: str) -> str:
+    """Unicode simple lowercase mapping, one code point at a time. Only
+    U+0130 lowers to two code points under the full mapping; its simple
+    mapping is 'i'."""
+    return "".join("i" if ch == "İ" else ch.lower() for ch in text)

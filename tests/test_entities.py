@@ -15,7 +15,7 @@ def _norm_email(email):
     if not REF.email_valid(email) or email == REF.DEFAULT_EMAIL:
         return None
     text = email.strip()
-    return "email:" + "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    return "email:" + REF.simple_lower(text)
 
 
 def _groups(nodes, edges):

@@ -39,7 +39,7 @@ def _consolidated(path):
 
 
 def _simple_lower(text):
-    return "".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in text)
+    return REF.simple_lower(text)
 
 
 def _domain(email):

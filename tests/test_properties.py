@@ -63,3 +63,12 @@ def test_keyed_age_ignores_partitioning(spark):
     one = {r["k"]: r["a"] for r in ids.coalesce(1).select("k", R.keyed_age("k").alias("a")).collect()}
     many = {r["k"]: r["a"] for r in ids.repartition(13).select("k", R.keyed_age("k").alias("a")).collect()}
     assert one == many
+
+
+def test_simple_lower_case_mapping(spark):
+    # Capital dotted I and a word-final capital sigma lower to one code point.
+    words = ["İSTANBUL@X.Y", "ΟΔΟΣ@x.gr", "Straße@X.DE", "ẞ"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r[0] for r in df.select(R.simple_lower("w")).collect()]
+    assert got == [REF.simple_lower(w) for w in words]
+    assert got[0] == "istanbul@x.y" and got[1] == "οδοσ@x.gr"
