@@ -15,6 +15,7 @@ from userloom.plans import jobs as JOBS
 from userloom.sinks import preview as P
 from userloom.sinks import warehouse as W
 from userloom.sinks.relational import seed_relational_users
+from userloom.sources import documents as D
 from userloom.sources import relational as REL
 
 
@@ -72,10 +73,12 @@ def test_jobs_dry_run_writes_nothing(spark, data_dir, target):
     lines = JOBS.consolidate_users(spark, FJ.user_rows(spark, path), FJ.export_lines(spark, path),
                                    target, dry_run=True)
     assert lines.count() > 0
-    assert not os.path.exists(target)
+    assert not os.path.exists(target) and not os.path.exists(target + ".quarantine")
     loaded = JOBS.consolidate_users(spark, FJ.user_rows(spark, path), FJ.export_lines(spark, path),
                                     target)
     assert loaded.count() == lines.count()
+    quarantined = W.read_table(spark, target + ".quarantine")
+    assert rows_of(quarantined) == rows_of(D.quarantine_malformed_lines(FJ.export_lines(spark, path)))
 
 
 def test_consolidate_keeps_target_when_a_source_fails(spark, data_dir, target):

@@ -101,8 +101,11 @@ def document_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Export lines that are not one JSON object, with the reason."""
-    return D.quarantine_malformed_lines(export_lines(spark, folder))
+    """Export lines that are not one JSON object, with the reason, written
+    to their own table and read back."""
+    quarantine = scratch_path(spark, "quarantine")
+    JOBS.write_quarantine(export_lines(spark, folder), quarantine)
+    return W.read_table(spark, quarantine)
 
 
 def document_bucketed_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,15 +263,20 @@ def most_changed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed document users after merging the change feed into the snapshot.
 
-    The cleaned snapshot is written as the keyed table, the feed is merged
-    into it, and the merged table is written and read back.
+    The cleaned snapshot starts the keyed state; the feed is merged into it
+    by doc_id, and the published table (live documents only) is replaced
+    from the merged state and read back. The state keeps deleted and
+    excluded documents with their version, so a later, older event cannot
+    bring them back.
     """
     lines = export_lines(spark, folder)
+    state = scratch_path(spark, "document-users-state")
     target = scratch_path(spark, "document-users")
-    W.load_overwrite(CH.snapshot_state(lines), target)
-    merged = CH.merge_changes(W.read_table(spark, target), change_events(spark, folder))
-    W.load_overwrite(merged, target)
-    return CH.live_users(W.read_table(spark, target))
+    W.load_overwrite(CH.snapshot_state(lines), state)
+    merged = CH.merge_changes(W.read_table(spark, state), change_events(spark, folder))
+    W.load_overwrite(merged, state)
+    W.load_overwrite(CH.live_users(W.read_table(spark, state)), target)
+    return W.read_table(spark, target)
 
 
 def incremental_document_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -356,9 +364,10 @@ def cleansing_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every input row of a consolidation load accounted for, per source."""
     target = scratch_path(spark, "users")
+    quarantine = scratch_path(spark, "quarantine")
     rows, lines = user_rows(spark, folder), export_lines(spark, folder)
-    JOBS.consolidate_users(spark, rows, lines, target)
-    return A.load_reconciliation(spark, rows, lines, target)
+    JOBS.consolidate_users(spark, rows, lines, target, quarantine=quarantine)
+    return A.load_reconciliation(spark, rows, lines, target, quarantine)
 
 
 def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,11 +64,12 @@ def line_accounting(lines: DataFrame) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, relational: DataFrame, lines: DataFrame,
-                        loaded_target: str) -> DataFrame:
+                        loaded_target: str, quarantine_table: str | None = None) -> DataFrame:
     """Where every input row went in a consolidation load, per source.
 
     ``loaded_target`` is the table ``consolidate_users`` wrote; its rows are
-    counted per source by reading it back. ``balanced`` checks
+    counted per source by reading it back, and so are the quarantined lines
+    when the run's ``quarantine_table`` is given. ``balanced`` checks
     raw_rows = repeated + quarantined + excluded + loaded.
     """
     loaded = (spark.read.parquet(loaded_target).groupBy("source")
@@ -80,6 +81,12 @@ def load_reconciliation(spark: SparkSession, relational: DataFrame, lines: DataF
         F.lit(0).cast("bigint").alias("excluded"))
     doc = line_accounting(lines).select(F.lit(DOCUMENTS).alias("source"), "raw_rows",
                                         "repeated", "quarantined", "excluded")
+    if quarantine_table is not None:
+        counted = (spark.read.parquet(quarantine_table)
+                   .agg(F.count(F.lit(1)).alias("read_back"))
+                   .select(F.lit(DOCUMENTS).alias("source"), "read_back"))
+        doc = (doc.join(counted, "source")
+               .withColumn("quarantined", F.col("read_back")).drop("read_back"))
     inputs = rel.unionByName(doc)
     out = inputs.join(loaded, "source", "left").withColumn(
         "loaded", F.coalesce(F.col("loaded"), F.lit(0)).cast("bigint"))

@@ -19,7 +19,7 @@ from userloom.operators.clean import clean_document_users, clean_relational_user
 from userloom.sinks import preview as P
 from userloom.sinks.warehouse import load_overwrite, read_table
 from userloom.sources import DOCUMENTS, RELATIONAL
-from userloom.sources.documents import user_documents
+from userloom.sources.documents import quarantine_malformed_lines, user_documents
 
 USER_COLUMNS = ["name", "email", "age"]
 
@@ -74,14 +74,29 @@ def relational_users_to_warehouse(spark: SparkSession, relational: DataFrame, ta
     return load_users(spark, users, target, dry_run)
 
 
+def write_quarantine(lines: DataFrame, quarantine: str) -> None:
+    """Replace the quarantine table with the export lines that are not
+    documents, with the reason, so the document load can go ahead without
+    them."""
+    load_overwrite(quarantine_malformed_lines(lines), quarantine)
+
+
 def document_users_to_warehouse(spark: SparkSession, lines: DataFrame, target: str,
-                                dry_run: bool = False, seed: int = 42) -> DataFrame:
-    """Read, repair, filter, age and load the document users."""
+                                dry_run: bool = False, seed: int = 42,
+                                quarantine: str | None = None) -> DataFrame:
+    """Read, repair, filter, age and load the document users. Malformed
+    lines go to ``quarantine`` (default: ``<target>.quarantine``)."""
     users = document_users(lines, seed=seed).withColumn("source", F.lit(DOCUMENTS))
+    if not dry_run:
+        write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
     return load_users(spark, users, target, dry_run)
 
 
 def consolidate_users(spark: SparkSession, relational: DataFrame, lines: DataFrame,
-                      target: str, dry_run: bool = False, seed: int = 42) -> DataFrame:
-    """Both branches in one run and one overwrite of ``target``."""
+                      target: str, dry_run: bool = False, seed: int = 42,
+                      quarantine: str | None = None) -> DataFrame:
+    """Both branches in one run and one overwrite of ``target``; malformed
+    export lines go to ``quarantine`` (default: ``<target>.quarantine``)."""
+    if not dry_run:
+        write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
     return load_users(spark, consolidated_users(relational, lines, seed), target, dry_run)
