@@ -70,14 +70,23 @@ def batched_read_options(column: str, bounds: tuple | None, partitions: int,
 
 def relational_batched_scan(spark: SparkSession, source: JdbcSource | str,
                             column: str = "age", partitions: int = 8,
-                            batch_size: int = 1000) -> DataFrame:
+                            batch_size: int = 1000,
+                            predicates: list[str] | None = None) -> DataFrame:
     """The same rows as ``relational_scan``, read as parallel ranges.
 
+    Spark splits [min, max] of ``column`` into equal-width ranges. When the
+    column is skewed (a few huge outliers stretch the range), pass
+    ``predicates`` instead: one WHERE condition per range, which together
+    must cover every row exactly once, nulls included.
+
     A Parquet copy is already read as parallel file splits (row groups), so
     it is read as is; ranges apply to the JDBC source.
     """
     if isinstance(source, str):
         return spark.read.parquet(source)
+    if predicates:
+        props = {**source.properties, "fetchsize": str(batch_size)}
+        return spark.read.jdbc(source.url, source.table, predicates=predicates, properties=props)
     bounds = split_bounds(spark, source, column)
     reader = spark.read.format("jdbc").option("url", source.url).option("dbtable", source.table)
     for key, value in {**source.properties,
