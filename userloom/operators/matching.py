@@ -1,49 +1,72 @@
 """Near-duplicate users: rows that likely describe the same person although
 their names or emails are spelled differently.
 
-Two user rows match when their name and the local part of their email
-reduce to the same letters: case, accents' spacing, digits, punctuation and
-separators (space, hyphen, underscore, dot) are ignored, so 'Sel-Josxami'
-<sel_josxami375@...> and 'sel josxami' <Sel.Josxami@...> match. Defaulted
-names and emails carry no identity and never match.
+Names and the local part of emails are reduced to their letters (case,
+digits, punctuation and separators such as space, hyphen, underscore and
+dot are ignored), so 'Sel-Josxami' <sel_josxami375@...> and 'sel josxami'
+<Sel.Josxami@...> reduce to the same pair. Within the rows sharing an email
+reduction, the most common name reduction is the block's representative, and
+a name within a small edit distance of it (one edit per eight letters, at
+least one) counts as a misspelling of it. The match key is the email
+reduction plus the representative (or the row's own name reduction when it
+is not close). Defaulted names and emails carry no identity and never match.
 
 Matching is a grouping on that key, never a pairwise comparison: each row is
-reported once with the size of its group, and only groups holding at least
-two different spellings are kept (identical copies are reported elsewhere).
-The group statistics are a partial aggregation joined back on the key, so a
-hot key is split by the adaptive skew join instead of sorted in one task.
+compared with one representative and reported once with the size of its
+group, and only groups holding at least two different spellings are kept
+(identical copies are reported elsewhere). Counts are partial aggregations
+joined back on their keys, so a hot key (a shared placeholder address) is
+split by the adaptive skew join instead of sorted in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userloom.functions import rules as R
 
+MAX_EDITS = 2  # upper bound of the allowed edit distance, for the banded check
 
-def _letters(c: F.Column) -> F.Column:
+
+def letters(c: Column) -> Column:
+    """Lower-cased letters of ``c`` only."""
     return F.regexp_replace(R.simple_lower(c), r"[^\p{L}]", "")
 
 
-def match_key(name: F.Column, email: F.Column) -> F.Column:
-    """Letters of the name and of the email's local part, or null when
-    either is defaulted or has no letters."""
-    name_key = _letters(name)
-    local_key = _letters(F.substring_index(email, "@", 1))
-    usable = ((name != R.DEFAULT_NAME) & (email != R.DEFAULT_EMAIL)
-              & (F.length(name_key) > 0) & (F.length(local_key) > 0))
-    return F.when(usable, F.concat_ws("|", name_key, local_key))
+def reductions(users: DataFrame) -> DataFrame:
+    """Users with ``name_key`` and ``email_key``; rows with a defaulted or
+    letterless name or email are left out."""
+    keyed = users.withColumns({
+        "name_key": letters(F.col("name")),
+        "email_key": letters(F.substring_index(F.col("email"), "@", 1)),
+    })
+    usable = ((F.col("name") != R.DEFAULT_NAME) & (F.col("email") != R.DEFAULT_EMAIL)
+              & (F.length("name_key") > 0) & (F.length("email_key") > 0))
+    return keyed.where(usable)
+
+
+def allowed_edits(rep: Column) -> Column:
+    return F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), F.floor(F.length(rep) / 8)))
 
 
 def near_duplicate_users(users: DataFrame) -> DataFrame:
     """Rows (source, name, email, age) in match groups with at least two
     spellings, with the group's key, row count and spelling count."""
-    keyed = users.withColumn("match_key", match_key(F.col("name"), F.col("email"))) \
-        .where(F.col("match_key").isNotNull())
-    spellings = (keyed.groupBy("match_key", "name", "email").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("match_key")
-                 .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("group_rows"))
-                 .where(F.col("spellings") >= 2))
-    return keyed.join(spellings, "match_key").select(
+    keyed = reductions(users)
+    reps = (keyed.groupBy("email_key", "name_key").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("email_key")
+            .agg(F.max(F.struct("n", "name_key"))["name_key"].alias("rep")))
+    with_rep = keyed.join(reps, "email_key")
+    distance = F.levenshtein("name_key", "rep", MAX_EDITS)
+    close = (distance >= 0) & (distance <= allowed_edits(F.col("rep")))
+    matched = with_rep.withColumn(
+        "match_key", F.concat_ws("|", F.when(close, F.col("rep")).otherwise(F.col("name_key")),
+                                 F.col("email_key")))
+    groups = (matched.groupBy("match_key", "name", "email").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("match_key")
+              .agg(F.count(F.lit(1)).alias("spellings"),
+                   F.sum("n").cast("bigint").alias("group_rows"))
+              .where(F.col("spellings") >= 2))
+    return matched.join(groups, "match_key").select(
         "match_key", "source", "name", "email", "age", "group_rows", "spellings")
