@@ -72,3 +72,11 @@ def test_simple_lower_case_mapping(spark):
     got = [r[0] for r in df.select(R.simple_lower("w")).collect()]
     assert got == [REF.simple_lower(w) for w in words]
     assert got[0] == "istanbul@x.y" and got[1] == "οδοσ@x.gr"
+
+
+def test_synthesize_age_modes(spark):
+    df = spark.range(500).select(F.col("id").cast("string").alias("k"))
+    keyed = df.select(R.synthesize_age(key="k").alias("a"), R.keyed_age("k").alias("b"))
+    assert keyed.where("a != b").count() == 0
+    drawn = df.select(R.synthesize_age(low=3, high=7).alias("a")).collect()
+    assert {r["a"] for r in drawn} <= set(range(3, 8))

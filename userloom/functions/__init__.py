@@ -14,4 +14,5 @@ from userloom.functions.rules import (
     nullify_invalid_age,
     random_age,
     strip_blank,
+    synthesize_age,
 )

@@ -106,6 +106,15 @@ def random_age(low: int = 0, high: int = 80, seed: int | None = None) -> Column:
     return (F.lit(low) + F.floor(r * F.lit(high - low + 1))).cast("bigint")
 
 
+def synthesize_age(low: int = 0, high: int = 80, key: Column | str | None = None,
+                   seed: int | None = None) -> Column:
+    """An age in [low, high] for a document user: keyed (repeatable, seed 42
+    by default) when ``key`` is given, else a random draw."""
+    if key is not None:
+        return keyed_age(key, 42 if seed is None else seed, low, high)
+    return random_age(low, high, seed)
+
+
 def strip_blank(c: Column | str) -> Column:
     """Remove the 29 white-space code points from both ends."""
     return F.regexp_replace(_col(c), _EDGE_BLANKS, "")
