@@ -138,3 +138,20 @@ def test_watermark_drops_late_events_and_emits_each_hour_once(spark, work):
     S.stream_windowed_change_counts(S.read_landing(spark, landing, S.EVENTS_SCHEMA), target, ckpt)
     got = sorted((r["window_start"], r["events"]) for r in S.windowed_change_counts(spark, target).collect())
     assert got == [(base, 1), (base + dt.timedelta(hours=1), 2)]
+
+
+def test_ingest_from_landing_jsonl_files(spark, work):
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    # Made-up export files.
+    with open(os.path.join(landing, "a.jsonl"), "w") as f:
+        f.write('{"_id":"1","name":"Ann","email":"a@b.c"}\n{"_id":"2","email":"x@gameofthron.es"}\n')
+    target, quarantine, ckpt = (os.path.join(work, x) for x in ("t", "q", "c"))
+    S.stream_document_ingest(D.stream_jsonl_files(spark, landing), target, quarantine, ckpt)
+    with open(os.path.join(landing, "b.jsonl"), "w") as f:
+        f.write('{"_id":"3","name":" ","email":"e@f.g"}\n{"_id":\n')
+    S.stream_document_ingest(D.stream_jsonl_files(spark, landing), target, quarantine, ckpt)
+    got = sorted((r["line_no"], r["name"], r["email"]) for r in S.ingested_users(spark, target).collect())
+    assert got == [(1, "Ann", "a@b.c"), (1, "Unknown", "e@f.g")]
+    bad = [(r["line_no"], r["reason"]) for r in spark.read.parquet(quarantine).collect()]
+    assert bad == [(2, "not_json")]

@@ -29,6 +29,17 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread_small_input(lines)
 
 
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (with file metadata) split into numbered lines."""
+    files = files.select(F.col("_metadata.file_path").alias("export_file"),
+                         F.col("_metadata.file_modification_time").alias("received_at"),
+                         F.regexp_replace("value", "\n$", "").alias("value"))
+    return (files.select("export_file", "received_at",
+                         F.posexplode(F.split("value", "\n")).alias("pos", "line"))
+            .select("export_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                    "received_at", "line"))
+
+
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     """Export lines straight from JSON Lines files.
 
@@ -37,14 +48,17 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     position; ``received_at`` is the file's modification time. A final
     empty line after the last newline is not a line.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("export_file"),
-                     F.col("_metadata.file_modification_time").alias("received_at"),
-                     F.regexp_replace("value", "\n$", "").alias("value")))
-    return (files.select("export_file", "received_at",
-                         F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-            .select("export_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                    "received_at", "line"))
+    return _numbered_lines(spark.read.text(path, wholetext=True))
+
+
+def stream_jsonl_files(spark: SparkSession, folder: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """The same numbered lines as ``read_jsonl_files``, as a stream of the
+    JSON Lines files landing in ``folder``."""
+    reader = spark.readStream.option("wholetext", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    return _numbered_lines(reader.format("text").load(folder))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
