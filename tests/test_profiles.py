@@ -189,3 +189,18 @@ def test_email_domain_drift(spark, case):
     for d, r in got.items():
         assert (r["prior_users"], r["new_users"]) == (old[d], new[d])
         assert math.isclose(r["share_change"], new[d] / nn - old[d] / no, abs_tol=1e-12)
+
+
+def test_export_file_quality(spark, case):
+    path, _, _ = case
+    docs, _ = REF.documents(f"{path}/doc_export_lines.parquet")
+    per = defaultdict(lambda: [0, 0, 0, 0])
+    for f, _, _, _, d in docs:
+        email = REF.email_rule(d.get("email"))
+        c = per[f]
+        c[0] += 1
+        c[1] += REF.name_rule(d.get("name")) == "Unknown"
+        c[2] += email == REF.DEFAULT_EMAIL
+        c[3] += REF.NEEDLE in email
+    expected = [(f, *c, c[1] / c[0], c[2] / c[0], c[3] / c[0]) for f, c in per.items()]
+    assert rows_of(FJ.export_file_quality(spark, path)) == _sorted(expected)

@@ -451,3 +451,8 @@ def email_domain_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Email domain shares of the previous load against the new one."""
     prior = _table(spark, folder, "prior_user_load").select("name", "email", "age")
     return PR.email_domain_drift(prior, consolidated(spark, folder))
+
+
+def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file, documents whose name, email or domain rule fired."""
+    return PR.export_file_quality(D.user_documents(export_lines(spark, folder)))
