@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from tests import reference_impl as REF
+from tests import plain_rules as PY
 from tests.conftest import duck_rows, folder, norm, rows_of
 from userloom import folder_jobs as FJ
 from userloom.operators import changes as CH
@@ -30,10 +30,10 @@ def _events(path):
 
 
 def _snapshot(path):
-    docs, _ = REF.documents(f"{path}/doc_export_lines.parquet")
+    docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
     snap = {}
     for f, n, _, line, d in sorted(docs, key=lambda x: (x[0], x[1])):
-        _id = REF.string_or_none(d, "_id")
+        _id = PY.string_or_none(d, "_id")
         if _id is not None:
             snap[_id] = line
     return snap
@@ -107,11 +107,11 @@ def test_deleted_and_unknown(spark, data_dir, scale):
 
 
 def _user_of(doc_id, text):
-    doc = (REF.classify(text)[1] if text is not None else None) or {}
-    email = REF.email_rule(doc.get("email"))
-    if REF.NEEDLE in email:
+    doc = (PY.classify(text)[1] if text is not None else None) or {}
+    email = PY.email_rule(doc.get("email"))
+    if PY.NEEDLE in email:
         return None
-    return (doc_id, REF.name_rule(doc.get("name")), email, REF.keyed_age(doc_id))
+    return (doc_id, PY.name_rule(doc.get("name")), email, PY.keyed_age(doc_id))
 
 
 @pytest.mark.parametrize("scale", SCALES)

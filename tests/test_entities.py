@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tests import reference_impl as REF
+from tests import plain_rules as PY
 from tests.conftest import folder, rows_of
 from tests.test_changes import _events
 from userloom import folder_jobs as FJ
@@ -12,10 +12,10 @@ import duckdb
 
 
 def _norm_email(email):
-    if not REF.email_valid(email) or email == REF.DEFAULT_EMAIL:
+    if not PY.email_valid(email) or email == PY.DEFAULT_EMAIL:
         return None
     text = email.strip()
-    return "email:" + REF.simple_lower(text)
+    return "email:" + PY.simple_lower(text)
 
 
 def _groups(nodes, edges):
@@ -36,10 +36,10 @@ def _groups(nodes, edges):
 def test_entity_groups_match_union_find(spark, data_dir):
     path = folder(data_dir, "odd")
     nodes, edges = set(), set()
-    docs, _ = REF.documents(f"{path}/doc_export_lines.parquet")
+    docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
     for *_, d in docs:
         e = _norm_email(d.get("email"))
-        _id = REF.string_or_none(d, "_id")
+        _id = PY.string_or_none(d, "_id")
         if e:
             nodes.add(e)
         if _id is not None:
@@ -49,7 +49,7 @@ def test_entity_groups_match_union_find(spark, data_dir):
     for cid, doc_id, op, _, _, text in _events(path):
         nodes.add("doc:" + doc_id)
         if op != "delete" and text is not None:
-            parsed = REF.classify(text)[1] or {}
+            parsed = PY.classify(text)[1] or {}
             e = _norm_email(parsed.get("email"))
             if e:
                 nodes.add(e)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from tests import reference_impl as REF
+from tests import plain_rules as PY
 from tests.conftest import folder, norm, rows_of
 from userloom import folder_jobs as FJ
 
@@ -27,19 +27,19 @@ def _user_rows(path):
 def _consolidated(path):
     users = []
     for name, email, age in _user_rows(path):
-        users.append(("relational", REF.name_rule(name), REF.email_rule(email),
+        users.append(("relational", PY.name_rule(name), PY.email_rule(email),
                       age if age is not None and age > 0 else None))
-    docs, _ = REF.documents(f"{path}/doc_export_lines.parquet")
+    docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
     for *_, d in docs:
-        email = REF.email_rule(d.get("email"))
-        if REF.NEEDLE not in email:
-            users.append(("documents", REF.name_rule(d.get("name")), email,
-                          REF.keyed_age(REF.string_or_none(d, "_id"))))
+        email = PY.email_rule(d.get("email"))
+        if PY.NEEDLE not in email:
+            users.append(("documents", PY.name_rule(d.get("name")), email,
+                          PY.keyed_age(PY.string_or_none(d, "_id"))))
     return users
 
 
 def _simple_lower(text):
-    return REF.simple_lower(text)
+    return PY.simple_lower(text)
 
 
 def _domain(email):
@@ -50,7 +50,7 @@ def _domain(email):
 def case(request, data_dir):
     path = folder(data_dir, request.param)
     users = _consolidated(path)
-    return path, users, [u for u in users if u[2] != REF.DEFAULT_EMAIL]
+    return path, users, [u for u in users if u[2] != PY.DEFAULT_EMAIL]
 
 
 def test_domain_counts_and_top(spark, case):
@@ -117,7 +117,7 @@ def test_rule_counts_and_reconciliation(spark, case):
     assert counts["relational"]["rows_in"] == len(_user_rows(path)) == len(rel)
     assert counts["relational"]["unknown_names"] == sum(u[1] == "Unknown" for u in rel)
     assert counts["relational"]["null_ages"] == sum(u[3] is None for u in rel)
-    docs, bad = REF.documents(f"{path}/doc_export_lines.parquet")
+    docs, bad = PY.documents(f"{path}/doc_export_lines.parquet")
     d = counts["documents"]
     assert d["rows_in"] == len(docs)
     assert d["rows_out"] == len(users) - len(rel) == d["rows_in"] - d["excluded"]
@@ -143,7 +143,7 @@ def test_invalid_kinds(spark, case):
         return None
 
     kinds = Counter(("relational", reason(e)) for _, e, _ in _user_rows(path))
-    docs, _ = REF.documents(f"{path}/doc_export_lines.parquet")
+    docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
     kinds.update(("documents", reason(d.get("email"), "email" in d)) for *_, d in docs)
     expected = [(s, r, n) for (s, r), n in kinds.items() if r is not None]
     assert rows_of(FJ.email_invalid_kinds(spark, path)) == _sorted(expected)
@@ -170,7 +170,7 @@ def test_export_file_stats(spark, case):
     expected = []
     for f, rows in per.items():
         positions = {n: line for n, _, line in rows}
-        bad = sum(REF.classify(line)[0] is not None for line in positions.values())
+        bad = sum(PY.classify(line)[0] is not None for line in positions.values())
         times = [norm(r) for _, r, _ in rows]
         expected.append((f, len(rows), len(positions), bad, len(positions) - bad,
                          min(times), max(times), max(positions)))
@@ -181,7 +181,7 @@ def test_email_domain_drift(spark, case):
     path, users, kept = case
     prior = duckdb.connect().execute(
         f"SELECT email FROM read_parquet('{path}/prior_user_load.parquet')").fetchall()
-    old = Counter(_domain(e) for (e,) in prior if e != REF.DEFAULT_EMAIL)
+    old = Counter(_domain(e) for (e,) in prior if e != PY.DEFAULT_EMAIL)
     new = Counter(_domain(e) for _, _, e, _ in kept)
     no, nn = sum(old.values()), sum(new.values())
     got = {r["domain"]: r for r in FJ.email_domain_drift(spark, path).collect()}
@@ -193,14 +193,14 @@ def test_email_domain_drift(spark, case):
 
 def test_export_file_quality(spark, case):
     path, _, _ = case
-    docs, _ = REF.documents(f"{path}/doc_export_lines.parquet")
+    docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
     per = defaultdict(lambda: [0, 0, 0, 0])
     for f, _, _, _, d in docs:
-        email = REF.email_rule(d.get("email"))
+        email = PY.email_rule(d.get("email"))
         c = per[f]
         c[0] += 1
-        c[1] += REF.name_rule(d.get("name")) == "Unknown"
-        c[2] += email == REF.DEFAULT_EMAIL
-        c[3] += REF.NEEDLE in email
+        c[1] += PY.name_rule(d.get("name")) == "Unknown"
+        c[2] += email == PY.DEFAULT_EMAIL
+        c[3] += PY.NEEDLE in email
     expected = [(f, *c, c[1] / c[0], c[2] / c[0], c[3] / c[0]) for f, c in per.items()]
     assert rows_of(FJ.export_file_quality(spark, path)) == _sorted(expected)

@@ -10,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import reference_impl as REF
+from tests import plain_rules as PY
 from userloom.functions import rules as R
 from userloom.operators import clean as C
 from userloom.sources import documents as D
@@ -33,7 +33,7 @@ SETTINGS = settings(max_examples=15, deadline=None,
 def test_relational_rules_match_python(spark, batch):
     df = spark.createDataFrame(batch, "name string, email string, age int")
     got = [tuple(r) for r in C.clean_relational_users(df).collect()]
-    expected = [(REF.name_rule(n), REF.email_rule(e), a if a is not None and a > 0 else None)
+    expected = [(PY.name_rule(n), PY.email_rule(e), a if a is not None and a > 0 else None)
                 for n, e, a in batch]
     assert got == expected
     assert [tuple(r) for r in C.clean_relational_users(C.clean_relational_users(df)).collect()] == got
@@ -51,11 +51,11 @@ def test_document_rules_match_python(spark, batch):
     got = sorted(tuple(r) for r in C.clean_document_users(D.user_documents(lines)).collect())
     expected = []
     for n, e, i in batch:
-        email = REF.email_rule(e)
-        if REF.NEEDLE not in email:
-            expected.append((REF.name_rule(n), email, REF.keyed_age(i)))
+        email = PY.email_rule(e)
+        if PY.NEEDLE not in email:
+            expected.append((PY.name_rule(n), email, PY.keyed_age(i)))
     assert got == sorted(expected)
-    assert all(0 <= r[2] <= 80 and REF.NEEDLE not in r[1] for r in got)
+    assert all(0 <= r[2] <= 80 and PY.NEEDLE not in r[1] for r in got)
 
 
 def test_keyed_age_ignores_partitioning(spark):
@@ -70,7 +70,7 @@ def test_simple_lower_case_mapping(spark):
     words = ["İSTANBUL@X.Y", "ΟΔΟΣ@x.gr", "Straße@X.DE", "ẞ"]
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r[0] for r in df.select(R.simple_lower("w")).collect()]
-    assert got == [REF.simple_lower(w) for w in words]
+    assert got == [PY.simple_lower(w) for w in words]
     assert got[0] == "istanbul@x.y" and got[1] == "οδοσ@x.gr"
 
 
