@@ -128,3 +128,11 @@ def test_batched_read_options():
     assert REL.batched_read_options("age", None, partitions=8) == {"fetchsize": "1000"}
     # Never more ranges than distinct split values.
     assert REL.batched_read_options("age", (5, 6), partitions=8)["numPartitions"] == "2"
+
+
+def test_preview_keys_follow_table_order(spark):
+    df = _users(spark, [("a", "a@b.c", 1)])
+    line = P.preview_lines(df, columns=["age", "name"]).first()["line"]
+    assert list(json.loads(line[len("preview: "):])) == ["name", "age"]
+    with pytest.raises(ValueError):
+        P.preview_lines(df, columns=["nope"])

@@ -20,8 +20,13 @@ def json_line(columns: list[str], label: str | Column) -> Column:
 
 def preview_lines(df: DataFrame, label: str = "preview: ",
                   columns: list[str] | None = None) -> DataFrame:
-    """One text line per row: the label and the row as JSON. Writes nothing."""
-    shown = columns or [c for c in ("name", "email", "age") if c in df.columns]
+    """One text line per row: the label and the row as JSON, keys in the
+    table's column order. Writes nothing."""
+    wanted = set(columns or ("name", "email", "age"))
+    missing = wanted - set(df.columns)
+    if missing:
+        raise ValueError(f"no such columns: {sorted(missing)}")
+    shown = [c for c in df.columns if c in wanted]
     return df.select(json_line(shown, label).alias("line"))
 
 
