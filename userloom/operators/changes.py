@@ -21,7 +21,6 @@ from userloom.functions import rules as R
 from userloom.sources.documents import documents
 
 EVENT_COLUMNS = ["change_id", "doc_id", "op", "cluster_time", "received_at", "doc"]
-NON_DELETE = ("insert", "update", "replace")
 
 
 def dedup_change_events(changes: DataFrame) -> DataFrame:
@@ -29,9 +28,10 @@ def dedup_change_events(changes: DataFrame) -> DataFrame:
     return changes.select(*EVENT_COLUMNS).dropDuplicates(["change_id"])
 
 
-def _version(prefix: str = "") -> F.Column:
-    return F.struct(F.col(f"{prefix}cluster_time").alias("cluster_time"),
-                    F.col(f"{prefix}change_id").alias("change_id"))
+def _version() -> F.Column:
+    """An event's position in its document's order, comparable as a whole."""
+    return F.struct(F.col("cluster_time").alias("cluster_time"),
+                    F.col("change_id").alias("change_id"))
 
 
 def last_events(events: DataFrame) -> DataFrame:
@@ -282,7 +282,7 @@ def incremental_document_users(lines: DataFrame, events: DataFrame,
         F.when(alive, F.col("age")).alias("age"))
 
 
-# Reference SQL (DuckDB) for the feed-only reports, over the table
+# The same reports stated in DuckDB SQL, used by the tests, over the table
 # doc_changes. Redeliveries are identical rows, so DISTINCT removes them.
 DEDUP_CHANGE_EVENTS_SQL = """
 SELECT DISTINCT change_id, doc_id, op, cluster_time, received_at, doc FROM doc_changes

@@ -132,7 +132,8 @@ def clean_document_users(docs: DataFrame, key: str = "_id", seed: int = 42,
     return repaired.select("name", "email", age.alias("age"))
 
 
-# Reference SQL (DuckDB) for the relational rules, over the table user_rows.
+# The relational rules stated in DuckDB SQL, used by the tests, over the
+# table user_rows.
 # The name rule uses the same 29-code-point white-space class as NON_BLANK.
 _SQL_NAME = f"CASE WHEN regexp_matches(name, '{R.NON_BLANK}') THEN name ELSE 'Unknown' END"
 _SQL_VALID = ("coalesce(contains(email, '@') AND contains(email, '.') "

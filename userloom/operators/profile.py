@@ -211,7 +211,7 @@ def export_file_stats(parsed_lines: DataFrame) -> DataFrame:
                  F.max("line_no").alias("max_line_no")))
 
 
-# Reference SQL (DuckDB): relational rows stored more than once.
+# Relational rows stored more than once, stated in DuckDB SQL for the tests.
 RELATIONAL_DUPLICATE_ROWS_SQL = """
 SELECT name, email, age, count(*) AS copies
 FROM user_rows
