@@ -150,6 +150,9 @@ def stream_change_upsert(spark: SparkSession, events: DataFrame, state_root: str
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         previous = [v for v in _state_versions(spark, state_root) if v < batch_id]
+        if not previous:
+            raise RuntimeError(f"no keyed table under {state_root}; "
+                               "start it with initialize_keyed_users")
         state = spark.read.parquet(_state_path(state_root, previous[-1]))
         merged = CH.merge_changes(state, CH.dedup_change_events(batch), seed)
         merged.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
