@@ -382,6 +382,11 @@ def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:
 # its first (and here only) file; later files landing beside it would follow.
 
 def _landing(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """Stream the table ``name``: its own folder when it is stored as one,
+    else its single file, picked out of ``folder`` by name."""
+    path = table_path(folder, name)
+    if W.is_folder(spark, path):
+        return S.read_landing(spark, path, schema)
     return S.read_landing(spark, folder, schema, file_glob=f"{name}.parquet")
 
 

@@ -34,6 +34,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a directory."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same run."""
     fs, hpath = _fs_path(spark, path)
