@@ -31,7 +31,7 @@ MAX_EDITS = 2  # upper bound of the allowed edit distance, for the banded check
 
 def letters(c: Column) -> Column:
     """Lower-cased letters of ``c`` only."""
-    return F.regexp_replace(R.simple_lower(c), r"[^\p{L}]", "")
+    return F.regexp_replace(R.simple_lower(c), r"[^\p{L}]+", "")
 
 
 def reductions(users: DataFrame) -> DataFrame:
@@ -58,7 +58,12 @@ def near_duplicate_users(users: DataFrame) -> DataFrame:
             .groupBy("email_key")
             .agg(F.max(F.struct("n", "name_key"))["name_key"].alias("rep")))
     with_rep = keyed.join(reps, "email_key")
-    distance = F.levenshtein("name_key", "rep", MAX_EDITS)
+    # Equal keys need no edit distance, and keys whose lengths differ by more
+    # than the allowed edits cannot be close; only the rest are compared.
+    length_gap = F.abs(F.length("name_key") - F.length("rep"))
+    distance = (F.when(F.col("name_key") == F.col("rep"), F.lit(0))
+                .when(length_gap > MAX_EDITS, F.lit(-1))
+                .otherwise(F.levenshtein("name_key", "rep", MAX_EDITS)))
     close = (distance >= 0) & (distance <= allowed_edits(F.col("rep")))
     matched = with_rep.withColumn(
         "match_key", F.concat_ws("|", F.when(close, F.col("rep")).otherwise(F.col("name_key")),
