@@ -121,15 +121,16 @@ def excluded_by_domain(docs: DataFrame, column: str = "email",
 
 def clean_document_users(docs: DataFrame, key: str = "_id", seed: int = 42,
                          needle: str = R.EXCLUDED_DOMAIN, low: int = 0,
-                         high: int = 80) -> DataFrame:
+                         high: int = 80, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type-guarded documents (``name``, ``email``, ``key``) to user rows.
 
     Repair, drop the excluded domain, then add the keyed age; the document's
-    own age is never read. Pass ``key=None`` for an unseeded random age.
+    own age is never read. Pass ``key=None`` for an unseeded random age, and
+    ``keep`` for columns to carry in front of name, email and age.
     """
     repaired = exclude_email_domain(repair_document_fields(docs), needle=needle)
     age = R.keyed_age(key, seed, low, high) if key else R.random_age(low, high)
-    return repaired.select("name", "email", age.alias("age"))
+    return repaired.select(*keep, "name", "email", age.alias("age"))
 
 
 # The relational rules stated in DuckDB SQL, used by the tests, over the

@@ -9,6 +9,7 @@ from userloom.functions import json as J
 from userloom.functions import rules as R
 from userloom.functions.malformed import malformed_reason
 from userloom.operators import changes as CH
+from userloom.operators.clean import clean_document_users
 from userloom.sinks.warehouse import path_exists
 from userloom.sources.documents import POSITION
 
@@ -73,25 +74,23 @@ def stream_document_ingest(lines: DataFrame, target: str, quarantine: str,
     firsts = lines.dropDuplicates(POSITION)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = (batch.withColumn("doc", J.parse("line"))
-                  .withColumn("is_document", J.is_single_object("line", F.col("doc")))
-                  .persist())
-        docs = (parsed.where("is_document")
-                .withColumns({"_id": J.string_field("doc", "_id"),
-                              "name": J.string_field("doc", "name"),
-                              "email": J.string_field("doc", "email")}))
-        docs = docs.withColumns({"name": R.default_blank_name("name"),
-                                 "email": R.default_invalid_email("email")})
-        users = (docs.where(~F.col("email").contains(R.EXCLUDED_DOMAIN))
-                 .select("export_file", "line_no", "name", "email",
-                         R.keyed_age("_id", seed).alias("age")))
-        bad = (parsed.where(~F.col("is_document"))
-               .select("export_file", "line_no", "received_at", "line"))
+        # Parse once; keep only what both outputs need while the batch is
+        # held for its two writes.
+        rows = (batch.withColumn("doc", J.parse("line"))
+                .select(*POSITION, "received_at", "line",
+                        J.is_single_object("line", F.col("doc")).alias("is_document"),
+                        J.string_field("doc", "_id").alias("_id"),
+                        J.string_field("doc", "name").alias("name"),
+                        J.string_field("doc", "email").alias("email"))
+                .persist())
+        users = clean_document_users(rows.where("is_document"), seed=seed, keep=tuple(POSITION))
+        bad = (rows.where(~F.col("is_document"))
+               .select(*POSITION, "received_at", "line"))
         bad = bad.withColumn("reason", F.when(J.is_blank_line("line"), F.lit("blank"))
                              .otherwise(malformed_reason("line")))
         _write_batch(users, target, batch_id)
         _write_batch(bad, quarantine, batch_id)
-        parsed.unpersist()
+        rows.unpersist()
 
     return _run(firsts.writeStream.foreachBatch(write), checkpoint, once)
 
