@@ -204,3 +204,18 @@ def test_export_file_quality(spark, case):
         c[3] += PY.NEEDLE in email
     expected = [(f, *c, c[1] / c[0], c[2] / c[0], c[3] / c[0]) for f, c in per.items()]
     assert rows_of(FJ.export_file_quality(spark, path)) == _sorted(expected)
+
+
+def test_document_channel_quality(spark, case):
+    path, _, _ = case
+    docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
+    per = defaultdict(lambda: [0, 0, 0, 0])
+    for *_, d in docs:
+        email = PY.email_rule(d.get("email"))
+        c = per[PY.string_or_none(d, "source")]
+        c[0] += 1
+        c[1] += PY.name_rule(d.get("name")) == "Unknown"
+        c[2] += email == PY.DEFAULT_EMAIL
+        c[3] += PY.NEEDLE in email
+    expected = [(k, *c, c[1] / c[0], c[2] / c[0], c[3] / c[0]) for k, c in per.items()]
+    assert rows_of(FJ.document_channel_quality(spark, path)) == _sorted(expected)

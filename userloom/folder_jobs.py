@@ -461,3 +461,13 @@ def email_domain_drift(spark: SparkSession, folder: str) -> DataFrame:
 def export_file_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per export file, documents whose name, email or domain rule fired."""
     return PR.export_file_quality(D.user_documents(export_lines(spark, folder)))
+
+
+def document_channel_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document channel (its own 'source' field), documents whose name,
+    email or domain rule fired."""
+    docs = D.documents(export_lines(spark, folder),
+                       channel=J.string_field("doc", "source"),
+                       name=J.string_field("doc", "name"),
+                       email=J.string_field("doc", "email"))
+    return PR.document_channel_quality(docs)

@@ -172,26 +172,38 @@ def email_invalid_kinds(rows: DataFrame, docs: DataFrame) -> DataFrame:
             .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def export_file_quality(docs: DataFrame) -> DataFrame:
-    """Per export file, how many of its documents each repair or drop rule
-    touched and the shares, to spot a bad upstream file. ``docs`` are
-    distinct documents with ``export_file`` and type-guarded name and email.
-    """
+def rule_counts_by(docs: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``, how many documents each repair or drop rule
+    touched and the shares. ``docs`` are distinct documents with ``key`` and
+    type-guarded name and email."""
     name = R.default_blank_name("name")
     email = R.default_invalid_email("email")
 
     def share(count: str) -> F.Column:
         return (F.col(count) / F.col("documents")).alias(f"{count}_share")
 
-    counts = docs.groupBy("export_file").agg(
+    counts = docs.groupBy(key).agg(
         F.count(F.lit(1)).alias("documents"),
         F.sum(F.when(name == R.DEFAULT_NAME, 1).otherwise(0)).cast("bigint").alias("unknown_names"),
         F.sum(F.when(email == R.DEFAULT_EMAIL, 1).otherwise(0)).cast("bigint").alias("default_emails"),
         F.sum(F.when(email.contains(R.EXCLUDED_DOMAIN), 1).otherwise(0)).cast("bigint").alias("excluded"))
-    return counts.select("export_file", "documents", "unknown_names", "default_emails", "excluded",
+    return counts.select(key, "documents", "unknown_names", "default_emails", "excluded",
                          share("unknown_names"), share("default_emails"), share("excluded"))
 
 
+def export_file_quality(docs: DataFrame) -> DataFrame:
+    """Per export file, the documents each rule touched, to spot a bad
+    upstream file."""
+    return rule_counts_by(docs, "export_file")
+
+
+def document_channel_quality(docs: DataFrame) -> DataFrame:
+    """Per value of the documents' own ``source`` field (the channel that
+    created the user, or null when absent or not a string), the documents
+    each rule touched, to find the channel sending bad data."""
+    return rule_counts_by(docs, "channel")
+
+
 def export_file_stats(parsed_lines: DataFrame) -> DataFrame:
     """Per export file: rows, distinct lines, malformed, documents, arrival
     span and largest line number. Two stacked aggregations, no join: first
