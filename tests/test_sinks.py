@@ -136,3 +136,16 @@ def test_preview_keys_follow_table_order(spark):
     assert list(json.loads(line[len("preview: "):])) == ["name", "age"]
     with pytest.raises(ValueError):
         P.preview_lines(df, columns=["nope"])
+
+
+def test_audits_of_empty_inputs(spark, target):
+    from userloom.plans import audit as A
+    rows = spark.createDataFrame([], "name string, email string, age int")
+    lines = spark.createDataFrame([], D.LINES_SCHEMA)
+    counts = {r["source"]: r.asDict() for r in A.cleansing_rule_counts(rows, lines).collect()}
+    assert all(v == 0 for c in counts.values() for k, v in c.items() if k != "source")
+    JOBS.consolidate_users(spark, rows, lines, target)
+    assert JOBS.read_users(spark, target).count() == 0
+    recon = A.load_reconciliation(spark, rows, lines, target, target + ".quarantine").collect()
+    assert {r["source"] for r in recon} == {"relational", "documents"}
+    assert all(r["balanced"] and r["raw_rows"] == 0 for r in recon)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from userloom.functions import json as J
 from userloom.functions import rules as R
 from userloom.operators.clean import clean_relational_users, repair_document_fields
+from userloom.plans.jobs import read_loaded
 from userloom.sources import DOCUMENTS, RELATIONAL
 from userloom.sources.documents import parsed_lines, user_documents
 
@@ -17,7 +18,12 @@ COUNT_COLUMNS = ["source", "rows_in", "unknown_names", "default_emails", "null_a
 
 
 def _count_if(cond: F.Column) -> F.Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    return _total(F.when(cond, 1).otherwise(0))
+
+
+def _total(c: F.Column | str) -> F.Column:
+    """Sum as bigint, 0 (not null) over no rows."""
+    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
 def cleansing_rule_counts(relational: DataFrame, lines: DataFrame) -> DataFrame:
@@ -57,10 +63,10 @@ def line_accounting(lines: DataFrame) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("copies"), F.max("doc").alias("doc"),
                          F.max("excluded").alias("excluded")))
     return per_position.agg(
-        F.sum("copies").cast("bigint").alias("raw_rows"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("repeated"),
-        F.sum(1 - F.col("doc")).cast("bigint").alias("quarantined"),
-        F.sum("excluded").cast("bigint").alias("excluded"))
+        _total("copies").alias("raw_rows"),
+        (_total("copies") - F.count(F.lit(1))).alias("repeated"),
+        _total(1 - F.col("doc")).alias("quarantined"),
+        _total("excluded").alias("excluded"))
 
 
 def load_reconciliation(spark: SparkSession, relational: DataFrame, lines: DataFrame,
@@ -72,7 +78,7 @@ def load_reconciliation(spark: SparkSession, relational: DataFrame, lines: DataF
     when the run's ``quarantine_table`` is given. ``balanced`` checks
     raw_rows = repeated + quarantined + excluded + loaded.
     """
-    loaded = (spark.read.parquet(loaded_target).groupBy("source")
+    loaded = (read_loaded(spark, loaded_target).groupBy("source")
               .agg(F.count(F.lit(1)).alias("loaded")))
     rel = relational.agg(F.count(F.lit(1)).alias("raw_rows")).select(
         F.lit(RELATIONAL).alias("source"), "raw_rows",

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from userloom.operators.clean import clean_document_users, clean_relational_users
 from userloom.sinks import preview as P
-from userloom.sinks.warehouse import load_overwrite, read_table
+from userloom.sinks.warehouse import load_overwrite
 from userloom.sources import DOCUMENTS, RELATIONAL
 from userloom.sources.documents import quarantine_malformed_lines, user_documents
 
 USER_COLUMNS = ["name", "email", "age"]
+# The warehouse users table as written: one folder per source.
+USERS_TABLE_SCHEMA = "name string, email string, age bigint, source string"
 
 
 def relational_users(relational: DataFrame) -> DataFrame:
@@ -53,9 +55,15 @@ def preview(users: DataFrame) -> DataFrame:
     return users.select("source", P.json_line(USER_COLUMNS, _label(F.col("source"))).alias("line"))
 
 
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """The warehouse users table with its source column. The schema is
+    given, not inferred, so an empty load reads back as no rows."""
+    return spark.read.schema(USERS_TABLE_SCHEMA).parquet(target)
+
+
 def read_users(spark: SparkSession, target: str) -> DataFrame:
     """The warehouse users table: name, email, age."""
-    return read_table(spark, target).select(*USER_COLUMNS)
+    return read_loaded(spark, target).select(*USER_COLUMNS)
 
 
 def load_users(spark: SparkSession, users: DataFrame, target: str, dry_run: bool) -> DataFrame:
