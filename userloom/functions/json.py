@@ -59,8 +59,10 @@ def is_single_object(line: Column | str, parsed: Column) -> Column:
     closed, broken = -1, -2
 
     def step(state, ch):
-        depth = state + F.when(ch.isin("{", "["), 1).otherwise(-1)
-        return (F.when(state < 0, F.lit(broken))
+        delta = F.when(ch.isin("{", "["), 1).when(ch.isin("}", "]"), -1).otherwise(0)
+        depth = state + delta
+        return (F.when(delta == 0, state)
+                .when(state < 0, F.lit(broken))
                 .when(depth == 0, F.lit(closed))
                 .when(depth < 0, F.lit(broken))
                 .otherwise(depth))
