@@ -80,3 +80,32 @@ def test_synthesize_age_modes(spark):
     assert keyed.where("a != b").count() == 0
     drawn = df.select(R.synthesize_age(low=3, high=7).alias("a")).collect()
     assert {r["a"] for r in drawn} <= set(range(3, 8))
+
+
+json_values = st.recursive(
+    st.one_of(st.none(), st.booleans(), st.integers(-10**20, 10**20),
+              st.floats(allow_nan=False, allow_infinity=False),
+              st.text(alphabet=st.sampled_from('ab"\\{}[]: ,\n\té€'), max_size=6)),
+    lambda inner: st.one_of(st.lists(inner, max_size=3),
+                            st.dictionaries(st.text(alphabet="abc{}\"", max_size=3), inner,
+                                            max_size=3)),
+    max_leaves=8)
+suffixes = st.sampled_from(["", " ", "\n", "\t\r\n", " }", "}", "]", " x", ' "x}',
+                            "\\}", "{}", " 1", ",{}", '"', "[", " {\"a\":1}"])
+prefixes = st.sampled_from(["", " ", "\t", "\n ", "[", "x"])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(prefixes, st.dictionaries(st.text(max_size=4), json_values, max_size=4),
+                          st.booleans(), suffixes), min_size=1, max_size=40))
+def test_document_test_matches_python_json(spark, batch):
+    texts = []
+    for prefix, obj, compact, suffix in batch:
+        body = json.dumps(obj, ensure_ascii=compact,
+                          separators=(",", ":") if compact else (", ", ": "))
+        texts.append(prefix + body + suffix)
+    when = dt.datetime(2026, 1, 1)
+    lines = spark.createDataFrame([("f", i + 1, when, t) for i, t in enumerate(texts)],
+                                  D.LINES_SCHEMA)
+    got = [r["is_document"] for r in D.parsed_lines(lines).orderBy("line_no").collect()]
+    assert got == [PY.classify(t)[0] is None for t in texts]
