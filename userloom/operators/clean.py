@@ -150,3 +150,7 @@ CONFORM_USER_RECORD_SQL = "SELECT name, email, CAST(age AS BIGINT) AS age FROM u
 BIND_BY_POSITION_SQL = "SELECT name, email, age FROM user_rows"
 CLEAN_RELATIONAL_USERS_SQL = (
     f"SELECT {_SQL_NAME} AS name, {_SQL_EMAIL} AS email, {_SQL_AGE} AS age FROM user_rows")
+# Loading the cleaned rows into a table that did not exist yet.
+CREATED_RELATIONAL_USERS_SQL = (
+    f"SELECT {_SQL_NAME} AS name, {_SQL_EMAIL} AS email, {_SQL_AGE} AS age, "
+    "true AS created FROM user_rows")
