@@ -116,3 +116,24 @@ def test_plan_has_no_shuffle_or_python(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("relational_scan", C.BIND_BY_POSITION_SQL),
+    ("relational_batched_scan", C.BIND_BY_POSITION_SQL),
+    ("seed_relational_users", C.BIND_BY_POSITION_SQL),
+    ("relational_users_to_warehouse", C.CLEAN_RELATIONAL_USERS_SQL),
+    ("load_overwrite", C.CLEAN_RELATIONAL_USERS_SQL),
+    ("load_schema_autodetect", C.CLEAN_RELATIONAL_USERS_SQL),
+    ("load_create_if_needed", C.CREATED_RELATIONAL_USERS_SQL),
+])
+def test_loads_match_sql(spark, data_dir, name, sql):
+    path = folder(data_dir, "odd")
+    assert rows_of(getattr(FJ, name)(spark, path)) == duck_rows(sql, path)
+
+
+def test_duplicates_match_sql(spark, data_dir):
+    from userloom.operators.profile import RELATIONAL_DUPLICATE_ROWS_SQL
+    path = folder(data_dir, "odd")
+    assert rows_of(FJ.relational_duplicate_rows(spark, path)) == duck_rows(
+        RELATIONAL_DUPLICATE_ROWS_SQL, path)
