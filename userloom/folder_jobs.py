@@ -224,6 +224,14 @@ def change_events(spark: SparkSession, folder: str) -> DataFrame:
     return CH.dedup_change_events(spread_small_input(_table(spark, folder, "doc_changes")))
 
 
+def delivered_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Change events as delivered, redeliveries included. Jobs that only
+    take each document's last or first event use these directly: a
+    redelivered event is equal to the original, so ``max``/``min`` give the
+    same answer and the separate de-duplication shuffle is saved."""
+    return spread_small_input(_table(spark, folder, "doc_changes"))
+
+
 def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """One row per committed change."""
     return change_events(spark, folder)
@@ -231,7 +239,8 @@ def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_document_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Current users collection: snapshot with the change feed applied."""
-    return CH.apply_document_changes(export_lines(spark, folder), change_events(spark, folder))
+    return CH.apply_document_changes(export_lines(spark, folder),
+                                     delivered_change_events(spark, folder))
 
 
 def document_version_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +250,8 @@ def document_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose latest change deletes them."""
-    return CH.deleted_documents(export_lines(spark, folder), change_events(spark, folder))
+    return CH.deleted_documents(export_lines(spark, folder),
+                                delivered_change_events(spark, folder))
 
 
 def changes_for_unknown_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -273,7 +283,7 @@ def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
     state = scratch_path(spark, "document-users-state")
     target = scratch_path(spark, "document-users")
     W.load_overwrite(CH.snapshot_state(lines), state)
-    merged = CH.merge_changes(W.read_table(spark, state), change_events(spark, folder))
+    merged = CH.merge_changes(W.read_table(spark, state), delivered_change_events(spark, folder))
     W.load_overwrite(merged, state)
     W.load_overwrite(CH.live_users(W.read_table(spark, state)), target)
     return W.read_table(spark, target)
@@ -283,7 +293,7 @@ def incremental_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts and deletes for documents changed since 2026-03-01 UTC."""
     since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     return CH.incremental_document_users(export_lines(spark, folder),
-                                         change_events(spark, folder), since)
+                                         delivered_change_events(spark, folder), since)
 
 
 # Profiles ---------------------------------------------------------------------

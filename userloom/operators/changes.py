@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from userloom.functions import json as J
 from userloom.functions import rules as R
-from userloom.sources.documents import documents
+from userloom.sources.documents import parsed_lines
 
 EVENT_COLUMNS = ["change_id", "doc_id", "op", "cluster_time", "received_at", "doc"]
 
@@ -36,25 +36,44 @@ def _version() -> F.Column:
 
 def last_events(events: DataFrame) -> DataFrame:
     """Per doc_id, its last event by (cluster_time, change_id):
-    doc_id, op, doc, cluster_time, change_id."""
+    doc_id, op, doc, cluster_time, change_id. Redelivered copies of an event
+    are equal to it, so ``events`` need not be de-duplicated first."""
     packed = F.struct("cluster_time", "change_id", "op", "doc")
     return (events.groupBy("doc_id").agg(F.max(packed).alias("e"))
             .select("doc_id", "e.op", "e.doc", "e.cluster_time", "e.change_id"))
 
 
+def _keyed_lines(lines: DataFrame) -> DataFrame:
+    """Every export row with ``_id`` (string or null) and ``keyed``: true
+    when the row is a document with a string ``_id``."""
+    parsed = parsed_lines(lines)
+    _id = J.string_field("doc", "_id")
+    return parsed.select("export_file", "line_no", "line", _id.alias("_id"),
+                         (F.col("is_document") & _id.isNotNull()).alias("keyed"))
+
+
 def snapshot_documents(lines: DataFrame) -> DataFrame:
     """Snapshot documents keyed by _id (non-null): if two positions share an
-    _id, the greatest (export_file, line_no) wins. Columns: doc_id, doc."""
-    docs = documents(lines, line=F.col("line")).where(F.col("_id").isNotNull())
-    packed = F.struct("export_file", "line_no", "line")
-    return (docs.groupBy(F.col("_id").alias("doc_id")).agg(F.max(packed).alias("s"))
-            .select("doc_id", F.col("s.line").alias("doc")))
+    _id, the greatest (export_file, line_no) wins. Columns: doc_id, doc.
+
+    Repeated deliveries of a position and several positions of one _id are
+    resolved by the same ``max`` in one aggregation by _id, so the line text
+    crosses the network once. Non-documents contribute null, which ``max``
+    ignores; the test is applied to the aggregate so that it is not pushed
+    down to the scan, where it would parse every line a second time.
+    """
+    keyed = _keyed_lines(lines)
+    packed = F.when(F.col("keyed"), F.struct("export_file", "line_no", "line"))
+    return (keyed.groupBy("_id").agg(F.max(packed).alias("s"))
+            .where(F.col("s").isNotNull())
+            .select(F.col("_id").alias("doc_id"), F.col("s.line").alias("doc")))
 
 
 def snapshot_ids(lines: DataFrame) -> DataFrame:
     """Distinct non-null _id values of the snapshot documents."""
-    return (documents(lines).where(F.col("_id").isNotNull())
-            .select(F.col("_id").alias("doc_id")).distinct())
+    keyed = _keyed_lines(lines)
+    return (keyed.groupBy("_id").agg(F.max("keyed").alias("k"))
+            .where(F.col("k")).select(F.col("_id").alias("doc_id")))
 
 
 def apply_document_changes(lines: DataFrame, events: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def stream_change_upsert(spark: SparkSession, events: DataFrame, state_root: str
             raise RuntimeError(f"no keyed table under {state_root}; "
                                "start it with initialize_keyed_users")
         state = spark.read.parquet(_state_path(state_root, previous[-1]))
-        merged = CH.merge_changes(state, CH.dedup_change_events(batch), seed)
+        merged = CH.merge_changes(state, batch, seed)
         merged.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
         written.append(batch_id)
         for old in written[:-2]:
