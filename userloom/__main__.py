@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--jdbc-password-env", help="environment variable holding the password")
     parser.add_argument("--partitions", type=int, default=8, help="parallel JDBC ranges")
     parser.add_argument("--target", required=True, help="warehouse users table folder")
+    parser.add_argument("--quarantine", help="table folder for malformed export lines "
+                                             "(default: TARGET.quarantine)")
     parser.add_argument("--dry-run", action="store_true", help="preview, write nothing")
     parser.add_argument("--show", type=int, default=20, help="preview lines to print")
     args = parser.parse_args(argv)
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
         lines = read_jsonl_files(spark, args.lines)
     else:
         lines = read_export_lines(spark, table_path(args.folder, "doc_export_lines"))
-    result = jobs.consolidate_users(spark, rows, lines, args.target, dry_run=args.dry_run)
+    result = jobs.consolidate_users(spark, rows, lines, args.target, dry_run=args.dry_run,
+                                    quarantine=args.quarantine)
     if args.dry_run:
         show_preview(result, args.show)
     else:
