@@ -8,6 +8,8 @@ The warehouse table is laid out in one folder per ``source``; readers get
 name, email and age, and can prune by source. ``consolidate_users`` runs both
 branches in one Spark job: a union of two scan-and-project chains whose only
 shuffle is the document de-duplication, written with a single overwrite.
+Document loads first set the malformed export lines aside in a quarantine
+table, then load the documents that remain.
 """
 
 from __future__ import annotations
