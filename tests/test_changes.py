@@ -181,3 +181,24 @@ def test_hot_document_is_split_across_tasks(spark):
     assert hist[-1]["is_current"] and not any(r["is_current"] for r in hist[:-1])
     counts = Counter(r["is_current"] for r in hist)
     assert counts[True] == 1
+
+
+def test_hot_document_and_hot_position(spark):
+    """One document with most events and one export position delivered
+    thousands of times still give one answer each."""
+    base = dt.datetime(2026, 1, 1)
+    # Made-up events and export lines.
+    events = [(i + 1, "hot", "update", base + dt.timedelta(seconds=i), base,
+               '{"_id":"hot","name":"v%d","email":"h@x.y"}' % i) for i in range(4000)]
+    events += [(9000, "cold", "delete", base, base, None)] * 3
+    ev = spark.createDataFrame(events, "change_id bigint, doc_id string, op string, "
+                                       "cluster_time timestamp, received_at timestamp, doc string")
+    line = '{"_id":"hot","name":"first","email":"h@x.y"}'
+    lines = spark.createDataFrame([("f", 1, base, line)] * 5000 + [("f", 2, base, '{"_id":"cold"}')],
+                                  "export_file string, line_no bigint, received_at timestamp, line string")
+    current = {r["doc_id"]: r for r in CH.apply_document_changes(lines, ev).collect()}
+    assert set(current) == {"hot"} and current["hot"]["version_change_id"] == 4000
+    users = CH.upsert_document_users(lines, ev).collect()
+    assert [(u["doc_id"], u["name"]) for u in users] == [("hot", "v3999")]
+    deleted = CH.deleted_documents(lines, ev).collect()
+    assert [(d["doc_id"], d["in_snapshot"]) for d in deleted] == [("cold", True)]
