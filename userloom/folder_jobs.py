@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userloom.functions import json as J
+from userloom.functions import jsontypes as J
 from userloom.functions.rules import keyed_age
 from userloom.operators import age_model as M
 from userloom.operators import changes as CH

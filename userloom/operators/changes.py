@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from userloom.functions import json as J
+from userloom.functions import jsontypes as J
 from userloom.functions import rules as R
 from userloom.sources.documents import parsed_lines
 

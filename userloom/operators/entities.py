@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from userloom.functions import json as J
+from userloom.functions import jsontypes as J
 from userloom.functions import rules as R
 from userloom.session import checkpoint_root
 from userloom.sources.documents import documents

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userloom.functions import json as J
+from userloom.functions import jsontypes as J
 from userloom.functions import rules as R
 from userloom.operators.clean import clean_relational_users, repair_document_fields
 from userloom.plans.jobs import read_loaded

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from userloom.functions import json as J
+from userloom.functions import jsontypes as J
 from userloom.functions.malformed import malformed_reason
 from userloom.session import spread_small_input
 
