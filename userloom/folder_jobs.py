@@ -221,7 +221,7 @@ def seed_relational_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Change events with redeliveries removed."""
-    return CH.dedup_change_events(spread_small_input(_table(spark, folder, "doc_changes")))
+    return CH.dedup_change_events(delivered_change_events(spark, folder))
 
 
 def delivered_change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +229,8 @@ def delivered_change_events(spark: SparkSession, folder: str) -> DataFrame:
     take each document's last or first event use these directly: a
     redelivered event is equal to the original, so ``max``/``min`` give the
     same answer and the separate de-duplication shuffle is saved."""
-    return spread_small_input(_table(spark, folder, "doc_changes"))
+    return spread_small_input(_table(spark, folder, "doc_changes"),
+                              table_path(folder, "doc_changes"))
 
 
 def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Export lines stored as a table (Parquet) with columns
     export_file, line_no, received_at, line."""
     lines = spark.read.parquet(path).select("export_file", "line_no", "received_at", "line")
-    return spread_small_input(lines)
+    return spread_small_input(lines, path)
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
