@@ -202,3 +202,18 @@ def test_hot_document_and_hot_position(spark):
     assert [(u["doc_id"], u["name"]) for u in users] == [("hot", "v3999")]
     deleted = CH.deleted_documents(lines, ev).collect()
     assert [(d["doc_id"], d["in_snapshot"]) for d in deleted] == [("cold", True)]
+
+
+def test_incremental_batch_brings_the_earlier_target_up_to_date(spark, data_dir):
+    path = folder(data_dir, "odd")
+    lines, events = FJ.export_lines(spark, path), FJ.change_events(spark, path)
+    since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    before = {r["doc_id"]: tuple(r) for r in CH.upsert_document_users(
+        lines, events.where(events.cluster_time < since)).collect()}
+    for r in CH.incremental_document_users(lines, events, since).collect():
+        if r["deleted"]:
+            before.pop(r["doc_id"], None)
+        else:
+            before[r["doc_id"]] = (r["doc_id"], r["name"], r["email"], r["age"])
+    final = {r["doc_id"]: tuple(r) for r in CH.upsert_document_users(lines, events).collect()}
+    assert before == final
