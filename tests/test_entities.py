@@ -9,6 +9,7 @@ from userloom import folder_jobs as FJ
 from userloom.operators.entities import connected_components
 
 import duckdb
+import pytest
 
 
 def _norm_email(email):
@@ -33,8 +34,9 @@ def _groups(nodes, edges):
     return {n: find(n) for n in nodes}
 
 
-def test_entity_groups_match_union_find(spark, data_dir):
-    path = folder(data_dir, "odd")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_entity_groups_match_union_find(spark, data_dir, scale):
+    path = folder(data_dir, scale)
     nodes, edges = set(), set()
     docs, _ = PY.documents(f"{path}/doc_export_lines.parquet")
     for *_, d in docs:
