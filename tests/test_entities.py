@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import duckdb
+import pytest
+
 from tests import plain_rules as PY
 from tests.conftest import folder, rows_of
 from tests.test_changes import _events
 from userloom import folder_jobs as FJ
 from userloom.operators.entities import connected_components
 
-import duckdb
-import pytest
-
 
 def _norm_email(email):
     if not PY.email_valid(email) or email == PY.DEFAULT_EMAIL:
