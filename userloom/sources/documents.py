@@ -127,15 +127,17 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
         F.when(J.is_blank_line("line"), F.lit("blank")).otherwise(malformed_reason("line")))
 
 
-def document_bucketed_scan(lines: DataFrame, buckets: int = 8) -> DataFrame:
-    """Documents split into ``buckets`` balanced, ordered ranges of ``_id``.
+def document_bucketed_scan(lines: DataFrame, buckets: int = 8, key: str = "_id") -> DataFrame:
+    """Documents split into ``buckets`` balanced, ordered ranges of ``key``
+    (a top-level string field, ``_id`` by default).
 
     Range partitioning samples the keys to pick boundaries, so buckets are
-    balanced without a global sort; documents without an ``_id`` sort first
+    balanced without a global sort; documents without the key sort first
     and land in bucket 0. The partition a row lands in is its bucket.
     """
-    docs = documents(lines).select("export_file", "line_no", "_id")
-    ranged = docs.repartitionByRange(buckets, F.col("_id").asc_nulls_first())
+    extra = {} if key == "_id" else {key: J.string_field("doc", key)}
+    docs = documents(lines, **extra).select("export_file", "line_no", "_id", *extra)
+    ranged = docs.repartitionByRange(buckets, F.col(key).asc_nulls_first())
     return ranged.withColumn("bucket", F.spark_partition_id())
 
 
