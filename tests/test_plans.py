@@ -58,3 +58,14 @@ def test_relational_branch_is_one_projection(spark, data_dir):
 def _codegen_plan(df) -> str:
     return df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+
+
+def test_snapshot_merge_parses_lines_once_and_shuffles_text_once(spark, data_dir):
+    from userloom.operators import changes as CH
+    path = folder(data_dir, "sf0.01")
+    lines = spark.read.parquet(f"{path}/doc_export_lines.parquet")
+    events = spark.read.parquet(f"{path}/doc_changes.parquet")
+    plan = _plan(CH.apply_document_changes(lines, events))
+    assert plan.count("parseJson") == 1
+    # Snapshot lines are resolved by _id in one aggregation (no dedup by position first).
+    assert not re.search(r"hashpartitioning\(export_file#\d+, line_no#\d+L", plan)
