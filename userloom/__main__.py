@@ -24,6 +24,7 @@ from userloom.sources.relational import JdbcSource, relational_batched_scan
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, read both sources, then load or preview."""
     parser = argparse.ArgumentParser(prog="userloom", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("--folder", help="folder with user_rows and doc_export_lines tables")

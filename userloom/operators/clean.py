@@ -43,6 +43,7 @@ def _typed_or_null(df: DataFrame, column: str, accepted: tuple, null_type: str)
 
 
 def string_or_null(df: DataFrame, column: str) -> Column:
+    """The column when it is a string column, else typed null."""
     return _typed_or_null(df, column, (T.StringType,), "string")
 
 

@@ -47,6 +47,7 @@ def reductions(users: DataFrame) -> DataFrame:
 
 
 def allowed_edits(rep: Column) -> Column:
+    """Edits a name may differ by: one per eight letters, from 1 to MAX_EDITS."""
     return F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), F.floor(F.length(rep) / 8)))
 
 

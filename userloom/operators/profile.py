@@ -21,6 +21,7 @@ def _is(source: str) -> F.Column:
 
 
 def without_default_email(users: DataFrame) -> DataFrame:
+    """Users whose email is not the default address."""
     return users.where(F.col("email") != R.DEFAULT_EMAIL)
 
 
@@ -117,6 +118,7 @@ def cross_source_email_overlap(users: DataFrame) -> DataFrame:
 
 
 def users_by_email_and_source(users: DataFrame) -> DataFrame:
+    """Rows per exact email and source, default address left out."""
     return (without_default_email(users).groupBy("email")
             .agg(F.sum(_is(RELATIONAL)).cast("bigint").alias("relational_rows"),
                  F.sum(_is(DOCUMENTS)).cast("bigint").alias("document_rows")))

@@ -219,6 +219,7 @@ def stream_cleansing_counters(lines: DataFrame, target: str, checkpoint: str,
 
 
 def cleansing_counters(spark: SparkSession, target: str) -> DataFrame:
+    """Current per-day counters kept by ``stream_cleansing_counters``."""
     return _latest_per_key(spark, target, ["day"], COUNTER_SCHEMA)
 
 
@@ -241,6 +242,7 @@ def stream_change_counts_hourly(events: DataFrame, target: str, checkpoint: str,
 
 
 def change_counts_hourly(spark: SparkSession, target: str) -> DataFrame:
+    """Current hourly counts kept by ``stream_change_counts_hourly``."""
     return _latest_per_key(spark, target, ["window_start", "op"], HOURLY_SCHEMA)
 
 
@@ -264,6 +266,7 @@ def stream_windowed_change_counts(events: DataFrame, target: str, checkpoint: st
 
 
 def windowed_change_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Closed hours emitted so far by ``stream_windowed_change_counts``."""
     return spark.read.schema(WATERMARKED_SCHEMA).parquet(target)
 
 
