@@ -13,6 +13,7 @@ from userloom.functions.rules import (
     normalize_email,
     nullify_invalid_age,
     random_age,
+    simple_lower,
     strip_blank,
     synthesize_age,
 )
