@@ -9,11 +9,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from userloom.llm import near_duplicates, packing, token_store, tokens
+from userloom.llm import (
+    decontaminate,
+    main_text,
+    near_duplicates,
+    packing,
+    quality,
+    surrogates,
+    token_store,
+    tokens,
+)
 from userloom.session import scratch_path, table_path
 
 
+# A fixed key makes runs over test tables repeatable; production runs pass a secret.
+SURROGATE_KEY = "repeatable"
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -41,3 +55,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash and the group of near duplicates it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = quality.fit_quality(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the place and the edits."""
+    return decontaminate.benchmark_matches(_table(spark, folder, "documents"),
+                                           _table(spark, folder, "benchmark"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with its personal data replaced."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, SURROGATE_KEY)
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
