@@ -189,3 +189,17 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CR
     return (prints.join(ids, "fingerprint")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                     "component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CROWD) -> DataFrame:
+    """One document of each group of near duplicates, all columns unchanged.
+
+    It is the one with the least ``doc_id``; of rows that share that id, one
+    stays. Rows without a ``doc_id`` can't be told apart and all stay.
+    """
+    groups = near_duplicates(docs.where("doc_id is not null"), words, crowd)
+    others = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    row = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("doc"))
+    kept = (row.where("row_id is not null").join(others, F.col("row_id") == F.col("doc_id"), "left_anti")
+            .groupBy("row_id").agg(F.first("doc").alias("doc")))
+    return kept.select("doc.*").unionByName(docs.where("doc_id is null"))

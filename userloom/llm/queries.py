@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from userloom.llm import (
     decontaminate,
+    fingerprints,
+    licenses,
     main_text,
     near_duplicates,
     packing,
@@ -81,3 +83,13 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how close they are."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each license text or notice in the documents, with coverage and place."""
+    return licenses.find_licenses(_table(spark, folder, "documents"))

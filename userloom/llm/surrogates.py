@@ -40,25 +40,30 @@ _NUMBER = (r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6
            r"|(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])")
 _PERSON = (rf"(?<!\w)(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
            r"\p{Lu}[\p{L}'’-]++(?: \p{Lu}[\p{L}'’-]++){0,2}")
-PATTERN = "|".join((_EMAIL, _TOKEN, _IP, _PHONE, _IBAN, _NUMBER, _PERSON))
+# No value starts inside a word; the first test skips most places of a text at once.
+PATTERN = (rf"(?<!\w)(?:(?=[0-9+(])(?:{_IP}|{_PHONE}|{_NUMBER})|(?=[\w+-])(?:{_EMAIL})"
+           rf"|(?=\p{{L}})(?:{_TOKEN}|{_IBAN}|{_PERSON}))")
+
+# A text without a match of this holds none of PATTERN; it costs far less to test.
+_HINT = rf"[0-9@=:]|(?<!\w)(?=[A-ZГг])(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 
 
 def _has(value: Column, pattern: str) -> Column:
     return value.rlike(f"^(?:{pattern})$")
 
 
-def _kind(value: Column) -> Column:
+def kind_of(value: Column) -> Column:
+    """``email``, ``token``, ``ip``, ``person``, ``iban`` or ``number``."""
     return (F.when(F.contains(value, F.lit("@")) & _has(value, _EMAIL), "email")
             .when(_has(value, _TOKEN), "token").when(_has(value, _IP), "ip")
             .when(_has(value, _PERSON), "person").when(_has(value, _IBAN), "iban").otherwise("number"))
 
 
-def canonical(value: Column) -> Column:
+def canonical(value: Column, kind: Column) -> Column:
     """One form for all spellings of a value, its kind first."""
-    kind = _kind(value)
     form = (F.when(kind == "email", F.lower(value))
             .when(kind == "token", F.regexp_extract(value, r"[=:]\s*[\"']?(.*)$", 1))
-            .when(kind.isin("ip"), value)
+            .when(kind == "ip", value)
             .when(kind == "person", F.lower(F.regexp_replace(value, r"^\S+ ", "")))
             .otherwise(F.regexp_replace(value, "[^0-9A-Z]", "")))
     return F.concat_ws(":", kind, form)
@@ -93,7 +98,7 @@ def _fill(layout: Column, digits: Column, kept: Column) -> Column:
     return F.array_join(F.transform(F.split(layout, ""), one), "")
 
 
-def _person(value: Column, key: str, attempt: Column) -> Column:
+def _person(value: Column, attempt: Column, key: str) -> Column:
     title = F.regexp_extract(value, r"^\S+ ", 0)
     names = F.split(F.regexp_replace(value, r"^\S+ ", ""), " ")
     surname = _digest(key, F.lower(F.element_at(names, -1)), attempt)
@@ -112,9 +117,9 @@ def _person(value: Column, key: str, attempt: Column) -> Column:
                     .otherwise(written_in("latin")))
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
+def surrogate(value: Column, kind: Column, form: Column, attempt: Column, key: str) -> Column:
     """The replacement of one found value; another ``attempt`` gives another one."""
-    kind, digest = _kind(value), _digest(key, canonical(value), attempt)
+    digest = _digest(key, form, attempt)
     local, domain = F.split_part(value, F.lit("@"), F.lit(1)), F.split_part(value, F.lit("@"), F.lit(2))
     host = _digest(key, F.lower(domain), F.lit(0))
     email = F.concat(F.substring(_letters(digest), 1, 10),
@@ -135,31 +140,36 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         lambda n: F.call_function("luhn_check", F.regexp_replace(n, "[^0-9]", ""))), 1)
     is_card = value.rlike(r"^\d{4}") & F.call_function("luhn_check", F.regexp_replace(value, "[^0-9]", ""))
     new = (F.when(kind == "email", email).when(kind == "ip", F.concat_ws(".", *octets))
-           .when(kind == "token", F.concat(name, body)).when(kind == "person", _person(value, key, attempt))
+           .when(kind == "token", F.concat(name, body)).when(kind == "person", _person(value, attempt, key))
            .when(is_card, checked).otherwise(number))
     capitals = (value == F.upper(value)) & (value != F.lower(value)) & kind.isin("email", "token", "person")
     return F.when(capitals, F.upper(new)).otherwise(new)
 
 
-def _redrawn(values: DataFrame, key: str) -> DataFrame:
-    """``form`` and ``attempt`` (above 0) of the values whose first surrogate is taken.
+def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """``value`` and ``new``: the surrogate of each distinct ``value``.
 
-    ``values`` has each distinct canonical ``form`` with one ``value``.
+    Spellings of one value share a form and so a surrogate. Where two forms get
+    the same one, or one that is itself a found value, the later is drawn again,
+    until all surrogates differ.
     """
-    drawn = values.withColumn("attempt", F.lit(0))
+    kind = kind_of(F.col("value"))
+    spelled = written(values.select("value", kind.alias("kind"))
+                      .withColumn("form", canonical(F.col("value"), F.col("kind"))), "personal-values")
+    new = surrogate(*map(F.col, ("value", "kind", "form", "attempt")), key)
+    forms = spelled.groupBy("form").agg(F.min("value").alias("value"), F.min("kind").alias("kind"))
+    drawn = forms.withColumn("attempt", F.lit(0))
     while True:
-        named = drawn.withColumn("new", canonical(surrogate(F.col("value"), key, F.col("attempt"))))
-        first = named.groupBy("new").agg(F.min(F.struct("attempt", "form"))["form"].alias("owner"),
-                                         F.count("*").alias("n")).where("n > 1")
-        real = values.select(F.col("form").alias("new")).withColumn("real", F.lit(True))
-        again = (named.join(first, "new", "left").join(real, "new", "left")
-                 .where("real or form <> owner").select("form"))
-        again = written(again, "surrogate-clashes")
-        if again.isEmpty():
-            return drawn.where("attempt > 0").select("form", "attempt")
-        bumped = drawn.join(again.withColumn("again", F.lit(1)), "form", "left")
-        drawn = written(bumped.select("form", "value", (F.col("attempt") + F.coalesce("again", F.lit(0)))
-                                      .alias("attempt")), "surrogates")
+        named = written(drawn.withColumn("new", new).withColumn("taken", canonical(F.col("new"), F.col("kind"))),
+                        "surrogates")
+        owners = named.groupBy("taken").agg(F.min(F.struct("attempt", "form"))["form"].alias("owner"))
+        real = forms.select(F.col("form").alias("real"))
+        checked = (named.join(owners, "taken").join(real, F.col("taken") == F.col("real"), "left")
+                   .withColumn("clash", F.col("real").isNotNull() | (F.col("form") != F.col("owner"))))
+        if checked.where("clash").isEmpty():
+            return (spelled.join(named.select("form", "attempt"), "form")
+                    .select("value", new.alias("new")))
+        drawn = checked.select("form", "value", "kind", (F.col("attempt") + F.col("clash").cast("int")).alias("attempt"))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -167,31 +177,22 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Equal values get equal surrogates under one ``key``, different values
     different ones. Null and empty texts and texts without such values stay as
-    they are. Rows with equal or null ``doc_id`` are all kept.
+    they are. Rows with equal or null ``doc_id`` are all kept. Only texts that
+    hold personal data are moved between partitions.
     """
     found = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    values = docs.select(F.explode(found).alias("value")).groupBy("value").count()
-    values = written(values.groupBy(canonical(F.col("value")).alias("form")).agg(F.min("value").alias("value")),
-                     "personal-values")
-    redrawn = _redrawn(values, key)
-    row = docs.select(F.struct("*").alias("doc"), found.alias("found"), F.lit(None).cast("map<string,int>").alias("again"))
-    if not redrawn.isEmpty():
-        row = _with_attempts(docs, found, redrawn)
+    # The text itself, by its hash, stands for the row: equal texts hold equal values.
+    held = written(docs.where(F.col("text").rlike(_HINT)).select("text", found.alias("found")).where(F.size("found") > 0)
+                   .select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct("found")).alias("value"))
+                   .distinct(), "personal-data")
+    drawn = written(draw_surrogates(held.select("value").distinct(), key), "drawn-surrogates")
+    maps = (held.join(drawn, "value").groupBy("text_hash")
+            .agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("new")))
+    private = F.coalesce(F.col("text").rlike(_HINT) & F.col("text").rlike(PATTERN), F.lit(False))
+    rows = (docs.where(private).select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash"))
+            .join(maps, "text_hash"))
     parts = F.split(F.col("doc.text"), PATTERN, -1)
-
-    def new(value: Column) -> Column:
-        attempt = F.coalesce(F.element_at("again", canonical(value)), F.lit(0))
-        return surrogate(value, key, attempt)
-
-    text = F.array_join(F.flatten(F.zip_with(parts, F.transform("found", new), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    text = F.when(F.size("found") > 0, text).otherwise(F.col("doc.text"))
-    return row.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
-
-
-def _with_attempts(docs: DataFrame, found: Column, redrawn: DataFrame) -> DataFrame:
-    """Documents with a map ``again`` of their values that were drawn again."""
-    each = docs.select("doc_id", F.explode(F.transform(found, canonical)).alias("form")).distinct()
-    again = (each.join(redrawn, "form").groupBy(F.col("doc_id").alias("id"))
-             .agg(F.map_from_entries(F.collect_list(F.struct("form", "attempt"))).alias("again")))
-    row = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    return row.join(again, row["doc.doc_id"].eqNullSafe(again["id"]), "left").select("doc", "found", "again")
+    values = F.transform(F.regexp_extract_all("doc.text", F.lit(PATTERN), F.lit(0)), lambda v: F.col("new")[v])
+    text = F.array_join(F.flatten(F.zip_with(parts, values, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    changed = rows.select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    return docs.where(~private).unionByName(changed)
