@@ -19,6 +19,7 @@ from userloom.llm import (
     near_duplicates,
     packing,
     quality,
+    repeats,
     surrogates,
     token_store,
     tokens,
@@ -93,3 +94,11 @@ def edited_text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each license text or notice in the documents, with coverage and place."""
     return licenses.find_licenses(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one has."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
