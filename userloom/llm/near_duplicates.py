@@ -166,6 +166,17 @@ def link_fingerprints(prints: DataFrame, crowd: int = CROWD) -> DataFrame:
     return found.where("b is not null").unionByName(_links_by_centre(crowded))
 
 
+def contracted(links: DataFrame, rounds: int = 3) -> DataFrame:
+    """Fewer links with the same groups: in each round a fingerprint keeps the link
+    to its least neighbour and hands its other lesser neighbours over to that one."""
+    for _ in range(rounds):
+        ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        least = ordered.withColumn("least", F.min("a").over(Window.partitionBy("b")))
+        links = (least.select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+                 .where("a <> b").distinct())
+    return links
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CROWD) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of each row.
 
@@ -176,8 +187,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, crowd: int = CR
     """
     prints = written(fingerprints(docs, words), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    links = link_fingerprints(nodes.select("fingerprint"), crowd)
-    edges = links.select(F.hex("a").alias("a"), F.hex("b").alias("b"))
+    links = contracted(link_fingerprints(nodes.select("fingerprint"), crowd))
+    edges = written(links.select(F.hex("a").alias("a"), F.hex("b").alias("b")), "group-links")
     linked = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     groups = connected_components(linked, edges)
     named = (nodes.join(groups, F.hex("fingerprint") == F.col("node"))
