@@ -82,8 +82,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * ranks + self.offset, -30, 30)))
 
     def threshold(self, lost: float) -> float:
-        """The score under which a share ``lost`` of the known good documents lies."""
-        return float(np.quantile(self.good_scores, lost)) if len(self.good_scores) else 0.0
+        """The score under which a share ``lost`` of the known good documents lies.
+
+        It is at most 0.5: a document that is likelier good than bad is never under it.
+        """
+        return min(float(np.quantile(self.good_scores, lost)), 0.5) if len(self.good_scores) else 0.0
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 25) -> np.ndarray:

@@ -64,7 +64,10 @@ def _signed(values: np.ndarray) -> np.ndarray:
 def _all_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_size(batches, "data", TEXT_BYTES):
         _, _, row, _, _, anchor, around = _anchored(batch.column("data"))
-        yield _batch(anchor=_signed(anchor), around=_signed(around), doc_id=batch.column("doc_id").to_numpy()[row])
+        # A line that a document repeats counts once.
+        _, once = np.unique(around + row.astype("u8") * np.uint64(0x9E3779B97F4A7C15), return_index=True)
+        yield _batch(anchor=_signed(anchor[once]), around=_signed(around[once]),
+                     doc_id=batch.column("doc_id").to_numpy()[row[once]])
 
 
 def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,8 @@ import functools
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,18 +25,47 @@ from userloom.llm.batches import by_size
 END_ID = 2
 _CUT = re.compile(r"(?= \S)")
 _ODD_SPACE = re.compile(r" (?:\s|\Z)|\0")
+# A plain word and what follows it from an ASCII mark or digit on; tokens end between them.
+_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([\0-@\[-`{-\x7f].*)?", re.S).fullmatch
+# Byte-level vocabularies write each byte as a character: visible Latin-1 ones as
+# themselves, the others as the characters from U+0100 on.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` file into little-endian uint32 ids."""
 
-    def __init__(self, path: str, remembered: int = 600_000, longest: int = 64):
+    def __init__(self, path: str, remembered: int = 1_000_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered, self.longest = remembered, longest
         self.ids: dict[str, bytes] = {}
+        # How this tokenizer hands a plain word to its model, if in one of these ways.
+        probes = [" Été", "Word", " resh", " a", "Thing"]
+        whole = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in probes]
+        forms = (lambda w: w, lambda w: w.lstrip().lower(), str.lstrip, str.lower)
+        self.form = next((f for f in forms if [self._word_ids(p, f) for p in probes] == whole), None)
+
+    def _word_ids(self, word: str, form: Callable[[str], str]) -> list[int]:
+        chars = form(word).encode().decode("latin-1").translate(_BYTE_CHARS)
+        return [t.id for t in self.tokenizer.model.tokenize(chars)]
+
+    def _encode_new(self, pieces: list[str]) -> None:
+        """Plain words go straight to the model; the rest needs all steps."""
+        words = [(p, m) for p in pieces if self.form and len(p) <= self.longest and (m := _WORD(p))]
+        known = {p for p, _ in words}
+        rest = [p for p in pieces if p not in known]
+        rest += {m[2] for _, m in words if m[2]} - self.ids.keys()
+        for at in range(0, len(rest), 10_000):
+            part = rest[at:at + 10_000]
+            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.ids[piece] = array("I", code.ids).tobytes()
+        for piece, parts in words:
+            ids = array("I", self._word_ids(parts[1], self.form)).tobytes()
+            self.ids[piece] = ids + self.ids[parts[2]] if parts[2] else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_CUT.split(t) if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0")
@@ -43,11 +73,7 @@ class PieceEncoder:
         if len(self.ids) > self.remembered:
             self.ids = {}
         new = list(set().union(*pieces) - self.ids.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for piece, code in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.ids[piece] = np.array(code.ids, "<u4").tobytes()
+        self._encode_new(new)
         out = [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
         for piece in new:
             if len(piece) > self.longest:
