@@ -210,7 +210,7 @@ def test_incremental_batch_brings_the_earlier_target_up_to_date(spark, data_dir)
     since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
     before = {r["doc_id"]: tuple(r) for r in CH.upsert_document_users(
         lines, events.where(events.cluster_time < since)).collect()}
-    for r in CH.incremental_document_users(lines, events, since).collect():
+    for r in CH.incremental_document_users(events, since).collect():
         if r["deleted"]:
             before.pop(r["doc_id"], None)
         else:

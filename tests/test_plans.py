@@ -28,7 +28,7 @@ def test_document_branch_has_one_shuffle_and_no_python(spark, data_dir):
 
 def test_export_lines_parsed_once(spark, data_dir):
     plan = _plan(JOBS.document_users(_raw_lines(spark, data_dir)))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
 
 
 def test_scan_prunes_columns(spark, data_dir):
@@ -66,6 +66,6 @@ def test_snapshot_merge_parses_lines_once_and_shuffles_text_once(spark, data_dir
     lines = spark.read.parquet(f"{path}/doc_export_lines.parquet")
     events = spark.read.parquet(f"{path}/doc_changes.parquet")
     plan = _plan(CH.apply_document_changes(lines, events))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
     # Snapshot lines are resolved by _id in one aggregation (no dedup by position first).
     assert not re.search(r"hashpartitioning\(export_file#\d+, line_no#\d+L", plan)

@@ -1,4 +1,4 @@
-"""Relational cleansing: seed rows, edge cases, laws and SQL equivalence."""
+"""Relational cleansing: stored users, edge cases, laws and SQL equivalence."""
 
 from __future__ import annotations
 
@@ -9,29 +9,15 @@ from tests.conftest import duck_rows, folder, rows_of
 from userloom import folder_jobs as FJ
 from userloom.operators import clean as C
 
-# The twenty seed rows of the relational users table and, for each, the
-# expected repaired email (None: unchanged) and age.
-SEED = [
-    ("John Doe", "john.doe@example.com", 25, None, 25),
-    ("Jane Smith", "jane.smith@example.com", 30, None, 30),
-    ("Alice-Brown", "alice.brown@example.com", 22, None, 22),
-    ("Bob Green", "bob.green.com", 28, "invalid@example.com", 28),
-    ("Cathy-Blue", "cathy_blue@.com", 35, "invalid@example.com", 35),
-    ("David Black", "david@black", 40, "invalid@example.com", 40),
-    ("Eve Red", "eve.red@example.com", -5, None, None),
-    ("Frank White", "frank.white@example.com", 0, None, None),
-    ("Grace-Yellow", "grace.yellow@example.com", 45, None, 45),
-    ("Henry-Orange", "henry.orange@example.com", 50, None, 50),
-    ("Ivy-Purple", "ivy.purple@.com", -10, "invalid@example.com", None),
-    ("Jack-Grey", "jack.grey@invalid", 0, None, None),
-    ("Kate-Gold", "kate.gold", -15, "invalid@example.com", None),
-    ("Leo Blue", "leo.blue@example.com", 19, None, 19),
-    ("Mary Green", "mary.green@example.com", 23, None, 23),
-    ("Nick-Black", "nick.black@", 0, None, None),
-    ("Olivia-Pink", "olivia.pink.com", -3, "invalid@example.com", None),
-    ("Peter-Brown", "peter.brown@nowhere", -7, None, None),
-    ("Quinn-Violet", "quinn.violet@example.com", 33, None, 33),
-    ("Ruth-White", "ruth.white@.com", -2, "invalid@example.com", None),
+# Made-up users as a source table holds them: (name, email, age) in, (email, age) out.
+USERS = [
+    (("Tove Lind", "tove@lind.example", 61), ("tove@lind.example", 61)),
+    (("Rafael Ortega", "r.ortega@mail.example", 0), ("r.ortega@mail.example", None)),
+    (("Mina", "mina.example", 33), ("invalid@example.com", 33)),
+    (("Osei-Mensah", "osei@.example", -4), ("invalid@example.com", None)),
+    (("Yuki Abe", "yuki@abe", 27), ("invalid@example.com", 27)),
+    (("Lars Holm", "lars.holm@", 130), ("lars.holm@", 130)),
+    (("Pia Roth", "pia.roth@localhost", None), ("pia.roth@localhost", None)),
 ]
 
 # Made-up edge cases: (name, email, age) in, (name, email, age) out.
@@ -47,17 +33,10 @@ EDGES = [
 ]
 
 
-def test_seed_rows(spark):
-    df = spark.createDataFrame([r[:3] for r in SEED], "name string, email string, age int")
+def test_stored_users(spark):
+    df = spark.createDataFrame([before for before, _ in USERS], "name string, email string, age int")
     out = C.clean_relational_users(df).collect()
-    assert len(out) == 20
-    for row, seed in zip(out, SEED):
-        assert row["name"] == seed[0]
-        assert row["email"] == (seed[3] or seed[1])
-        assert row["age"] == seed[4]
-    assert sum(r["email"] == "invalid@example.com" for r in out) == 7
-    assert sum(r["age"] is None for r in out) == 9
-    assert sum(r["age"] for r in out if r["age"] is not None) == 350
+    assert [tuple(r) for r in out] == [(before[0], *after) for before, after in USERS]
 
 
 def test_edge_cases(spark):

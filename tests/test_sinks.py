@@ -50,6 +50,34 @@ def test_overwrite_replaces_and_survives_failure(spark, target):
     assert sorted(os.listdir(parent)) == ["users"]
 
 
+@pytest.mark.parametrize("step", [1, 2])
+def test_a_load_broken_while_switching_keeps_the_old_rows(spark, target, monkeypatch, step):
+    old = _users(spark, [("a", "a@b.c", 1)])
+    W.load_overwrite(old, target)
+    rename, calls = W._rename, []
+
+    def failing(*args):
+        calls.append(args)
+        if len(calls) == step:
+            raise OSError("storage is away")
+        rename(*args)
+
+    monkeypatch.setattr(W, "_rename", failing)
+    with pytest.raises(OSError):
+        W.load_overwrite(_users(spark, [("new", "n@b.c", 2)]), target)
+    assert rows_of(W.read_table(spark, target)) == rows_of(old)
+    assert os.listdir(os.path.dirname(target)) == ["users"]
+
+
+def test_a_table_of_an_earlier_run_stays_aside(spark, target):
+    old = _users(spark, [("a", "a@b.c", 1)])
+    old.write.parquet(target)
+    W.load_overwrite(_users(spark, [("new", "n@b.c", 2)]), target)
+    aside, = (f for f in os.listdir(os.path.dirname(target)) if f != "users")
+    assert aside.startswith("users.previous-")
+    assert rows_of(spark.read.parquet(os.path.join(os.path.dirname(target), aside))) == rows_of(old)
+
+
 def test_create_if_needed(spark, target):
     rows = _users(spark, [("a", "a@b.c", 1)])
     assert W.load_create_if_needed(rows, target) is True

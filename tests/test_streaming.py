@@ -10,6 +10,7 @@ import duckdb
 import pytest
 
 from tests.conftest import folder, rows_of
+from userloom.sources.documents import stream_jsonl_files
 from userloom import folder_jobs as FJ
 from userloom.plans.jobs import document_users
 from userloom.sources import documents as D
@@ -155,3 +156,24 @@ def test_ingest_from_landing_jsonl_files(spark, work):
     assert got == [(1, "Ann", "a@b.c"), (1, "Unknown", "e@f.g")]
     bad = [(r["line_no"], r["reason"]) for r in spark.read.parquet(quarantine).collect()]
     assert bad == [(2, "not_json")]
+
+
+def test_a_file_much_older_than_the_newest_is_read(spark, tmp_path):
+    import os
+    import time
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+
+    def run():
+        query = (stream_jsonl_files(spark, str(landing)).writeStream.option("checkpointLocation", str(tmp_path / "c"))
+                 .trigger(availableNow=True).start(out))
+        query.awaitTermination()
+        return spark.read.parquet(out).count()
+
+    (landing / "new.jsonl").write_text('{"_id": "1"}\n')
+    assert run() == 1
+    (landing / "late.jsonl").write_text('{"_id": "2"}\n')
+    ten_days_ago = time.time() - 10 * 86400
+    os.utime(landing / "late.jsonl", (ten_days_ago, ten_days_ago))
+    assert run() == 2

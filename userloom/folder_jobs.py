@@ -23,7 +23,7 @@ from userloom.operators.entities import user_entity_groups as entity_groups
 from userloom.operators.matching import near_duplicate_users as near_duplicates
 from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
-from userloom.session import scratch_path, spread_small_input, table_path
+from userloom.session import dealt_out, scratch_path, table_path
 from userloom.sinks import relational as SR
 from userloom.sinks import warehouse as W
 from userloom.sinks.preview import preview_lines as render_preview
@@ -229,8 +229,7 @@ def delivered_change_events(spark: SparkSession, folder: str) -> DataFrame:
     take each document's last or first event use these directly: a
     redelivered event is equal to the original, so ``max``/``min`` give the
     same answer and the separate de-duplication shuffle is saved."""
-    return spread_small_input(_table(spark, folder, "doc_changes"),
-                              table_path(folder, "doc_changes"))
+    return dealt_out(_table(spark, folder, "doc_changes"))
 
 
 def dedup_change_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,8 +292,7 @@ def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts and deletes for documents changed since 2026-03-01 UTC."""
     since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    return CH.incremental_document_users(export_lines(spark, folder),
-                                         delivered_change_events(spark, folder), since)
+    return CH.incremental_document_users(delivered_change_events(spark, folder), since)
 
 
 # Profiles ---------------------------------------------------------------------

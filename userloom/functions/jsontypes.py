@@ -1,7 +1,7 @@
 """JSON helpers over Spark's VARIANT type.
 
-Export lines are parsed once with ``try_parse_json`` into a VARIANT; fields
-are then read by path without re-parsing. ``try_parse_json`` rejects a
+Export lines are parsed once with ``from_json`` into a VARIANT; fields
+are then read by path without re-parsing. The parser rejects a
 repeated key at any depth but ignores text after the first value, so
 ``is_single_object`` adds an exact test for trailing text.
 """
@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard JSON without the parser's usual limits on long numbers and strings
+# (such as embedded pictures) and deep nesting.
+PARSE_OPTIONS = {
+    "maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1), "maxNestingDepth": "100000",
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
 # JSON white space, the only text allowed around a document.
 JSON_WS = " \t\r\n"
 
@@ -27,7 +34,7 @@ def _col(c: Column | str) -> Column:
 def parse(line: Column | str) -> Column:
     """Parse text into a VARIANT; null if it does not start with one valid
     JSON value or any object in it repeats a key."""
-    return F.try_parse_json(_col(line))
+    return F.from_json(_col(line), "variant", PARSE_OPTIONS)
 
 
 def is_blank_line(line: Column | str) -> Column:

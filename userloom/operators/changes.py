@@ -282,23 +282,16 @@ def upsert_document_users(lines: DataFrame, events: DataFrame, seed: int = 42) -
     return live_users(merge_changes(snapshot_state(lines, seed), events, seed))
 
 
-def incremental_document_users(lines: DataFrame, events: DataFrame,
-                               since: dt.datetime, seed: int = 42) -> DataFrame:
+def incremental_document_users(events: DataFrame, since: dt.datetime, seed: int = 42) -> DataFrame:
     """Upserts and deletes for documents with an event at or after ``since``.
 
-    The final state of each such document comes from all events; ``deleted``
-    is true when the document is gone or the rules drop it.
+    A document's last event alone decides its final state, so the export isn't
+    read. ``deleted`` is true when the document is gone or the rules drop it.
     """
-    touched = (events.where(F.col("cluster_time") >= F.lit(since))
-               .select("doc_id").distinct())
-    current = users_from_docs(apply_document_changes(lines, events), seed)
-    joined = touched.join(current, "doc_id", "left")
-    alive = F.coalesce(F.col("live"), F.lit(False))
-    return joined.select(
-        "doc_id", (~alive).alias("deleted"),
-        F.when(alive, F.col("name")).alias("name"),
-        F.when(alive, F.col("email")).alias("email"),
-        F.when(alive, F.col("age")).alias("age"))
+    last = last_events(events).where(F.col("cluster_time") >= F.lit(since))
+    return users_from_docs(last, seed, deleted=F.col("op") == "delete").select(
+        "doc_id", (~F.col("live")).alias("deleted"),
+        *(F.when(F.col("live"), F.col(c)).alias(c) for c in ("name", "email", "age")))
 
 
 # The same reports stated in DuckDB SQL, used by the tests, over the table

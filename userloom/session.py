@@ -69,31 +69,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-# Inputs up to this size may be spread over all cores by a shuffle; beyond
-# it the raw text is never shuffled just to gain read parallelism.
-SPREAD_LIMIT_BYTES = 1 << 30
+# Age of landed files up to which a file stream reads them: all of them, also a
+# file much older than the newest one.
+EVERY_FILE = "36500d"
 
+# Session setting with the number of partitions to deal an input table out to.
+# Useful where a small table is one file split; unset, tables are read as stored.
+INPUT_PARTITIONS = "spark.userloom.inputPartitions"
 
-def input_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files under ``path`` (one file-system call)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
 
-
-def spread_small_input(df: DataFrame, path: str,
-                       limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Give a small read that has fewer splits than the cluster has cores
-    one round-robin split per core.
-
-    A small table stored as a single Parquet row group is otherwise read,
-    parsed and cleansed by one task. Inputs larger than ``limit_bytes``, or
-    with at least one split per core, are returned unchanged, so the raw
-    text of a large table is never shuffled for this.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and input_bytes(spark, path) <= limit_bytes:
-        return df.repartition(cores)
-    return df
+def dealt_out(df: DataFrame) -> DataFrame:
+    """``df`` in as many partitions as the session's ``INPUT_PARTITIONS`` asks for."""
+    count = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(count)) if count else df

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from userloom.sinks.warehouse import load_overwrite
 from userloom.sources.relational import JdbcSource
 
-# Column types of the relational users table.
-USERS_COLUMN_TYPES = "name TEXT, email TEXT, age INTEGER"
-
 
 def typed_users(df: DataFrame) -> DataFrame:
     """name and email as text, age as a 32-bit integer, in that order."""
@@ -32,6 +29,5 @@ def seed_relational_users(df: DataFrame, target: JdbcSource | str) -> None:
         return
     (rows.write.format("jdbc").mode("overwrite")
      .option("url", target.url).option("dbtable", target.table)
-     .option("createTableColumnTypes", USERS_COLUMN_TYPES)
      .option("truncate", "true").option("batchsize", "1000")
      .options(**target.properties).save())

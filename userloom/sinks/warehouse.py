@@ -1,14 +1,14 @@
 """Loads into the warehouse users table, kept as a Parquet folder.
 
-A load never exposes half-written content and never touches the target when
-the new content cannot be computed: the rows are first written in full to a
-staging folder beside the target (the step where source reads and all
-transforms run), and only then copied over the target with Spark's overwrite.
-A failing source read therefore leaves the previous content intact.
-
-Without a transactional table format the final copy still has a short window
-in which readers may see an empty folder; a format with atomic commits would
-close it.
+A load writes its rows once, to a staging folder beside the target. When they
+are complete, the old table is moved aside and the new one takes its place: two
+renames, whatever the size. If anything fails before that, the target is
+untouched; if the second rename fails, the old table is moved back. Should the
+process die between the two, the old rows are still in
+``<target>.previous-...``.
+
+A table that this process wrote itself is deleted once it is replaced. One from
+an earlier run stays aside for whoever owns the storage to expire.
 """
 
 from __future__ import annotations
@@ -52,24 +52,51 @@ def staging_path(target: str) -> str:
     return f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
 
 
+# Tables written by this process; only these are deleted when they are replaced.
+_written_here: set[str] = set()
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _fs_path(spark, source)
+    if not fs.rename(path, _fs_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def _put_in_place(spark: SparkSession, staging: str, target: str) -> None:
+    """Make the complete table in ``staging`` the content of ``target``."""
+    previous = f"{target}.previous-{uuid.uuid4().hex}"
+    replaces = path_exists(spark, target)
+    if replaces:
+        _rename(spark, target, previous)
+    try:
+        _rename(spark, staging, target)
+    except BaseException:
+        if replaces:
+            _rename(spark, previous, target)
+        raise
+    spark.catalog.refreshByPath(target)
+    if replaces and target in _written_here:
+        _remove_own(spark, previous)
+    _written_here.add(target)
+
+
 def load_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None) -> None:
     """Replace the target's content with ``df`` (created when absent).
 
-    The new rows are materialised in a staging folder first; the target is
-    replaced only once they are complete, so a failed run leaves it intact.
-    An empty ``df`` leaves an empty target. ``partition_by`` lays the
-    target out in one folder per value, so readers can prune by it.
+    The new rows are written once and take the old ones' place only when they
+    are complete, so a failed run leaves the target as it was. An empty ``df``
+    leaves an empty target. ``partition_by`` lays the target out in one folder
+    per value, so readers can prune by it.
     """
-    spark = df.sparkSession
+    spark, target = df.sparkSession, target.rstrip("/")
     staging = staging_path(target)
+    writer = df.write.format(fmt).mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     try:
-        df.write.format(fmt).mode("errorifexists").save(staging)
-        staged = spark.read.format(fmt).schema(df.schema).load(staging)
-        writer = staged.write.format(fmt).mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(target)
+        writer.save(staging)
+        _put_in_place(spark, staging, target)
     finally:
         _remove_own(spark, staging)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from userloom.functions import jsontypes as J
 from userloom.functions.malformed import malformed_reason
-from userloom.session import spread_small_input
+from userloom.session import EVERY_FILE, dealt_out
 
 POSITION = ["export_file", "line_no"]
 LINES_SCHEMA = "export_file string, line_no bigint, received_at timestamp, line string"
@@ -26,7 +26,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Export lines stored as a table (Parquet) with columns
     export_file, line_no, received_at, line."""
     lines = spark.read.parquet(path).select("export_file", "line_no", "received_at", "line")
-    return spread_small_input(lines, path)
+    return dealt_out(lines)
 
 
 def _numbered_lines(files: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def stream_jsonl_files(spark: SparkSession, folder: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """The same numbered lines as ``read_jsonl_files``, as a stream of the
     JSON Lines files landing in ``folder``."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream.option("wholetext", "true").option("maxFileAge", EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return _numbered_lines(reader.format("text").load(folder))

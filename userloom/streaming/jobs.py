@@ -10,6 +10,7 @@ from userloom.functions import rules as R
 from userloom.functions.malformed import malformed_reason
 from userloom.operators import changes as CH
 from userloom.operators.clean import clean_document_users
+from userloom.session import EVERY_FILE
 from userloom.sinks.warehouse import path_exists
 from userloom.sources.documents import POSITION
 
@@ -21,7 +22,7 @@ def read_landing(spark: SparkSession, folder: str, schema: str,
                  file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in ``folder`` (optionally only the
     names matching ``file_glob``), oldest first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", EVERY_FILE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
