@@ -59,6 +59,9 @@ def test_store_keeps_null_and_repeated_ids(spark, tmp_path):
 
 def test_packing_places_each_id_once_without_gaps(spark):
     rows = packing.pack_documents(documents(spark), WORDS, length=64).collect()
+    digests = packing.pack_documents(documents(spark), WORDS, length=64, digest=True).collect()
+    assert sorted((r.doc_id, r.start, r.ids_crc32) for r in digests) == sorted(
+        (r.doc_id, r.start, zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in rows)
     by_doc = {}
     for row in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         ids = by_doc.setdefault(row.doc_id, [])

@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userloom.llm.batches import documents_text, written
-from userloom.llm.tokens import END_ID, encoded
+from userloom.llm.tokens import END_ID, checksums, encoded
 
 SEQUENCE_LENGTH = 4096
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
-                   end_id: int = END_ID) -> DataFrame:
+                   end_id: int = END_ID, digest: bool = False) -> DataFrame:
     """Pieces of documents in sequences of ``length`` ids; only the last can be shorter.
 
     Returns ``doc_id``, ``start`` (ids of the document before the piece),
     ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in the
     sequence) and ``ids``. Each id, ``end_id`` after each document included,
     lies in exactly one piece. A null text counts as empty; rows with equal or
-    null ``doc_id`` are packed one by one; other columns are left out.
+    null ``doc_id`` are packed one by one; other columns are left out. With
+    ``digest``, ``ids_crc32`` (see ``checksums``) is returned instead of ``ids``.
     """
     rows = written(encoded(documents_text(docs), tokenizer, end_id), "packed-ids")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,6 +42,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
               .select("doc_id", (F.col("base") + F.col("first_token")).alias("at"), "ids"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    last_column = ("ids_crc32", "bigint") if digest else ("ids", "array<int>")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
@@ -54,11 +57,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
             last = np.minimum((sequence + 1) * length, at[row] + size[row])
             values = ids.values.slice(bounds[0], bounds[-1] - bounds[0])
             cuts = np.append(0, np.cumsum(last - first)).astype("i4")
+            ids = pa.ListArray.from_arrays(cuts, values)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(first - at[row]),
                  pa.array(last - first), pa.array(size[row]), pa.array(sequence),
-                 pa.array(first % length), pa.ListArray.from_arrays(cuts, values)],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+                 pa.array(first % length), checksums(ids) if digest else ids],
+                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", last_column[0]])
 
     return placed.mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, doc_tokens "
-                             "bigint, sequence_id bigint, offset bigint, ids array<int>")
+                             f"bigint, sequence_id bigint, offset bigint, {' '.join(last_column)}")

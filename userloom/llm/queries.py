@@ -50,9 +50,8 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 token ids."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"),
-                                    tokenizer_file("word_bpe_49k.json"))
-    return tokens.with_checksum(pieces)
+    return packing.pack_documents(_table(spark, folder, "documents"),
+                                  tokenizer_file("word_bpe_49k.json"), digest=True)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

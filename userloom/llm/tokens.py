@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from userloom.llm.batches import by_size
 
 END_ID = 2
+ENCODED_BYTES = 2 << 20
 _CUT = re.compile(r"(?= \S)")
 _ODD_SPACE = re.compile(r" (?:\s|\Z)|\0")
 # A plain word and what follows it from an ASCII mark or digit on; tokens end between them.
@@ -36,13 +37,15 @@ _BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VI
 class PieceEncoder:
     """Encodes texts with a ``tokenizers`` file into little-endian uint32 ids."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000, longest: int = 64):
+    def __init__(self, path: str, remembered: int = 300_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.remembered, self.longest = remembered, longest
+        # Pieces met lately, and those met before them: full, the first become the second.
         self.ids: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         # How this tokenizer hands a plain word to its model, if in one of these ways.
         probes = [" Été", "Word", " resh", " a", "Thing"]
         whole = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in probes]
@@ -50,7 +53,9 @@ class PieceEncoder:
         self.form = next((f for f in forms if [self._word_ids(p, f) for p in probes] == whole), None)
 
     def _word_ids(self, word: str, form: Callable[[str], str]) -> list[int]:
-        chars = form(word).encode().decode("latin-1").translate(_BYTE_CHARS)
+        chars = form(word)
+        chars = (chars.replace(" ", "\u0120") if chars.isascii() else
+                 chars.encode().decode("latin-1").translate(_BYTE_CHARS))
         return [t.id for t in self.tokenizer.model.tokenize(chars)]
 
     def _encode_new(self, pieces: list[str]) -> None:
@@ -64,15 +69,18 @@ class PieceEncoder:
             for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.ids[piece] = array("I", code.ids).tobytes()
         for piece, parts in words:
-            ids = array("I", self._word_ids(parts[1], self.form)).tobytes()
+            ids = self.ids.get(parts[1]) or array("I", self._word_ids(parts[1], self.form)).tobytes()
             self.ids[piece] = ids + self.ids[parts[2]] if parts[2] else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_CUT.split(t) if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0")
                   for t in texts]
         if len(self.ids) > self.remembered:
-            self.ids = {}
-        new = list(set().union(*pieces) - self.ids.keys())
+            self.ids, self.earlier = {}, self.ids
+        new = set().union(*pieces) - self.ids.keys()
+        met = new & self.earlier.keys()
+        self.ids.update((p, self.earlier[p]) for p in met)
+        new = list(new - met)
         self._encode_new(new)
         out = [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
         for piece in new:
@@ -100,7 +108,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", ENCODED_BYTES):
             codes = [c + end for c in encoder(tokenizer).encode(batch.column("text").to_pylist())]
             counts = np.array([len(c) // 4 for c in codes], "i8")
             ends = np.cumsum(counts)
@@ -115,6 +123,13 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def checksums(ids: pa.ListArray) -> pa.Array:
+    """Unsigned crc32 of each list's little-endian 32-bit values."""
+    data = memoryview(np.ascontiguousarray(ids.values.to_numpy(), "<i4")).cast("B")
+    ends = ids.offsets.to_numpy().astype("i8") * 4
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64())
+
+
 def with_checksum(df: DataFrame, name: str = "ids_crc32") -> DataFrame:
     """Replace ``ids`` by the unsigned crc32 of its little-endian 32-bit values."""
     kept = [c for c in df.columns if c != "ids"]
@@ -122,11 +137,7 @@ def with_checksum(df: DataFrame, name: str = "ids_crc32") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            data = memoryview(np.ascontiguousarray(ids.values.to_numpy(), "<i4")).cast("B")
-            ends = ids.offsets.to_numpy().astype("i8") * 4
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], [*kept, name])
+                [*(batch.column(c) for c in kept), checksums(batch.column("ids"))], [*kept, name])
 
     return df.select(*kept, "ids").mapInArrow(run, schema)
