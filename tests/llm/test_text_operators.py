@@ -166,6 +166,12 @@ def test_block_tables_find_all_within_the_radius(spark):
     assert found == want
 
 
+def test_license_after_a_capital_with_a_longer_small_form():
+    text = "\u0130 Released under the MIT License"
+    (found,) = licenses.LicenseIndex(licenses.templates()).find(text, 0.8)
+    assert found[0] == "MIT" and text[found[3]:found[4]] == text[2:]
+
+
 # ---- main text
 
 @pytest.mark.parametrize(("page", "text"), [
@@ -176,6 +182,8 @@ def test_block_tables_find_all_within_the_radius(spark):
      "<p>Short.</p><div id=comments><p>I think that this is the best of the texts on the web, and it is so.</p></div>",
      "Title\n\nIt was the best of the days in the town, and the people were on the way to the river by noon.\n\nShort."),
     ("<article><p>Cut off in the mid", "Cut off in the mid"), ("", ""), ("<p></p><script>x</script>", ""),
+    ("<html><head><title>t</title><body class='has-sidebar'><main class='with-menu'><p>Kept.</p></main>", "Kept."),
+    ("<div class='site-header'>The name of the site is in the head of the page</div><article>x</article>", "x"),
     ("<article><p>a < b</p><!-- no --><style>p{}</style><form>mail</form><p>c</p></article>", "a < b\n\nc"),
 ])
 def test_main_text(page, text):

@@ -142,7 +142,8 @@ class LicenseIndex:
     def find(self, text: str, coverage: float) -> list[tuple[str, float, int, int, int]]:
         """(license, coverage, matched words, start, end) of each place in a text."""
         lower = text.lower()
-        lower = lower if len(lower) == len(text) else text
+        if len(lower) != len(text):  # some capitals have a longer small form; places must stay
+            lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
         ids = np.array([self.numbers.get(w, 0) for w in _WORD.findall(lower)], "i8")
         hashes = _grams(ids)
         near = np.flatnonzero(hashes)

@@ -21,7 +21,7 @@ from userloom.llm.quality import FUNCTION_WORDS
 
 # Elements whose content is never text to read.
 UNREAD = ("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas",
-          "textarea", "select", "head", "title")
+          "textarea", "select", "title")
 # Elements that hold what stands around an article.
 AROUND = frozenset("nav header footer aside form dialog menu button fieldset".split())
 BLOCKS = frozenset((
@@ -35,12 +35,15 @@ ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumb\w*|sidebar|side-bar|"
     r"widget\w*|footer|masthead|cookie\w*|consent|gdpr|notice\w*|popup|modal|newsletter|subscri\w*|signup|login|"
     r"share|sharing|social\w*|related|recommend\w*|comment|comments|comment-\w+|disqus\w*|respond|replies|"
-    r"complementary|contentinfo|search\w*|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
+    r"complementary|contentinfo|search\w*|pagination|pager|toolbar|skip-link|site-?header|page-?header|"
+    r"top-?bar)(?:$|[\s_-])", re.I)
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(" + "|".join(UNREAD) +
                      r")(?=[\s/>])[^>]*+>(?:.*?</\1\s*>|.*\Z)", re.I | re.S)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[!?/a-zA-Z][^<>]*\Z")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Names that only say what else the page has, such as "has-sidebar".
+_LAYOUT = re.compile(r"(?<![\w-])(?:has|with|no)[_-][\w-]+", re.I)
 _CONCEALED = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 LONG, SHORT, LINKED, FUNCTION_SHARE = 140, 60, 0.3, 0.12
@@ -86,7 +89,8 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
                 stack.pop()
                 around, main = stack[-1][1:] if stack else (False, False)
             named = tag[3] and name not in ("html", "body") and (
-                any(ASIDE.search(n.strip("\"'")) for n in _NAMES.findall(tag[3])) or _CONCEALED.search(tag[3]))
+                any(ASIDE.search(_LAYOUT.sub("", n.strip("\"'"))) for n in _NAMES.findall(tag[3]))
+                or _CONCEALED.search(tag[3]))
             # A heading group inside the article belongs to it.
             around = around or bool(named) or name in AROUND and not (name == "header" and main)
             main = main or name in MAIN
