@@ -19,7 +19,9 @@ from userloom.operators import age_model as M
 from userloom.operators import changes as CH
 from userloom.operators import clean as C
 from userloom.operators import profile as PR
+from userloom.operators.email_repairs import suggest_email_repairs as email_repairs
 from userloom.operators.entities import user_entity_groups as entity_groups
+from userloom.operators.extracts import extract_diff
 from userloom.operators.matching import near_duplicate_users as near_duplicates
 from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
@@ -455,8 +457,8 @@ def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_imputation_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Document users with ages learned from relational users (median age
-    per email domain) instead of random draws."""
+    """Document users with ages learned from relational users (the same
+    address, else the email domain) instead of random draws."""
     model = M.train_age_model(JOBS.relational_users(user_rows(spark, folder)))
     return M.predict_ages(JOBS.document_users(export_lines(spark, folder)), model)
 
@@ -480,3 +482,25 @@ def document_channel_quality(spark: SparkSession, folder: str) -> DataFrame:
                        name=J.string_field("doc", "name"),
                        email=J.string_field("doc", "email"))
     return PR.document_channel_quality(docs)
+
+
+def relational_extract_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Relational user rows added and removed since the earlier extract."""
+    return extract_diff(_table(spark, folder, "user_rows_before"), user_rows(spark, folder))
+
+
+def deduplicated_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sources loaded with one row per person, read back."""
+    return JOBS.deduplicated_users(spark, user_rows(spark, folder), export_lines(spark, folder),
+                                   scratch_path(spark, "people"))
+
+
+def documents_to_typed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole documents loaded into a typed table, read back."""
+    return JOBS.documents_to_typed_table(spark, export_lines(spark, folder), scratch_path(spark, "typed"))
+
+
+def suggest_email_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely addresses behind the invalid emails of both sources."""
+    docs = D.user_documents(export_lines(spark, folder)).select("email")
+    return email_repairs(user_rows(spark, folder).select("email").unionByName(docs))

@@ -119,3 +119,39 @@ def string_field(doc: Column | str, key: str) -> Column:
     value = field(doc, key)
     return F.when(F.schema_of_variant(value) == "STRING",
                   F.try_variant_get(value, "$", "string"))
+
+
+def string_at(doc: Column | str, *keys: str) -> Column:
+    """The decoded string under nested ``keys``; null for any other type or
+    when a key on the way is absent."""
+    path = "$" + "".join(_path(k)[1:] for k in keys)
+    value = F.try_variant_get(_col(doc), path, "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def document_id(doc: Column | str) -> Column:
+    """``_id`` as a plain string or wrapped as {"$oid": string}."""
+    return F.coalesce(string_field(doc, "_id"), string_at(doc, "_id", "$oid"))
+
+
+def whole_number(doc: Column | str, key: str) -> Column:
+    """A number written without fraction or exponent that fits 64 bits."""
+    value = field(doc, key)
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
+def string_list(doc: Column | str, key: str) -> Column:
+    """The strings of an array in order; null if any element is no string."""
+    items = F.try_variant_get(_col(doc), _path(key), "array<variant>")
+    strings = F.forall(items, lambda v: F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False)))
+    return F.when(strings, F.transform(items, lambda v: F.try_variant_get(v, "$", "string")))
+
+
+def instant(text: Column) -> Column:
+    """The timestamp of an ISO-8601 string that carries an offset, else null."""
+    parts = r"^(\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(Z|[+-]\d\d)(?::?(\d\d))?$"
+    minutes = F.regexp_extract(text, parts, 3)
+    zone = F.regexp_extract(text, parts, 2)
+    offset = F.when(zone == "Z", zone).otherwise(
+        F.concat(zone, F.lit(":"), F.when(minutes == "", "00").otherwise(minutes)))
+    return F.when(text.rlike(parts), F.concat(F.regexp_extract(text, parts, 1), offset).try_cast("timestamp"))

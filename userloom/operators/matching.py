@@ -1,22 +1,20 @@
 """Near-duplicate users: rows that likely describe the same person although
 their names or emails are spelled differently.
 
-Names and the local part of emails are reduced to their letters (case,
-digits, punctuation and separators such as space, hyphen, underscore and
-dot are ignored), so 'Sel-Josxami' <sel_josxami375@...> and 'sel josxami'
-<Sel.Josxami@...> reduce to the same pair. Within the rows sharing an email
-reduction, the most common name reduction is the block's representative, and
-a name within a small edit distance of it (one edit per eight letters, at
-least one) counts as a misspelling of it. The match key is the email
-reduction plus the representative (or the row's own name reduction when it
-is not close). Defaulted names and emails carry no identity and never match.
-
-Matching is a grouping on that key, never a pairwise comparison: each row is
-compared with one representative and reported once with the size of its
-group, and only groups holding at least two different spellings are kept
-(identical copies are reported elsewhere). Counts are partial aggregations
-joined back on their keys, so a hot key (a shared placeholder address) is
-split by the adaptive skew join instead of sorted in one task.
+Names and the local part of emails are reduced to their letters (case and
+separators are ignored); the digits of the local part and the domain are kept
+beside them as evidence. Two spellings are linked when
+
+- the names are equal or one letter apart, the letters of the address are
+  equal, and so are its digits or its domain; or
+- the names, digits and domains are equal, and the letters of the address are
+  one letter apart.
+
+"One letter apart" covers a letter too many, too few, replaced, or swapped with
+its neighbour: both spellings then share a form with at most one letter taken
+out. Every distinct spelling gets its forms as keys and is linked to the least
+spelling with the same key, never pair by pair. Linked spellings form groups,
+also by way of others. Defaulted names and emails identify nobody.
 """
 
 from __future__ import annotations
@@ -25,8 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from userloom.functions import rules as R
-
-MAX_EDITS = 2  # upper bound of the allowed edit distance, for the banded check
+from userloom.operators.entities import connected_components
 
 
 def letters(c: Column) -> Column:
@@ -34,45 +31,50 @@ def letters(c: Column) -> Column:
     return F.regexp_replace(R.simple_lower(c), r"[^\p{L}]+", "")
 
 
-def reductions(users: DataFrame) -> DataFrame:
-    """Users with ``name_key`` and ``email_key``; rows with a defaulted or
-    letterless name or email are left out."""
-    keyed = users.withColumns({
-        "name_key": letters(F.col("name")),
-        "email_key": letters(F.substring_index(F.col("email"), "@", 1)),
-    })
-    usable = ((F.col("name") != R.DEFAULT_NAME) & (F.col("email") != R.DEFAULT_EMAIL)
-              & (F.length("name_key") > 0) & (F.length("email_key") > 0))
-    return keyed.where(usable)
+def forms(text: Column) -> Column:
+    """``text`` and every form of it with one letter taken out."""
+    return F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: F.when(i == 0, text).otherwise(
+        F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))))
 
 
-def allowed_edits(rep: Column) -> Column:
-    """Edits a name may differ by: one per eight letters, from 1 to MAX_EDITS."""
-    return F.least(F.lit(MAX_EDITS), F.greatest(F.lit(1), F.floor(F.length(rep) / 8)))
+def _keys() -> Column:
+    """Hashes (96 bits) of what linked spellings have in common."""
+    def hashed(kind: str, varied: str, *same: str) -> Column:
+        return F.transform(forms(F.col(varied)), lambda f: F.struct(
+            F.xxhash64(F.lit(kind), f, *same).alias("h"), F.hash(f, *same, F.lit(kind)).alias("g")))
+
+    return F.array_distinct(F.concat(
+        hashed("digits", "name_key", "email_key", "digits"),
+        hashed("domain", "name_key", "email_key", "domain"),
+        hashed("address", "email_key", "name_key", "digits", "domain")))
 
 
 def near_duplicate_users(users: DataFrame) -> DataFrame:
-    """Rows (source, name, email, age) in match groups with at least two
-    spellings, with the group's key, row count and spelling count."""
-    keyed = reductions(users)
-    reps = (keyed.groupBy("email_key", "name_key").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("email_key")
-            .agg(F.max(F.struct("n", "name_key"))["name_key"].alias("rep")))
-    with_rep = keyed.join(reps, "email_key")
-    # Equal keys need no edit distance, and keys whose lengths differ by more
-    # than the allowed edits cannot be close; only the rest are compared.
-    length_gap = F.abs(F.length("name_key") - F.length("rep"))
-    distance = (F.when(F.col("name_key") == F.col("rep"), F.lit(0))
-                .when(length_gap > MAX_EDITS, F.lit(-1))
-                .otherwise(F.levenshtein("name_key", "rep", MAX_EDITS)))
-    close = (distance >= 0) & (distance <= allowed_edits(F.col("rep")))
-    matched = with_rep.withColumn(
-        "match_key", F.concat_ws("|", F.when(close, F.col("rep")).otherwise(F.col("name_key")),
-                                 F.col("email_key")))
-    groups = (matched.groupBy("match_key", "name", "email").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("match_key")
-              .agg(F.count(F.lit(1)).alias("spellings"),
-                   F.sum("n").cast("bigint").alias("group_rows"))
-              .where(F.col("spellings") >= 2))
-    return matched.join(groups, "match_key").select(
+    """Rows (source, name, email, age) in groups with at least two spellings,
+    with the group's ``match_key`` (its least spelling), its number of rows
+    and of distinct (name, email) spellings."""
+    local = F.substring_index("email", "@", 1)
+    keyed = users.withColumns({
+        "name_key": letters(F.col("name")),
+        "email_key": letters(local),
+        "digits": F.regexp_replace(local, r"\P{Nd}+", ""),
+        "domain": R.email_domain("email"),
+    }).where((F.col("name") != R.DEFAULT_NAME) & (F.col("email") != R.DEFAULT_EMAIL)
+             & (F.length("name_key") > 0) & (F.length("email_key") > 0))
+    keyed = keyed.withColumn("node", F.concat_ws("|", "name_key", "email_key", "digits", "domain"))
+
+    nodes = keyed.select("node", "name_key", "email_key", "digits", "domain").distinct()
+    keys = nodes.select("node", F.explode(_keys()).alias("key"))
+    least = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("most")).where("a != most")
+    edges = keys.join(least, "key").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    linked = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    groups = connected_components(linked, edges)
+
+    matched = (keyed.join(groups, "node", "left")
+               .withColumn("match_key", F.coalesce("group_id", "node")))
+    sizes = (matched.groupBy("match_key", "name", "email").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("match_key")
+             .agg(F.sum("n").cast("bigint").alias("group_rows"), F.count(F.lit(1)).alias("spellings"))
+             .where(F.col("spellings") >= 2))
+    return matched.join(sizes, "match_key").select(
         "match_key", "source", "name", "email", "age", "group_rows", "spellings")

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userloom.operators.clean import clean_document_users, clean_relational_users
+from userloom.operators.people import one_row_per_person
 from userloom.sinks import preview as P
-from userloom.sinks.warehouse import load_overwrite
+from userloom.sinks.warehouse import load_overwrite, read_table
 from userloom.sources import DOCUMENTS, RELATIONAL
-from userloom.sources.documents import quarantine_malformed_lines, user_documents
+from userloom.sources.documents import quarantine_malformed_lines, typed_documents, user_documents
 
 USER_COLUMNS = ["name", "email", "age"]
 # The warehouse users table as written: one folder per source.
@@ -110,3 +111,25 @@ def consolidate_users(spark: SparkSession, relational: DataFrame, lines: DataFra
     if not dry_run:
         write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
     return load_users(spark, consolidated_users(relational, lines, seed), target, dry_run)
+
+
+def deduplicated_users(spark: SparkSession, relational: DataFrame, lines: DataFrame,
+                       target: str) -> DataFrame:
+    """Load both sources with one row per person (see ``one_row_per_person``).
+
+    The cleaned rows are stored first, at ``<target>.rows``, so that the export
+    is parsed once; ``target`` is replaced when the new content is complete.
+    """
+    rows = f"{target.rstrip('/')}.rows"
+    load_overwrite(consolidated_users(relational, lines), rows)
+    load_overwrite(one_row_per_person(spark.read.schema(USERS_TABLE_SCHEMA).parquet(rows)), target)
+    return read_table(spark, target)
+
+
+def documents_to_typed_table(spark: SparkSession, lines: DataFrame, target: str,
+                             quarantine: str | None = None) -> DataFrame:
+    """Replace ``target`` with whole documents in typed columns; malformed
+    lines go to ``quarantine`` (default: ``<target>.quarantine``)."""
+    write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
+    load_overwrite(typed_documents(lines), target)
+    return read_table(spark, target)

@@ -168,6 +168,29 @@ def user_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_documents(lines: DataFrame) -> DataFrame:
+    """Whole user documents with typed columns, so that no one has to parse JSON.
+
+    Values are taken as they are: nothing is repaired, and an absent key, a
+    wrong type or an unreadable value gives null. The password hash is left
+    out, and of the avatar only its size in bytes is kept.
+    """
+    picture = F.try_to_binary(J.string_at("doc", "avatar", "$binary", "base64"), F.lit("base64"))
+    return documents(
+        lines,
+        doc_id=J.document_id("doc"),
+        name=J.string_field("doc", "name"),
+        email=J.string_field("doc", "email"),
+        age=J.whole_number("doc", "age"),
+        city=J.string_at("doc", "address", "city"),
+        zip=J.string_at("doc", "address", "zip"),
+        tags=J.string_list("doc", "tags"),
+        source=J.string_field("doc", "source"),
+        updated_at=J.instant(J.string_at("doc", "updated_at", "$date")),
+        avatar_bytes=F.length(picture).cast("bigint"),
+    ).drop("_id", "received_at")
+
+
 def field_type_census(lines: DataFrame) -> DataFrame:
     """For each top-level key and JSON type, how many documents carry it.
 
