@@ -1,8 +1,7 @@
 """Jobs over a folder of Parquet tables, one function per job.
 
 Each function takes a SparkSession and the folder holding the input tables
-(``user_rows``, ``doc_export_lines``, ``doc_changes``, ``prior_user_load``)
-and returns the job's result as a DataFrame. Jobs that load a table write it
+(``user_rows``, ``doc_export_lines``, ``doc_changes`` and others) and returns the job's result as a DataFrame. Jobs that load a table write it
 under a fresh folder of the session's checkpoint root and return it read back.
 """
 
@@ -22,9 +21,11 @@ from userloom.operators import profile as PR
 from userloom.operators.email_repairs import suggest_email_repairs as email_repairs
 from userloom.operators.entities import user_entity_groups as entity_groups
 from userloom.operators.extracts import extract_diff
+from userloom.operators.field_changes import document_field_changes as field_changes
 from userloom.operators.matching import near_duplicate_users as near_duplicates
 from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
+from userloom.plans import upkeep as U
 from userloom.session import dealt_out, scratch_path, table_path
 from userloom.sinks import relational as SR
 from userloom.sinks import warehouse as W
@@ -281,16 +282,21 @@ def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
     excluded documents with their version, so a later, older event cannot
     bring them back.
     """
-    lines = export_lines(spark, folder)
-    state = scratch_path(spark, "document-users-state")
     target = scratch_path(spark, "document-users")
-    W.load_overwrite(CH.snapshot_state(lines), state)
-    merged = CH.merge_changes(W.read_table(spark, state), delivered_change_events(spark, folder))
-    W.load_overwrite(merged, state)
+    state = _keyed_state(spark, folder)
     W.load_overwrite(CH.live_users(W.read_table(spark, state)), target)
     return W.read_table(spark, target)
 
 
+def _keyed_state(spark: SparkSession, folder: str) -> str:
+    """Path of the keyed table: the snapshot with the change feed merged in."""
+    state = scratch_path(spark, "document-users-state")
+    W.load_overwrite(CH.snapshot_state(export_lines(spark, folder)), state)
+    merged = CH.merge_changes(W.read_table(spark, state), delivered_change_events(spark, folder))
+    W.load_overwrite(merged, state)
+    return state
+
+
 def incremental_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts and deletes for documents changed since 2026-03-01 UTC."""
     since = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -504,3 +510,45 @@ def suggest_email_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Likely addresses behind the invalid emails of both sources."""
     docs = D.user_documents(export_lines(spark, folder)).select("email")
     return email_repairs(user_rows(spark, folder).select("email").unionByName(docs))
+
+
+# Upkeep -------------------------------------------------------------------------
+
+def document_field_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields that each committed change added, removed or altered."""
+    return field_changes(export_lines(spark, folder), delivered_change_events(spark, folder))
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Document load, then its quarantined lines loaded from the lines sent again."""
+    users, quarantine = scratch_path(spark, "users"), scratch_path(spark, "quarantine")
+    JOBS.document_users_to_warehouse(spark, export_lines(spark, folder), users, quarantine=quarantine)
+    resent = D.read_export_lines(spark, table_path(folder, "doc_lines_resent"))
+    return U.replay_quarantine(spark, resent, users, quarantine, scratch_path(spark, "replayed"))
+
+
+def resync_document_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrections that make the keyed users equal to the later full export."""
+    lines = D.read_export_lines(spark, table_path(folder, "doc_reexport_lines"))
+    return U.resync_document_users(spark, lines, _keyed_state(spark, folder),
+                                   scratch_path(spark, "quarantine"), scratch_path(spark, "corrections"))
+
+
+def erase_deleted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of deleted documents, erased from retained copies of the
+    export, its quarantine and the change feed."""
+    export, quarantine, changes = (scratch_path(spark, f"retained-{n}") for n in ("export", "quarantine", "changes"))
+    W.load_overwrite(export_lines(spark, folder), export)
+    JOBS.write_quarantine(export_lines(spark, folder), quarantine)
+    W.load_overwrite(delivered_change_events(spark, folder), changes)
+    return U.erase_deleted_documents(spark, export, quarantine, changes, scratch_path(spark, "erased"))
+
+
+def checked_users_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks of the new consolidated load against the named table that holds
+    the previous one; the table is replaced if all pass."""
+    versions = scratch_path(spark, "published-users")
+    table = f"users_{versions.rsplit('-', 1)[1]}"
+    W.StagedTable(_table(spark, folder, "prior_user_load").select("name", "email", "age"),
+                  versions).publish(table)
+    return U.publish_checked_users(spark, consolidated(spark, folder), table, versions)

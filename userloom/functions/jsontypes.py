@@ -155,3 +155,24 @@ def instant(text: Column) -> Column:
     offset = F.when(zone == "Z", zone).otherwise(
         F.concat(zone, F.lit(":"), F.when(minutes == "", "00").otherwise(minutes)))
     return F.when(text.rlike(parts), F.concat(F.regexp_extract(text, parts, 1), offset).try_cast("timestamp"))
+
+
+def canonical(value: Column) -> Column:
+    """Text that is equal for equal JSON values: strings decoded, keys in order,
+    numbers without trailing zeros.
+
+    A number written with an exponent or over 38 digits is compared as a
+    double. Inside an array or object, one of ten million and more that is
+    written with an exponent differs from the same number written out.
+    """
+    double = F.try_variant_get(value, "$", "double")
+    # Whole doubles end in ".0" in JSON text; string literals are passed over.
+    text = F.regexp_replace(F.to_json(value), rf"({_JSON_STRING})|\.0(?![0-9])", "$1")
+    whole = (F.schema_of_variant(value) == "DOUBLE") & (double == F.floor(double)) & (F.abs(double) < 1e37)
+    return F.when(whole, double.cast("decimal(38,0)").cast("string")).otherwise(text)
+
+
+def field_digests(doc: Column | str) -> Column:
+    """Each top-level key with a digest of its value; null if not an object."""
+    fields = F.try_variant_get(_col(doc), "$", "map<string,variant>")
+    return F.transform_values(fields, lambda _, value: F.md5(F.coalesce(canonical(value), F.lit("null"))))

@@ -44,11 +44,12 @@ def last_events(events: DataFrame) -> DataFrame:
 
 
 def _keyed_lines(lines: DataFrame) -> DataFrame:
-    """Every export row with ``_id`` (string or null) and ``keyed``: true
-    when the row is a document with a string ``_id``."""
+    """Every export row with ``_id`` and ``keyed``: true when the row is a
+    document with a string ``_id``. Other rows get an empty ``_id``: as it is never
+    null, joins add no filter on it that would parse each line again."""
     parsed = parsed_lines(lines)
     _id = J.string_field("doc", "_id")
-    return parsed.select("export_file", "line_no", "line", _id.alias("_id"),
+    return parsed.select("export_file", "line_no", "line", F.coalesce(_id, F.lit("")).alias("_id"),
                          (F.col("is_document") & _id.isNotNull()).alias("keyed"))
 
 

@@ -101,6 +101,35 @@ def load_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
         _remove_own(spark, staging)
 
 
+class StagedTable:
+    """Rows written to a new folder, ready to become a catalog table's content.
+
+    The catalog then points to the new folder in one step, so readers by name
+    see all old or all new rows. The folder with the old rows stays for whoever
+    owns the storage to expire.
+    """
+
+    def __init__(self, df: DataFrame, folder: str):
+        self.spark, self.schema = df.sparkSession, df.schema
+        self.path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+        df.write.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def publish(self, table: str) -> None:
+        """Make the rows the content of ``table``, created when absent."""
+        if self.spark.catalog.tableExists(table):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{self.path}'")
+            self.spark.catalog.refreshTable(table)
+        else:
+            self.spark.catalog.createTable(table, self.path, "parquet", self.schema)
+
+    def discard(self) -> None:
+        """Remove the rows written."""
+        _remove_own(self.spark, self.path)
+
+
 def load_create_if_needed(df: DataFrame, target: str,
                           schema: str = USER_TABLE_SCHEMA) -> bool:
     """Load ``df`` into ``target``, creating it with ``schema`` when absent.
