@@ -1,8 +1,9 @@
 """Jobs over a folder of Parquet tables, one function per job.
 
 Each function takes a SparkSession and the folder holding the input tables
-(``user_rows``, ``doc_export_lines``, ``doc_changes`` and others) and returns the job's result as a DataFrame. Jobs that load a table write it
-under a fresh folder of the session's checkpoint root and return it read back.
+(``user_rows``, ``doc_export_lines``, ``doc_changes`` and others) and returns
+the job's result as a DataFrame. Jobs that load a table write it under a fresh
+folder of the session's checkpoint root and return it read back.
 """
 
 from __future__ import annotations
