@@ -60,17 +60,27 @@ class PieceEncoder:
 
     def _encode_new(self, pieces: list[str]) -> None:
         """Plain words go straight to the model; the rest needs all steps."""
-        words = [(p, m) for p in pieces if self.form and len(p) <= self.longest and (m := _WORD(p))]
-        known = {p for p, _ in words}
-        rest = [p for p in pieces if p not in known]
-        rest += {m[2] for _, m in words if m[2]} - self.ids.keys()
+        ids, form, longest = self.ids, self.form, self.longest
+        rest, after_words = [], {}
+        for piece in pieces:
+            if form is None or len(piece) > longest or not (match := _WORD(piece)):
+                rest.append(piece)
+                continue
+            word, tail = match.groups()
+            known = ids.get(word) or array("I", self._word_ids(word, form)).tobytes()
+            if not tail:
+                ids[piece] = known
+            elif tail in ids:
+                ids[piece] = known + ids[tail]
+            else:
+                after_words[piece] = known, tail
+        rest += {tail for _, tail in after_words.values()}
         for at in range(0, len(rest), 10_000):
             part = rest[at:at + 10_000]
             for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.ids[piece] = array("I", code.ids).tobytes()
-        for piece, parts in words:
-            ids = self.ids.get(parts[1]) or array("I", self._word_ids(parts[1], self.form)).tobytes()
-            self.ids[piece] = ids + self.ids[parts[2]] if parts[2] else ids
+                ids[piece] = array("I", code.ids).tobytes()
+        for piece, (known, tail) in after_words.items():
+            ids[piece] = known + ids[tail]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         pieces = [_CUT.split(t) if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0")
