@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from tests.conftest import folder
 from userloom import folder_jobs as FJ
 from userloom.plans import jobs as JOBS
@@ -69,3 +71,9 @@ def test_snapshot_merge_parses_lines_once_and_shuffles_text_once(spark, data_dir
     assert plan.count("from_json") == 1
     # Snapshot lines are resolved by _id in one aggregation (no dedup by position first).
     assert not re.search(r"hashpartitioning\(export_file#\d+, line_no#\d+L", plan)
+
+
+@pytest.mark.parametrize("job", [FJ.deleted_documents, FJ.changes_for_unknown_documents])
+def test_joins_on_document_ids_parse_each_line_once(spark, data_dir, job):
+    plan = _plan(job(spark, folder(data_dir, "sf0.001")))
+    assert plan.count("from_json(") == 1
