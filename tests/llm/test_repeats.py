@@ -88,6 +88,20 @@ def test_suffix_array_and_common_prefixes():
             assert shared[n] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def test_common_prefixes_of_suffixes_sorted_to_the_window_only():
+    # Shared passages in different surroundings: many suffixes differ only after the sorted bytes.
+    rng = random.Random(6)
+    letters = lambda n: bytes(rng.choice(b"ab") for _ in range(n))
+    passages = [letters(70) for _ in range(4)]
+    text = b"".join(p[:rng.randint(45, 70)] + letters(rng.randint(0, 9)) for p in rng.choices(passages, k=300))
+    data = np.frombuffer(text, "u1")
+    order = suffixes.suffix_array(data, anchors.WINDOW)
+    shared = suffixes.common_prefixes(data, order, anchors.WINDOW)
+    for n in range(1, len(text)):
+        a, b = (text[i:i + anchors.WINDOW] for i in order[n - 1:n + 1])
+        assert shared[n] == next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
 def test_equal_windows_share_their_anchor():
     rng = random.Random(4)
     core = bytes(rng.choice(b"abc ") for _ in range(50))

@@ -23,7 +23,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def _words(data: np.ndarray) -> np.ndarray:
+def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on as one number."""
     padded = np.append(data, np.zeros(16, "u1"))
     out = np.empty(len(data) // 8 * 8 + 8, "u8")
@@ -44,7 +44,7 @@ def anchored(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     none = np.zeros(0, "i8")
     if len(data) < WINDOW or not (ends - starts >= WINDOW).any():
         return none, none, none, none.astype("u8"), none.astype("u8")
-    words = _words(data)
+    words = eight_bytes(data)
     runs = _mixed(words[:len(data) - RUN + 1] ^ _mixed(words[8:len(data) - RUN + 9]))
     least = (runs & ~_PLACE) | np.arange(len(runs), dtype="u8")
     span, width = WINDOW - RUN + 1, 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_LANE = 256
+from userloom.llm.anchors import eight_bytes
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -46,28 +46,24 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Common bytes, up to ``most``, of each place in ``order`` and the one before it.
 
-    Kasai's rule: the place one further in the text shares at most one byte
-    less with its own neighbour. Stretches of the text are walked side by side.
+    Neighbours are compared themselves, eight bytes at a time: to carry lengths
+    over from one place of the text to the next takes suffixes sorted to their ends.
     """
     size = len(order)
     before = np.full(size, -1)
     before[order[1:]] = order[:-1]
     shared = np.zeros(size, "i8")
-    padded = np.append(data.astype("i2"), np.full(most + 1, -1, "i2"))
-    starts = np.arange(0, size, _LANE)
-    known = np.zeros(len(starts), "i8")
-    for step in range(_LANE):
-        at = starts + step
-        at = at[at < size]
-        known = np.maximum(known[:len(at)] - 1, 0)
-        other = before[at]
-        known[other < 0] = 0
-        open_ = np.flatnonzero((other >= 0) & (known < most))
-        while len(open_):
-            a, b = at[open_] + known[open_], other[open_] + known[open_]
-            equal = (padded[a] == padded[b]) & (np.maximum(a, b) < size)
-            open_ = open_[equal]
-            known[open_] += 1
-            open_ = open_[known[open_] < most]
-        shared[at] = known
+    words = np.append(eight_bytes(data), np.zeros(most, "u8"))
+    at = np.flatnonzero(before >= 0)  # in the order of the text, whose neighbours often lie side by side
+    other = before[at]
+    for known in range(0, most, 8):
+        differ = words[at + known] ^ words[other + known]
+        equal = differ == 0
+        # The first byte that differs holds the lowest bit set.
+        last = differ[~equal]
+        shared[at[~equal]] = known + np.bitwise_count(~last & (last - np.uint64(1))) // 8
+        at, other = at[equal], other[equal]
+    shared[at] = most
+    # Nothing is shared beyond the end of the text.
+    shared = np.minimum(shared, np.minimum(most, size - np.maximum(np.arange(size), before)))
     return shared[order]
