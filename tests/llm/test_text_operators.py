@@ -83,6 +83,17 @@ def test_items_are_found_with_edits_and_clean_texts_are_not(spark):
     assert decontaminate.benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    texts = ["Quiz: Who wrote  Hamlet? Nobody knows.", "Who wrote Hamlets?", "Somewho wrote hamlet", "Who wrote Hamlot?",
+             "Somewho wrote hamlet. Who wrote Hamlet", "问题是法国的首都是哪里呢", None, ""]
+    docs = table(spark, texts)
+    items = spark.createDataFrame([(1, "Who wrote Hamlet"), (2, "法国的首都是哪里"), (3, None), (4, " ")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits, texts[r.doc_id][r.start:r.end])
+             for r in decontaminate.benchmark_matches(docs, items).collect()}
+    assert found == {(0, 1, 0, "Who wrote  Hamlet"), (4, 1, 0, "Who wrote Hamlet"), (5, 2, 0, "法国的首都是哪里")}
+    assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, items).collect()) == [1, 2, 3, 6, 7]
+
+
 # ---- surrogates; all personal data here is made up
 
 PRIVATE = ["Write to ann.lee7@mail.example.com or ANN.LEE7@MAIL.EXAMPLE.COM, not bob@mail.example.com.",

@@ -3,7 +3,8 @@
 An item with an error budget of k edits is cut into k + 1 pieces. Wherever the
 item occurs within the budget, at least one piece occurs unchanged, so an
 automaton over all pieces finds every place to look at. Myers' bit-parallel
-algorithm then measures the edit distance there.
+algorithm then measures the edit distance there. Short items have no budget and
+count only as whole words, as they would turn up inside other text by chance.
 
 Letters are compared without case and each run of white space as one space.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from userloom.llm.batches import documents_text, map_batches
 
 EDIT_SHARE = 0.08
-SHORTEST = 40
+# Items of fewer characters have to occur without edits, as whole words.
+EXACT_BELOW = 40
 BLOCK_CHARS = 2_000_000
 
 
@@ -35,6 +38,16 @@ def normal(text: str) -> str:
     return " ".join(lower.split())
 
 
+# Scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def _cuts_word(text: str, at: int) -> bool:
+    """Whether a word goes on across place ``at``."""
+    return 0 < at < len(text) and all(unicodedata.category(c)[0] in "LMN" and not _UNSPACED.match(c)
+                                      for c in text[at - 1:at + 1])
+
+
 def edit_distances(pattern: str, text: str) -> Iterator[int]:
     """For each end in ``text``, the least edits that turn ``pattern`` into a part ending there."""
     size = len(pattern)
@@ -70,7 +83,7 @@ class ItemFinder:
     """All given items (id, text), ready to be looked for in texts."""
 
     def __init__(self, items: tuple[tuple[int, str], ...], share: float):
-        self.items = [(i, t, int(len(t) * share)) for i, t in items]
+        self.items = [(i, t, int(len(t) * share) if len(t) >= EXACT_BELOW else 0) for i, t in items]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * j // (budget + 1) for j in range(budget + 2)]
@@ -92,6 +105,12 @@ class ItemFinder:
         found = []
         for n, places in starts.items():
             item, pattern, budget = self.items[n]
+            if len(pattern) < EXACT_BELOW:
+                whole = (p for p in sorted(places)
+                         if not _cuts_word(text, p) and not _cuts_word(text, p + len(pattern)))
+                if (first := next(whole, None)) is not None:
+                    found.append((item, 0, first, first + len(pattern)))
+                continue
             order = np.sort(np.fromiter(places, "i8", len(places)))
             groups = np.split(order, np.flatnonzero(np.diff(order) > 2 * budget + 1) + 1)
             best = None
@@ -110,17 +129,15 @@ def _finder(items: tuple[tuple[int, str], ...], share: float) -> ItemFinder:
     return ItemFinder(items, share)
 
 
-def item_blocks(items: DataFrame, shortest: int = SHORTEST,
-                block_chars: int = BLOCK_CHARS) -> Iterator[tuple[tuple[int, str], ...]]:
+def item_blocks(items: DataFrame, block_chars: int = BLOCK_CHARS) -> Iterator[tuple[tuple[int, str], ...]]:
     """The items (``item_id``, ``text``), normalized, in blocks of bounded size.
 
-    Items of fewer than ``shortest`` characters, null ones included, prove
-    nothing when they occur in a document and are left out.
+    Null and empty items occur nowhere and are left out.
     """
     block, size = [], 0
     for item, text in items.select("item_id", "text").distinct().orderBy("item_id", "text").toLocalIterator():
         text = normal(text or "")
-        if len(text) >= shortest:
+        if text:
             block.append((item, text))
             size += len(text)
         if size >= block_chars:
@@ -145,7 +162,9 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, share: float = EDIT_SHA
 
     One row for each row of ``docs`` and item found in its whole text with at
     most ``share`` of the item's length in edits: the occurrence with the
-    fewest edits, the first of equals. Null and empty texts hold no item.
+    fewest edits, the first of equals. Items of fewer than ``EXACT_BELOW``
+    characters are found only unchanged and as whole words. Null and empty
+    texts hold no item.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
