@@ -201,6 +201,25 @@ def test_main_text(page, text):
     assert main_text.main_text(page) == text
 
 
+RUSSIAN = ("Утром река медленно несла лодку мимо старого города, где рыбаки чинили сети и пили чай у открытых окон. "
+           "К полудню туман рассеялся, и дети побежали к мосту смотреть на первые корабли.")
+CHINESE = "清晨，小船沿着河慢慢驶过古老的城镇，渔民们坐在窗边修补渔网，喝着热茶。到了中午，雾气散去，孩子们跑到桥上看船。"
+FINNISH = ("Aamulla joki kuljetti venettä hitaasti vanhan kaupungin ohi, ja kalastajat korjasivat verkkojaan avoimien "
+           "ikkunoiden ääressä. Puolenpäivän aikaan sumu hälveni ja lapset juoksivat sillalle.")
+
+
+@pytest.mark.parametrize("text", [RUSSIAN, CHINESE, FINNISH])
+def test_main_text_in_other_languages_without_a_main_element(text):
+    menu = "<div><a href=a>" + text[:12] + "</a> <a href=b>" + text[12:24] + "</a></div>" * 2
+    page = f"<body>{menu}<h1>{text[:9]}</h1><div>{text}</div><p>{text[:5]}</p><footer>{text}</footer>"
+    assert main_text.main_text(page) == f"{text[:9]}\n\n{text}\n\n{text[:5]}"
+
+
+def test_main_text_beside_a_block_in_a_known_language():
+    english = "It was the best of the days in the town, and the people were on the way to the river by noon."
+    assert main_text.main_text(f"<p>{english}</p><p>{RUSSIAN}</p>") == f"{english}\n\n{RUSSIAN}"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 3), (1, None, "<article>x</article>", 3)],
                                   "page_id long, url string, html string, n_chars int")

@@ -2,9 +2,10 @@
 
 A page is cut into blocks at its block tags. The first pass decides a block by
 where it stands (menus, footers, forms and the like are boilerplate), its share
-of linked text, its length and its share of function words. Short blocks that
-tell too little stay open; the second pass gives them the label of the nearest
-decided neighbours.
+of linked text, its length and its share of function words. Where these words
+cannot tell, as the language is another one, length and sentence ends decide.
+Short blocks that tell too little stay open; the second pass gives them the
+label of the nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ _LAYOUT = re.compile(r"(?<![\w-])(?:has|with|no)[_-][\w-]+", re.I)
 _CONCEALED = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 LONG, SHORT, LINKED, FUNCTION_SHARE = 140, 60, 0.3, 0.12
+# Kana, Chinese characters and Korean syllables say as much as about three letters.
+_DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")
+_LATIN = re.compile("[A-Za-z\u00c0-\u024f]")
+_SENTENCE_END = re.compile("[.!?…。！？؟۔।॥።][\"'»”’)」』）]*$")
 
 
 def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
@@ -100,11 +105,20 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
     return out
 
 
-def _first_pass(text: str, linked: int, around: bool, main: bool) -> bool | None:
+def _reads_as_text(text: str) -> bool | None:
+    """What the length and the end of a block tell in any language."""
+    size = len(text) + 2 * len(_DENSE.findall(text))
+    return True if size >= LONG or size >= SHORT and _SENTENCE_END.search(text) else None
+
+
+def _first_pass(text: str, linked: int, around: bool, main: bool, known: bool = True) -> bool | None:
+    """``known`` tells whether the page is in a language of the function words."""
     if around or linked > LINKED * len(text) and not (main and linked < 0.8 * len(text)):
         return False
     if main:
         return True
+    if not known or 2 * len(_LATIN.findall(text)) < sum(map(str.isalpha, text)):
+        return _reads_as_text(text)
     if len(text) < SHORT:
         return None
     words = text.lower().split()
@@ -118,6 +132,8 @@ def main_text(page: str) -> str:
     """The blocks of the main text in page order, two line ends between them."""
     found = blocks(page)
     labels = [_first_pass(*b) for b in found]
+    if not any(labels):
+        labels = [_first_pass(*b, known=False) for b in found]
     before, last = [], None
     for n, label in enumerate(labels):
         last = (n, label) if label is not None else last
