@@ -183,6 +183,35 @@ def test_license_after_a_capital_with_a_longer_small_form():
     assert found[0] == "MIT" and text[found[3]:found[4]] == text[2:]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED."""
+THIRD = """3. Neither the name of {} nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+GNU = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public
+License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize(("text", "name"), [
+    (BSD.format(""), "BSD-2-Clause"), (BSD.format(THIRD.format("the copyright holder")), "BSD-3-Clause"),
+    (BSD.format(THIRD.format("Example Inc.")), "BSD-3-Clause"),
+    (GNU.format("library", "Lesser ", "2.1"), "LGPL-2.1"), (GNU.format("program", "Lesser ", "3"), "LGPL-3.0"),
+    (GNU.format("program", "", "2"), "GPL-2.0"),
+    ("Licensed under the GNU Lesser General Public License v2.1.", "LGPL-2.1"),
+    ("Licensed under the GNU Lesser General Public License v3.", "LGPL-3.0"),
+])
+def test_licenses_with_much_text_in_common(text, name):
+    found = licenses.LicenseIndex(licenses.templates()).find(text, licenses.COVERAGE)
+    assert [f[0] for f in found] == [name]
+
+
 # ---- main text
 
 @pytest.mark.parametrize(("page", "text"), [

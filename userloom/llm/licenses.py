@@ -40,6 +40,9 @@ permitted provided that the following conditions are met: Redistributions of sou
 above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary
 form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
 the documentation and/or other materials provided with the distribution.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or modify it under the terms of
+the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of
+the License, or""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
 except in compliance with the License. You may obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
@@ -48,6 +51,9 @@ copy of the MPL was not distributed with this file, You can obtain one at""",
 copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
 compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
 }
+TEXTS["BSD-3-Clause"] = TEXTS["BSD-2-Clause"] + """ Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific prior
+written permission."""
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
 General Public License as published by the Free Software Foundation, either version {1} of the License, or"""
 # Names by which one-line notices call a license.
@@ -57,6 +63,7 @@ NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
     "CC0-1.0": ["CC0 1.0"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1"],
 }
 NOTICES = ("Licensed under the {}", "Licensed under {}", "Released under the {}", "Released under {}",
            "Distributed under the {}")
