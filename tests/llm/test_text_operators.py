@@ -121,6 +121,20 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert names[2] == names[4] != "Novak" and names[5] in surrogates.FEMALE_NAMES["cyrillic"]
 
 
+def test_phone_numbers_in_any_groups(spark):
+    # Made-up numbers.
+    numbers = ["+33 1 23 45 67 89", "+33 (0)1 23 45 67 89", "+34 612 34 56 78", "+7 912 345-67-89", "+43 1 234 5678",
+               "+55 11 91234-5678", "+1 (212) 555-0147", "+442079460958", "+44 (0)20 7946 0958", "+41 44 668 18 00", "+33.1.23.45.67.89"]
+    docs = table(spark, [f"Call ({n}) 24 hours or {n} 24 hours." for n in numbers] + ["It rose by +12 to 2024, +3 45 6 and +0.1234567."])
+    out = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert out.pop() == "It rose by +12 to 2024, +3 45 6 and +0.1234567."
+    for number, text in zip(numbers, out, strict=True):
+        assert number not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"Call ({number}) 24 hours or {number} 24 hours.")
+        if number[:3] not in ("+43", "+55"):  # their numbers have several lengths
+            first, second = re.fullmatch(r"Call \((.*)\) 24 hours or (.*) 24 hours\.", text).groups()
+            assert first == second
+
+
 def test_values_with_the_same_surrogate_are_drawn_again(spark):
     # All 256 x 256 addresses of one network leave few free ones, so draws meet often.
     values = [f"{a}.{b}.1.1" for a in range(60) for b in range(60)]

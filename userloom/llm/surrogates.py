@@ -33,7 +33,11 @@ _EMAIL = r"(?<![\w.+-])[\w+-][\w.+-]*+@[\w-]++(?:\.[\w-]++)+"
 _TOKEN_NAME = r"(?i:access[_-]?token|auth[_-]?token|token|secret|password|passwd|api[_-]?key|access[_-]?key)"
 _TOKEN = rf"(?<![\p{{L}}\p{{N}}]){_TOKEN_NAME}\s{{0,3}}[=:]\s{{0,3}}[\"']?[A-Za-z0-9_/+.~-]{{8,}}+"
 _IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-_PHONE = (r"(?<!\w)\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+# The digits of a phone number may stand in any groups. Where a country's numbers all
+# have one length, a number that follows in the text is not taken for a part.
+_DIGIT = r"(?:[ .-]?\(?\d(?:\)(?=[ .-]?\d))?)"
+_PHONE = (rf"(?<!\w)\+(?:(?:[17]|44|91)(?: ?\(0\))?{_DIGIT}{{10}}|(?:3[34]|4[18]|61|351)(?: ?\(0\))?{_DIGIT}{{9}}"
+          rf"|[1-9]\d{{0,2}}{_DIGIT}{{7,12}})(?!\d)"
           r"|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w-])\d{3}-\d{3}-\d{4}(?![\w-])")
 _IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 _NUMBER = (r"(?<![\w.])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
