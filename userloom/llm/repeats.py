@@ -4,7 +4,8 @@ Each byte covered by a string of ``WINDOW`` bytes that also starts in a document
 with a smaller ``doc_id`` is removed. The search narrows down in three steps:
 
 1. Windows are grouped by anchors. Of documents that share an anchor and all
-   the bytes around it, every one but the first is covered there.
+   the bytes around it, by their 64-bit hash, every one but the first is
+   covered there.
 2. Where the bytes around a shared anchor differ, one stretch of each kind goes
    to the anchor's shard. A suffix array and common prefixes of the shard show
    which windows are equal.
