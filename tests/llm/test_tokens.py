@@ -1,21 +1,25 @@
 """Token stores and packing against the tokenizer called on whole texts."""
 
 import os
+import random
+import re
 import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from userloom.llm import packing, token_store, tokens
+from userloom.llm.words import split_words
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts: odd white space, joined letters, special token strings, nothing at all.
 TEXTS = ["plain words here", "", None, "  two  spaces \n and a line\n\n end ", "\t", " ", "a b\0c d",
          "é ́x    y", "it's 12 345 six İstanbul ΣΣ", "x" * 5000,
-         "<|endoftext|> in text", "word " * 3000, "你好 \U0001f600 \r\n ok", "plain words here"]
+         "<|endoftext|> in text", "end \n <|endoftext|> word<|endoftext|> <|startoftext|>x", "word " * 3000, "你好 \U0001f600 \r\n ok", "plain words here"]
 SCHEMA = "doc_id long, text string, start string, ids string"
 
 
@@ -26,15 +30,25 @@ def documents(spark, texts=TEXTS):
 
 def expected(path, text):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 def test_pieces_give_the_ids_of_the_whole_text(path):
     texts = [t or "" for t in TEXTS]
-    found = tokens.PieceEncoder(path, remembered=3).encode(texts)
-    assert [np.frombuffer(f, "<u4").tolist() + [2] for f in found] == [expected(path, t) for t in texts]
+    encoder = tokens.WordEncoder(path, remembered=3)
+    for part in (texts, texts[::-1], texts[5:6], []):
+        ids, bounds = encoder.encode(pa.array(part, pa.string()), end_id=2)
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [expected(path, t) for t in part]
+
+
+def test_words_join_to_their_texts_and_cuts_stand_between_visible_characters():
+    rng = random.Random(5)
+    texts = ["".join(rng.choice(" aé\xa0\u2003\n好\x1f") for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    found = split_words(pa.array(["before", *texts, "after"])[1:-1])
+    words = [found.distinct[n].as_py() for n in found.numbers]
+    for text, a, b in zip(texts, found.bounds[:-1], found.bounds[1:], strict=True):
+        assert words[a:b] == [w for w in re.split(r"(?<=\S)(?= \S)", text) if w]
 
 
 def test_store_round_trip_in_ascending_order(spark, tmp_path):

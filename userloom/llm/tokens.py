@@ -1,9 +1,8 @@
-"""Token ids of whole texts, with a per-process memory of word pieces.
+"""Token ids of whole texts, each distinct word encoded once.
 
-Both split rules in use never let a token reach across a single space that is
-followed by a visible character, so a text can be cut there and each piece
-encoded alone. Pieces repeat much more often than texts do: each worker keeps
-the ids of those it has met, up to a fixed number.
+Texts are cut where no token can reach across (see ``words``). Words repeat much
+more often than texts do: each worker keeps the ids of those it has met, up to a
+fixed number, and joins them to the ids of the texts with array operations.
 """
 
 from __future__ import annotations
@@ -21,11 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from userloom.llm.batches import by_size
+from userloom.llm.words import gather, split_words
 
 END_ID = 2
-ENCODED_BYTES = 2 << 20
-_CUT = re.compile(r"(?= \S)")
-_ODD_SPACE = re.compile(r" (?:\s|\Z)|\0")
+ENCODED_BYTES = 4 << 20
 # A plain word and what follows it from an ASCII mark or digit on; tokens end between them.
 _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([\0-@\[-`{-\x7f].*)?", re.S).fullmatch
 # Byte-level vocabularies write each byte as a character: visible Latin-1 ones as
@@ -34,16 +32,15 @@ _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
-class PieceEncoder:
-    """Encodes texts with a ``tokenizers`` file into little-endian uint32 ids."""
+class WordEncoder:
+    """Encodes texts with a ``tokenizers`` file, without adding special tokens."""
 
     def __init__(self, path: str, remembered: int = 300_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.remembered, self.longest = remembered, longest
-        # Pieces met lately, and those met before them: full, the first become the second.
+        # Words met lately, and those met before them: full, the first become the second.
         self.ids: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
         # How this tokenizer hands a plain word to its model, if in one of these ways.
@@ -58,51 +55,69 @@ class PieceEncoder:
                  chars.encode().decode("latin-1").translate(_BYTE_CHARS))
         return [t.id for t in self.tokenizer.model.tokenize(chars)]
 
-    def _encode_new(self, pieces: list[str]) -> None:
+    def _encode_new(self, words: list[str]) -> None:
         """Plain words go straight to the model; the rest needs all steps."""
         ids, form, longest = self.ids, self.form, self.longest
         rest, after_words = [], {}
-        for piece in pieces:
-            if form is None or len(piece) > longest or not (match := _WORD(piece)):
-                rest.append(piece)
+        for word in words:
+            if form is None or len(word) > longest or not (match := _WORD(word)):
+                rest.append(word)
                 continue
-            word, tail = match.groups()
-            known = ids.get(word) or array("I", self._word_ids(word, form)).tobytes()
+            plain, tail = match.groups()
+            known = ids.get(plain) or array("I", self._word_ids(plain, form)).tobytes()
             if not tail:
-                ids[piece] = known
+                ids[word] = known
             elif tail in ids:
-                ids[piece] = known + ids[tail]
+                ids[word] = known + ids[tail]
             else:
-                after_words[piece] = known, tail
+                after_words[word] = known, tail
         rest += {tail for _, tail in after_words.values()}
         for at in range(0, len(rest), 10_000):
             part = rest[at:at + 10_000]
-            for piece, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids[piece] = array("I", code.ids).tobytes()
-        for piece, (known, tail) in after_words.items():
-            ids[piece] = known + ids[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [_CUT.split(t) if _ODD_SPACE.search(t) else t.replace(" ", "\0 ").split("\0")
-                  for t in texts]
+            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                ids[word] = array("I", code.ids).tobytes()
+        for word, (known, tail) in after_words.items():
+            ids[word] = known + ids[tail]
+
+    def _ids_of(self, words: list[str]) -> list[bytes]:
         if len(self.ids) > self.remembered:
             self.ids, self.earlier = {}, self.ids
-        new = set().union(*pieces) - self.ids.keys()
-        met = new & self.earlier.keys()
-        self.ids.update((p, self.earlier[p]) for p in met)
-        new = list(new - met)
+        ids, earlier = self.ids, self.earlier
+        new = []
+        for word in words:
+            if word not in ids:
+                if word in earlier:
+                    ids[word] = earlier[word]
+                else:
+                    new.append(word)
         self._encode_new(new)
-        out = [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
-        for piece in new:
-            if len(piece) > self.longest:
-                del self.ids[piece]
+        out = [ids[word] for word in words]
+        for word in new:
+            if len(word) > self.longest:
+                del ids[word]
         return out
 
+    def encode(self, texts: pa.StringArray, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in one array, and where each text begins and ends in it.
+
+        With ``end_id``, that id follows each text.
+        """
+        words = split_words(texts)
+        codes = self._ids_of(words.distinct.to_pylist())
+        numbers, bounds = words.numbers, words.bounds
+        if end_id is not None:
+            numbers = np.insert(numbers, bounds[1:], len(codes))
+            bounds = bounds + np.arange(len(bounds))
+            codes.append(np.array([end_id], "<u4").tobytes())
+        starts = np.append(0, np.cumsum(np.fromiter(map(len, codes), "i8", len(codes)) // 4))
+        ids, ends = gather(np.frombuffer(b"".join(codes), "<i4"), starts, numbers)
+        return ids, ends[bounds]
+
 
 @functools.lru_cache(maxsize=1)
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str) -> WordEncoder:
     """This process's encoder for ``path``."""
-    return PieceEncoder(path)
+    return WordEncoder(path)
 
 
 def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -112,20 +127,17 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     (the partition), ``doc_id``, ``first_token`` (ids of the shard before the
     document), ``n_tokens`` and ``ids``, in the order of the input.
     """
-    end = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, doc_id {id_type}, first_token bigint, n_tokens bigint, ids array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in by_size(batches, "text", ENCODED_BYTES):
-            codes = [c + end for c in encoder(tokenizer).encode(batch.column("text").to_pylist())]
-            counts = np.array([len(c) // 4 for c in codes], "i8")
-            ends = np.cumsum(counts)
-            values = pa.array(np.frombuffer(b"".join(codes), "<i4"))
-            ids = pa.ListArray.from_arrays(np.append(0, ends).astype("i4"), values)
+            values, bounds = encoder(tokenizer).encode(batch.column("text"), end_id)
+            counts, ends = np.diff(bounds), bounds[1:]
+            ids = pa.ListArray.from_arrays(bounds.astype("i4"), pa.array(values))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(codes), shard, "i4")), batch.column("doc_id"),
+                [pa.array(np.full(len(counts), shard, "i4")), batch.column("doc_id"),
                  pa.array(before + ends - counts), pa.array(counts), ids],
                 ["shard", "doc_id", "first_token", "n_tokens", "ids"])
             before += int(ends[-1])
