@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userloom.llm import (
+    alignment,
     decontaminate,
     fingerprints,
     licenses,
@@ -23,6 +24,7 @@ from userloom.llm import (
     surrogates,
     token_store,
     tokens,
+    url_filter,
 )
 from userloom.session import scratch_path, table_path
 
@@ -31,6 +33,10 @@ from userloom.session import scratch_path, table_path
 SURROGATE_KEY = "repeatable"
 
 
+# Sections of sites to take or leave; other addresses are judged by their templates.
+URL_RULES = ["allow com/", "block example.com/en/", "allow www.example.com/en/", "block net/es/", "block net/fr/"]
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -101,3 +107,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in each document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"), digest=True)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take or leave each web page, by its address."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), [url_filter.rule(r) for r in URL_RULES])

@@ -29,7 +29,7 @@ _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([\0-@\[-`{-\x7f].*)?", re.S).f
 # Byte-level vocabularies write each byte as a character: visible Latin-1 ones as
 # themselves, the others as the characters from U+0100 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
-_BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
 
 class WordEncoder:
@@ -52,7 +52,7 @@ class WordEncoder:
     def _word_ids(self, word: str, form: Callable[[str], str]) -> list[int]:
         chars = form(word)
         chars = (chars.replace(" ", "\u0120") if chars.isascii() else
-                 chars.encode().decode("latin-1").translate(_BYTE_CHARS))
+                 chars.encode().decode("latin-1").translate(BYTE_CHARS))
         return [t.id for t in self.tokenizer.model.tokenize(chars)]
 
     def _encode_new(self, words: list[str]) -> None:
