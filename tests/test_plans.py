@@ -77,3 +77,12 @@ def test_snapshot_merge_parses_lines_once_and_shuffles_text_once(spark, data_dir
 def test_joins_on_document_ids_parse_each_line_once(spark, data_dir, job):
     plan = _plan(job(spark, folder(data_dir, "sf0.001")))
     assert plan.count("from_json(") == 1
+
+
+def test_loads_parse_the_export_once(spark, data_dir, tmp_path):
+    lines = _raw_lines(spark, data_dir)
+    for fields in (D.user_fields(), D.typed_fields()):
+        export = D.parse_export(lines, str(tmp_path / str(len(fields))), **fields)
+        for part in export:
+            assert "from_json" not in _plan(part) and "doc_export_lines" not in _plan(part)
+        assert export.documents.count() == D.documents(lines).count()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import folder, rows_of
 from userloom import folder_jobs as FJ
 from userloom.plans import jobs as JOBS
+from userloom.sinks import evolving as E
 from userloom.sinks import preview as P
 from userloom.sinks import warehouse as W
 from userloom.sinks.relational import seed_relational_users
@@ -91,7 +92,7 @@ def test_schema_autodetect(spark, target):
     rows = _users(spark, [("a", "a@b.c", 3), ("b", "b@c.d", None)])
     records = target + "-records"
     W.write_json_records(rows, records)
-    loaded = W.load_schema_autodetect(spark, records, target)
+    loaded = E.load_schema_autodetect(spark, records, target)
     assert dict(loaded.dtypes) == {"name": "string", "email": "string", "age": "bigint"}
     assert rows_of(loaded.select("name", "email", "age")) == rows_of(rows)
 
@@ -148,14 +149,61 @@ def test_seed_relational_users_round_trip(spark, data_dir, target):
     assert rows_of(back) == rows_of(src)
 
 
-def test_batched_read_options():
-    opts = REL.batched_read_options("age", (1, 1000), partitions=8, batch_size=1000)
-    assert opts == {"fetchsize": "1000", "partitionColumn": "age", "lowerBound": "1",
-                    "upperBound": "1000", "numPartitions": "8"}
-    # No usable bounds (empty table, all-null column): a single range.
-    assert REL.batched_read_options("age", None, partitions=8) == {"fetchsize": "1000"}
-    # Never more ranges than distinct split values.
-    assert REL.batched_read_options("age", (5, 6), partitions=8)["numPartitions"] == "2"
+@pytest.mark.parametrize("ranges", [1, 2, 8, 40])
+def test_balanced_conditions_find_every_row_once(spark, data_dir, ranges):
+    rows = FJ.user_rows(spark, folder(data_dir, "sf0.01")).withColumn("n", F.monotonically_increasing_id())
+    counts = rows.groupBy(F.col("age").alias("value")).agg(F.count("*").alias("rows"))
+    conditions = REL.balanced_conditions(counts, "age", "email", ranges)
+    # Rows inserted after the counting, with ages outside all ranges, are found too.
+    late = rows.limit(2).select("name", "email", F.lit(2**31 - 1).alias("age"), (F.lit(-1) - F.col("n")).alias("n"))
+    both = rows.unionByName(late).unionByName(late.withColumn("age", F.lit(-(2**31))).withColumn("n", F.col("n") - 9))
+    found = [{r.n for r in both.where(c).select("n").collect()} for c in conditions]
+    total = both.count()
+    assert sum(map(len, found)) == len(set().union(*found)) == total
+    # One address holds about 5% of the rows and cannot be split.
+    assert max(map(len, found)) <= 2 * total / ranges + 0.06 * total and len(conditions) <= 4 * ranges + 2
+
+
+def test_balanced_conditions_of_empty_and_null_columns(spark):
+    counts = lambda rows: spark.createDataFrame(rows, "value int, rows bigint")
+    assert REL.balanced_conditions(counts([]), "age", "email", 8) == ["1 = 1"]
+    nulls = REL.balanced_conditions(counts([(None, 900)]), "age", "email", 3)
+    assert len(nulls) == 4 and nulls[-1] == "age IS NOT NULL"
+
+
+def test_copy_is_dealt_out_to_ranges(spark, data_dir):
+    path = os.path.join(folder(data_dir, "sf0.01"), "user_rows.parquet")
+    rows = REL.relational_batched_scan(spark, path, partitions=5)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 5 and max(sizes) < 2 * sum(sizes) / 5
+
+
+def test_loads_without_values_keep_column_types(spark, target, tmp_path):
+    def load(text):
+        path = tmp_path / f"{len(list(tmp_path.iterdir()))}.json"
+        path.write_text(text)
+        return E.load_schema_autodetect(spark, str(path), target)
+    assert dict(load('{"name": "Ann", "age": 5}\n').dtypes) == {"name": "string", "age": "bigint"}
+    again = load('{"name": "Bob", "age": null}\n{"name": "Cy"}\n')
+    assert dict(again.dtypes)["age"] == "bigint" and rows_of(again.select("name", "age")) == [("Bob", None), ("Cy", None)]
+    wider = load('{"age": 5.5, "tags": [1]}\n')
+    assert dict(wider.dtypes) == {"name": "string", "age": "double", "tags": "string"}
+    assert rows_of(wider.select("name", "age", "tags")) == [(None, 5.5, "[1]")]
+    assert rows_of(load('{"age": "old"}\n').select("age")) == [("old",)] and len(load("").columns) == 3
+
+
+def test_schema_grows_over_whole_exports(spark, target):
+    # Made-up export lines.
+    lines = lambda *texts: spark.createDataFrame(
+        [("f", n, None, t) for n, t in enumerate(texts)] * 2, D.LINES_SCHEMA)
+    first = lines('{"_id": "1", "a": 1, "Name": null, "x": [1], "big": 1e400}', '{"_id": "2", "a": 2.5, "b": true, "s": "t"}', "bad")
+    second = lines('{"_id": "3", "b": 7, "name": "n", "x": {}, "a`.b": 99999999999999999999}', '{"_id": "4", "s": null, "a": 1}')
+    found = {r.field: tuple(r)[1:] for r in JOBS.load_evolving_schema(spark, [first, second], target).collect()}
+    big = found.pop("big")
+    assert big[0] == big[1] and big[2] == 0
+    assert found == {"_id": ("string", "string", 2), "a": ("double", "double", 1), "Name": (None, None, 0), "x": ("array", "string", 1),
+                     "b": ("boolean", "string", 1), "s": ("string", "string", 0), "name": (None, "string", 1), "a`.b": (None, "double", 1)}
+    assert [r.reason for r in W.read_table(spark, target + ".quarantine-0").collect()] == ["not_json"]
 
 
 def test_preview_keys_follow_table_order(spark):

@@ -30,6 +30,7 @@ from userloom.plans import upkeep as U
 from userloom.session import dealt_out, scratch_path, table_path
 from userloom.sinks import relational as SR
 from userloom.sinks import warehouse as W
+from userloom.sinks.evolving import load_schema_autodetect as load_autodetected
 from userloom.sinks.preview import preview_lines as render_preview
 from userloom.sources import documents as D
 from userloom.sources import relational as REL
@@ -93,7 +94,7 @@ def relational_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relational_batched_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The relational users table read as parallel splits."""
+    """The relational users table read as eight ranges of about equal size."""
     return REL.relational_batched_scan(spark, table_path(folder, "user_rows"), partitions=8)
 
 
@@ -210,7 +211,7 @@ def load_schema_autodetect(spark: SparkSession, folder: str) -> DataFrame:
     schema inferred from those records."""
     records = scratch_path(spark, "records")
     W.write_json_records(C.clean_relational_users(user_rows(spark, folder)), records)
-    return W.load_schema_autodetect(spark, records, scratch_path(spark, "users")) \
+    return load_autodetected(spark, records, scratch_path(spark, "users")) \
         .select("name", "email", "age")
 
 
@@ -507,6 +508,12 @@ def documents_to_typed_table(spark: SparkSession, folder: str) -> DataFrame:
     return JOBS.documents_to_typed_table(spark, export_lines(spark, folder), scratch_path(spark, "typed"))
 
 
+def load_evolving_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns and types of a table loaded from the export, then from the later full export."""
+    later = D.read_export_lines(spark, table_path(folder, "doc_reexport_lines"))
+    return JOBS.load_evolving_schema(spark, [export_lines(spark, folder), later], scratch_path(spark, "evolving"))
+
+
 def suggest_email_repairs(spark: SparkSession, folder: str) -> DataFrame:
     """Likely addresses behind the invalid emails of both sources."""
     docs = D.user_documents(export_lines(spark, folder)).select("email")

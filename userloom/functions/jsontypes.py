@@ -8,6 +8,8 @@ repeated key at any depth but ignores text after the first value, so
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,14 +29,29 @@ JSON_WS = " \t\r\n"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
+# The parser takes keys of up to this many characters.
+LONGEST_KEY = 50_000
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse(line: Column | str) -> Column:
     """Parse text into a VARIANT; null if it does not start with one valid
-    JSON value or any object in it repeats a key."""
-    return F.from_json(_col(line), "variant", PARSE_OPTIONS)
+    JSON value or any object in it repeats a key. Keys of over 50,000
+    characters appear as a digest of themselves."""
+    return F.from_json(_short_keys(_col(line)), "variant", PARSE_OPTIONS)
+
+
+def _short_keys(line: Column) -> Column:
+    """``line`` with a digest in place of each key that is too long to parse."""
+    space = re.escape(JSON_WS)
+    strings = F.regexp_extract_all(line, F.lit(f"({_JSON_STRING}[{space}]*+:?)"), 1)
+    keys = F.filter(strings, lambda s: (F.length(s) > LONGEST_KEY) & s.endswith(":"))
+    shorter = F.aggregate(keys, line, lambda text, key: F.replace(
+        text, key, F.concat(F.lit('"'), F.md5(F.rtrim(key, F.lit(JSON_WS + ":"))), F.lit('":'))))
+    return F.when(F.octet_length(line) > LONGEST_KEY, shorter).otherwise(line)
 
 
 def is_blank_line(line: Column | str) -> Column:

@@ -8,21 +8,30 @@ The warehouse table is laid out in one folder per ``source``; readers get
 name, email and age, and can prune by source. ``consolidate_users`` runs both
 branches in one Spark job: a union of two scan-and-project chains whose only
 shuffle is the document de-duplication, written with a single overwrite.
-Document loads first set the malformed export lines aside in a quarantine
-table, then load the documents that remain.
+Document loads parse the export once and store the outcome: the malformed
+lines go to a quarantine table, the documents to the load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from userloom.operators.clean import clean_document_users, clean_relational_users
 from userloom.operators.people import one_row_per_person
+from userloom.session import scratch_path
 from userloom.sinks import preview as P
+from userloom.sinks.evolving import filled_counts, load_evolving
 from userloom.sinks.warehouse import load_overwrite, read_table
 from userloom.sources import DOCUMENTS, RELATIONAL
-from userloom.sources.documents import quarantine_malformed_lines, typed_documents, user_documents
+from userloom.sources.documents import (
+    parse_export,
+    quarantine_malformed_lines,
+    typed_fields,
+    user_documents,
+    user_fields,
+    with_reason,
+)
 
 USER_COLUMNS = ["name", "email", "age"]
 # The warehouse users table as written: one folder per source.
@@ -43,9 +52,12 @@ def consolidated_users(relational: DataFrame, lines: DataFrame, seed: int = 42)
     """Both branches as one multiset union with a ``source`` column;
     duplicates within and across sources are kept, and no rule crosses from
     one source to the other."""
+    return _both(relational, document_users(lines, seed=seed))
+
+
+def _both(relational: DataFrame, documents: DataFrame) -> DataFrame:
     rel = relational_users(relational).withColumn("source", F.lit(RELATIONAL))
-    docs = document_users(lines, seed=seed).withColumn("source", F.lit(DOCUMENTS))
-    return rel.unionByName(docs)
+    return rel.unionByName(documents.withColumn("source", F.lit(DOCUMENTS)))
 
 
 def _label(source: F.Column) -> F.Column:
@@ -92,15 +104,31 @@ def write_quarantine(lines: DataFrame, quarantine: str) -> None:
     load_overwrite(quarantine_malformed_lines(lines), quarantine)
 
 
+def without_malformed(lines: DataFrame, quarantine: str, **fields: Column) -> DataFrame:
+    """The documents of an export; its other lines replace the quarantine table.
+
+    The export is parsed once, into the session's scratch folder.
+    """
+    export = parse_export(lines, scratch_path(lines.sparkSession, "parsed-export"), **fields)
+    load_overwrite(with_reason(export.malformed), quarantine)
+    return export.documents
+
+
 def document_users_to_warehouse(spark: SparkSession, lines: DataFrame, target: str,
                                 dry_run: bool = False, seed: int = 42,
                                 quarantine: str | None = None) -> DataFrame:
     """Read, repair, filter, age and load the document users. Malformed
     lines go to ``quarantine`` (default: ``<target>.quarantine``)."""
-    users = document_users(lines, seed=seed).withColumn("source", F.lit(DOCUMENTS))
-    if not dry_run:
-        write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
-    return load_users(spark, users, target, dry_run)
+    users = _loadable_document_users(lines, target, dry_run, seed, quarantine)
+    return load_users(spark, users.withColumn("source", F.lit(DOCUMENTS)), target, dry_run)
+
+
+def _loadable_document_users(lines: DataFrame, target: str, dry_run: bool, seed: int,
+                             quarantine: str | None) -> DataFrame:
+    if dry_run:
+        return document_users(lines, seed=seed)
+    docs = without_malformed(lines, quarantine or f"{target.rstrip('/')}.quarantine", **user_fields())
+    return clean_document_users(docs, seed=seed)
 
 
 def consolidate_users(spark: SparkSession, relational: DataFrame, lines: DataFrame,
@@ -108,9 +136,8 @@ def consolidate_users(spark: SparkSession, relational: DataFrame, lines: DataFra
                       quarantine: str | None = None) -> DataFrame:
     """Both branches in one run and one overwrite of ``target``; malformed
     export lines go to ``quarantine`` (default: ``<target>.quarantine``)."""
-    if not dry_run:
-        write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
-    return load_users(spark, consolidated_users(relational, lines, seed), target, dry_run)
+    docs = _loadable_document_users(lines, target, dry_run, seed, quarantine)
+    return load_users(spark, _both(relational, docs), target, dry_run)
 
 
 def deduplicated_users(spark: SparkSession, relational: DataFrame, lines: DataFrame,
@@ -130,6 +157,23 @@ def documents_to_typed_table(spark: SparkSession, lines: DataFrame, target: str,
                              quarantine: str | None = None) -> DataFrame:
     """Replace ``target`` with whole documents in typed columns; malformed
     lines go to ``quarantine`` (default: ``<target>.quarantine``)."""
-    write_quarantine(lines, quarantine or f"{target.rstrip('/')}.quarantine")
-    load_overwrite(typed_documents(lines), target)
+    docs = without_malformed(lines, quarantine or f"{target.rstrip('/')}.quarantine", **typed_fields())
+    load_overwrite(docs.drop("_id", "received_at"), target)
     return read_table(spark, target)
+
+
+def load_evolving_schema(spark: SparkSession, exports: list[DataFrame], target: str,
+                         quarantine: str | None = None) -> DataFrame:
+    """Load whole exports one after another into ``target``, whose schema only grows.
+
+    Each export replaces the rows of the one before; malformed lines of export n
+    go to ``<quarantine>-n``. Returns for each column of the table its JSON type after
+    the first and after the last load, and how many rows have a value in it.
+    """
+    quarantine = quarantine or f"{target.rstrip('/')}.quarantine"
+    types = [load_evolving(without_malformed(lines, f"{quarantine}-{n}", doc=F.col("doc")), target)
+             for n, lines in enumerate(exports)]
+    filled = filled_counts(spark, target) if types and types[-1] else {}
+    known = [{key: None if kind == "null" else kind for key, kind in found.items()} for found in types]
+    rows = [(key, known[0].get(key), kind, filled[key]) for key, kind in known[-1].items()] if known else []
+    return spark.createDataFrame(rows, "field string, type_before string, type_after string, filled bigint")

@@ -143,22 +143,6 @@ def load_create_if_needed(df: DataFrame, target: str,
     return created
 
 
-def load_schema_autodetect(spark: SparkSession, records_path: str, target: str,
-                           empty_schema: str = USER_TABLE_SCHEMA) -> DataFrame:
-    """Load untyped JSON records, inferring the table schema from them.
-
-    Integral numbers become bigint and text becomes string; JSON inference
-    orders columns by name. With no records there is nothing to infer from,
-    and the table is created empty with ``empty_schema``. Returns the loaded
-    table read back.
-    """
-    inferred = spark.read.json(records_path)
-    if not inferred.columns:
-        inferred = spark.createDataFrame([], empty_schema)
-    load_overwrite(inferred, target)
-    return spark.read.schema(inferred.schema).parquet(target)
-
-
 def write_json_records(df: DataFrame, path: str) -> None:
     """Write rows as JSON Lines with nulls written out as JSON null."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

@@ -11,14 +11,18 @@ small extracted columns cross the network, never the raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from userloom.functions import jsontypes as J
 from userloom.functions.malformed import malformed_reason
-from userloom.session import EVERY_FILE, dealt_out
+from userloom.session import EVERY_FILE, dealt_out, scratch_path
 
 POSITION = ["export_file", "line_no"]
+# File splits whose line counts (some hundred bytes each) are sent to every task.
+BROADCAST_SPLITS = 50_000
 LINES_SCHEMA = "export_file string, line_no bigint, received_at timestamp, line string"
 
 
@@ -41,20 +45,41 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
 
 
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
-    """Export lines straight from JSON Lines files.
+    """Export lines straight from JSON Lines files of any size.
 
-    Each file is read whole (exports come in files of a few thousand lines)
-    and split into numbered lines, so every line keeps its file and 1-based
-    position; ``received_at`` is the file's modification time. A final
-    empty line after the last newline is not a line.
+    A large file is read in splits by several tasks. The lines are stored once,
+    in the session's scratch folder, with their split and their order in it;
+    the counts of the splits before then give each line its 1-based number in
+    the file. ``received_at`` is the file's modification time. Only line feeds
+    end a line, and nothing after the last one is not a line.
     """
-    return _numbered_lines(spark.read.text(path, wholetext=True))
+    landed = scratch_path(spark, "landed-lines")
+    (spark.read.option("lineSep", "\n").text(path)
+     .select(F.col("_metadata.file_path").alias("export_file"),
+             F.col("_metadata.file_block_start").alias("split"),
+             F.monotonically_increasing_id().alias("place"),
+             F.col("_metadata.file_modification_time").alias("received_at"),
+             F.col("value").alias("line"))
+     .write.parquet(landed))
+    lines = spark.read.parquet(landed)
+    before = (Window.partitionBy("export_file").orderBy("split")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    splits = (lines.groupBy("export_file", "split")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .select("export_file", "split", (F.coalesce(F.sum("lines").over(before), F.lit(0))
+                                               - F.col("first") + 1).alias("shift")))
+    if splits.count() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return (lines.join(splits, ["export_file", "split"])
+            .select("export_file", (F.col("place") + F.col("shift")).alias("line_no"),
+                    "received_at", "line"))
 
 
 def stream_jsonl_files(spark: SparkSession, folder: str,
                        files_per_batch: int | None = None) -> DataFrame:
     """The same numbered lines as ``read_jsonl_files``, as a stream of the
-    JSON Lines files landing in ``folder``."""
+    JSON Lines files landing in ``folder``. Each file is read whole, so files
+    of over 2 GB have to be loaded in a batch."""
     reader = spark.readStream.option("wholetext", "true").option("maxFileAge", EVERY_FILE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
@@ -102,6 +127,35 @@ def documents(lines: DataFrame, strict: bool = False, **fields: Column) -> DataF
             .where("_is_document").drop("_is_document"))
 
 
+class ParsedExport(NamedTuple):
+    """One parse of an export: its documents, and the lines that are none."""
+
+    documents: DataFrame
+    malformed: DataFrame
+
+
+def parse_export(lines: DataFrame, path: str, **fields: Column) -> ParsedExport:
+    """Parse an export once, for a load and its quarantine together.
+
+    Each position is stored once at ``path``, a new folder, in one part for
+    documents and one for the rest. ``documents`` has the columns that the
+    function of that name gives; ``malformed`` has the position, ``received_at``
+    and ``line``.
+    """
+    extra = {"_id": J.string_field("doc", "_id"), **fields}
+    is_document = F.coalesce("is_document", F.lit(False))
+    rows = parsed_lines(lines).select(
+        *POSITION, "received_at", *[expr.alias(name) for name, expr in extra.items()],
+        F.when(~is_document, F.col("line")).alias("_line"), is_document.alias("_is_document"))
+    carried = [F.first(name).alias(name) for name in rows.columns if name not in POSITION]
+    stored = rows.groupBy(*POSITION).agg(*carried)
+    stored.write.partitionBy("_is_document").parquet(path)
+    back = lines.sparkSession.read.schema(stored.schema).parquet(path)
+    return ParsedExport(
+        back.where("_is_document").drop("_line", "_is_document"),
+        back.where("NOT _is_document").select(*POSITION, "received_at", F.col("_line").alias("line")))
+
+
 def document_scan(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One row per distinct position whose line is a document:
     export_file, line_no, _id (top-level '_id' if a JSON string), line.
@@ -121,8 +175,12 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
            .where(~F.col("is_document"))
            .dropDuplicates(POSITION)
            .select("export_file", "line_no", "received_at", "line"))
-    # Only these rows are sent to the Python reason helper.
-    return bad.withColumn(
+    return with_reason(bad)
+
+
+def with_reason(malformed: DataFrame) -> DataFrame:
+    """Malformed lines with the ``reason``; only they are sent to the Python helper."""
+    return malformed.withColumn(
         "reason",
         F.when(J.is_blank_line("line"), F.lit("blank")).otherwise(malformed_reason("line")))
 
@@ -158,37 +216,36 @@ def type_guard(lines: DataFrame) -> DataFrame:
     return user_documents(lines).select("export_file", "line_no", "_id", "name", "email")
 
 
+def user_fields() -> dict[str, Column]:
+    """Type-guarded ``name`` and ``email`` of the parsed column ``doc``."""
+    return {"name": J.string_field("doc", "name"), "email": J.string_field("doc", "email")}
+
+
 def user_documents(lines: DataFrame) -> DataFrame:
     """Distinct documents with type-guarded ``name`` and ``email`` plus
     position, ``received_at`` and ``_id``: the input of the document branch."""
-    return documents(
-        lines,
-        name=J.string_field("doc", "name"),
-        email=J.string_field("doc", "email"),
-    )
+    return documents(lines, **user_fields())
 
 
-def typed_documents(lines: DataFrame) -> DataFrame:
-    """Whole user documents with typed columns, so that no one has to parse JSON.
+def typed_fields() -> dict[str, Column]:
+    """Typed columns for the fields of the parsed user document ``doc``.
 
     Values are taken as they are: nothing is repaired, and an absent key, a
     wrong type or an unreadable value gives null. The password hash is left
     out, and of the avatar only its size in bytes is kept.
     """
     picture = F.try_to_binary(J.string_at("doc", "avatar", "$binary", "base64"), F.lit("base64"))
-    return documents(
-        lines,
-        doc_id=J.document_id("doc"),
-        name=J.string_field("doc", "name"),
-        email=J.string_field("doc", "email"),
-        age=J.whole_number("doc", "age"),
-        city=J.string_at("doc", "address", "city"),
-        zip=J.string_at("doc", "address", "zip"),
-        tags=J.string_list("doc", "tags"),
-        source=J.string_field("doc", "source"),
-        updated_at=J.instant(J.string_at("doc", "updated_at", "$date")),
-        avatar_bytes=F.length(picture).cast("bigint"),
-    ).drop("_id", "received_at")
+    return {
+        "doc_id": J.document_id("doc"),
+        **user_fields(),
+        "age": J.whole_number("doc", "age"),
+        "city": J.string_at("doc", "address", "city"),
+        "zip": J.string_at("doc", "address", "zip"),
+        "tags": J.string_list("doc", "tags"),
+        "source": J.string_field("doc", "source"),
+        "updated_at": J.instant(J.string_at("doc", "updated_at", "$date")),
+        "avatar_bytes": F.length(picture).cast("bigint"),
+    }
 
 
 def field_type_census(lines: DataFrame) -> DataFrame:
