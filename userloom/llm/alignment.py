@@ -7,7 +7,7 @@ the whole corpus tells how well the one stands for the other.
 A token's end comes from the span that its tokenizer reports: characters for
 ``tokenizers``, bytes for ``sentencepiece``. Where several tokens share a character,
 or a byte stands for itself, the decoded bytes refine it. Both tokenizers work word
-by word (see ``words``), so each distinct word is aligned once for many texts.
+by word (see ``words``), so the distinct words of some megabytes are aligned once.
 """
 
 from __future__ import annotations
@@ -15,9 +15,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from array import array
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -32,110 +30,123 @@ from userloom.llm.tokens import BYTE_CHARS
 from userloom.llm.words import split_words
 
 ALIGNED_BYTES = 4 << 20
+# Distinct words that each tokenizer gets as one text.
+JOINED_WORDS = 20_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
-class AlignedWord(NamedTuple):
-    """Numbers of tokens, the groups as text, and the links as 64-bit numbers (see ``_link``)."""
-
-    n_a: int
-    n_b: int
-    groups: str
-    links: bytes
+class AlignedWords(NamedTuple):
+    """Words in the order of ``rank``, which gives the place of each word asked for.
 
+    Word ``w`` has ``n_a[w]`` and ``n_b[w]`` tokens, ``links[link_bounds[w]:link_bounds[w + 1]]``
+    (the first id in the upper 32 bits, the second in the lower) and its groups as text,
+    each with a semicolon at the end. It has none of these unless ``kept[w]``: both
+    tokenizers keep its bytes.
+    """
 
-def _link(a: int, b: int) -> int:
-    return a << 32 | b
+    rank: np.ndarray
+    kept: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    links: np.ndarray
+    link_bounds: np.ndarray
+    groups: pa.LargeStringArray
 
 
-class WordAligner:
+class Aligner:
     """Aligns words between a byte-level ``tokenizers`` file and a ``sentencepiece`` model."""
 
-    def __init__(self, byte_level: str, pieces: str, remembered: int = 150_000, longest: int = 64):
+    def __init__(self, byte_level: str, pieces: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True  # their strings in a text are then ordinary text
         self.b = SentencePieceProcessor(model_file=pieces)
+        size_a, size_b = self.a.get_vocab_size(), self.b.vocab_size()
         from_char = {chr(code): byte for byte, code in BYTE_CHARS.items()}
-        self.a_bytes = [bytes(from_char.get(c, ord(c) & 255) for c in self.a.id_to_token(i))
-                        for i in range(self.a.get_vocab_size())]
-        self.is_byte = [self.b.is_byte(i) for i in range(self.b.vocab_size())]
-        self.b_bytes = [bytes([int(p[3:-1], 16)]) if byte else p.replace("▁", " ").encode()
-                        for p, byte in zip(map(self.b.id_to_piece, range(self.b.vocab_size())), self.is_byte)]
-        self.remembered, self.longest = remembered, longest
-        self.known: dict[str, AlignedWord | None] = {}
-        self.earlier: dict[str, AlignedWord | None] = {}
-
-    def _ends_a(self, word: str, ids: list[int], spans: list[tuple[int, int]]) -> list[int]:
-        """Byte offset at which each token ends, from spans of characters."""
-        if word.isascii():
-            return [stop for _, stop in spans]
-        at_char = [0, *accumulate(len(c.encode()) for c in word)]
-        ends, end = [], 0
-        for n, (token, (_, stop)) in enumerate(zip(ids, spans)):
-            shared = n + 1 < len(spans) and spans[n + 1][0] < stop
-            end = end + len(self.a_bytes[token]) if shared else at_char[stop]
-            ends.append(end)
-        return ends
-
-    def _ends_b(self, pieces: list[tuple[int, int]]) -> list[int]:
-        """Byte offset at which each piece ends; the space before the word isn't in its spans."""
-        ends, end = [], 0
-        for piece, stop in pieces:
-            end = end + 1 if self.is_byte[piece] else stop + 1
-            ends.append(end)
-        return ends
-
-    def _align(self, word: str, ids: list[int], spans: list[tuple[int, int]],
-               pieces: list[tuple[int, int]]) -> AlignedWord | None:
-        whole = word.encode()
-        if (b"".join([self.b_bytes[p] for p, _ in pieces]) != whole
-                or b"".join([self.a_bytes[i] for i in ids]) != whole):
-            return None
-        ends_a, ends_b = self._ends_a(word, ids, spans), self._ends_b(pieces)
-        place_b = {end: n for n, end in enumerate(ends_b)}
-        groups, links, a, b = [], array("q"), 0, 0
-        for n, end in enumerate(ends_a):
-            m = place_b.get(end)
-            if m is not None:
-                groups.append(",".join(map(str, ids[a:n + 1])) + "|" + ",".join([str(p) for p, _ in pieces[b:m + 1]]))
-                links.append(_link(ids[n], pieces[m][0]))
-                a, b = n + 1, m + 1
-        return AlignedWord(len(ids), len(pieces), ";".join(groups) + ";", links.tobytes())
-
-    def words(self, words: list[str]) -> list[AlignedWord | None]:
-        """The alignment of each word, None where a tokenizer doesn't keep its bytes.
-
-        Each word begins with a space, which the second tokenizer adds by itself.
-        """
-        if len(self.known) > self.remembered:
-            self.known, self.earlier = {}, self.known
-        known, earlier, new = self.known, self.earlier, []
-        for word in words:
-            if word not in known:
-                if word in earlier:
-                    known[word] = earlier[word]
-                else:
-                    new.append(word)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            codes = self.a.encode_batch(part, add_special_tokens=False)
-            protos = self.b.encode([w[1:] for w in part], return_type="proto", num_threads=1)
-            for word, code, proto in zip(part, codes, protos):
-                known[word] = self._align(word, code.ids, code.offsets, [(p.id, p.end) for p in proto.pieces])
-        out = [known[word] for word in words]
-        for word in new:
-            if len(word) > self.longest:
-                del known[word]
-        return out
+        self.a_bytes = pa.array([bytes(from_char.get(c, ord(c) & 255) for c in self.a.id_to_token(i))
+                                 for i in range(size_a)], pa.large_binary())
+        self.is_byte = np.array([self.b.is_byte(i) for i in range(size_b)])
+        self.b_bytes = pa.array([bytes([int(p[3:-1], 16)]) if byte else p.replace("▁", " ").encode()
+                                 for p, byte in zip(map(self.b.id_to_piece, range(size_b)), self.is_byte)],
+                                pa.large_binary())
+        # Each id as text within its group, and at the end of its part of the group.
+        self.texts = pa.array([f"{i}{mark}" for size, last in ((size_a, "|"), (size_b, ";"))
+                               for i in range(size) for mark in (",", last)], pa.large_string())
+
+    def _ends_a(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
+        """Ids of ``text``, the byte offset at which each ends, and their decoded bytes."""
+        code = self.a.encode(text, add_special_tokens=False)
+        ids, spans = np.array(code.ids, "i8"), np.array(code.offsets, "i8").reshape(-1, 2)
+        decoded, refined = _decoded(self.a_bytes, ids)
+        shared = np.append(spans[1:, 0] < spans[:-1, 1], False)[:len(ids)]
+        return ids, np.where(shared, refined, _byte_offsets(text)[spans[:, 1]]), decoded
+
+    def _ends_b(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
+        """As ``_ends_a``; the model adds the space before ``text``, which its spans leave out."""
+        pieces = self.b.encode(text[1:], return_type="proto").pieces
+        ids = np.array([p.id for p in pieces], "i8")
+        decoded, refined = _decoded(self.b_bytes, ids)
+        return ids, np.where(self.is_byte[ids], refined, np.array([p.end for p in pieces], "i8") + 1), decoded
+
+    def _align(self, words: list[str]) -> list[tuple]:
+        """The fields of ``AlignedWords`` from ``kept`` on, for words whose tokens stay apart when joined."""
+        text = "".join(words)
+        whole = text.encode()
+        (a, ends_a, bytes_a), (b, ends_b, bytes_b) = self._ends_a(text), self._ends_b(text)
+        if bytes_a != whole or bytes_b != whole:
+            if len(words) > 1:
+                return [row for word in words for row in self._align([word])]
+            zero = np.zeros(1, "i8")
+            return [(np.array([False]), zero, zero, zero[:0], zero, pa.array([""], pa.large_string()))]
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        last_a, last_b = np.searchsorted(ends_a, cuts), np.searchsorted(ends_b, cuts)
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        sizes = [np.diff(np.searchsorted(e, word_ends, "right"), prepend=0) for e in (ends_a, ends_b, cuts)]
+        # The tokens of a group stand together: first those of A, then those of B.
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        codes = np.empty(len(a) + len(b), "i8")
+        codes[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = 2 * a + np.isin(ends_a, cuts, assume_unique=True)
+        codes[np.arange(len(b)) + (last_a + 1)[group_b]] = 2 * (len(self.a_bytes) + b) + np.isin(
+            ends_b, cuts, assume_unique=True)
+        texts = self.texts.take(pa.array(codes))
+        bounds = np.frombuffer(texts.buffers()[1], "i8")[np.append(0, np.cumsum(sizes[0] + sizes[1]))]
+        groups = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(bounds), texts.buffers()[2])
+        return [(np.ones(len(words), bool), *sizes[:2], a[last_a] << 32 | b[last_b], sizes[2], groups)]
+
+    def align(self, words: list[str]) -> AlignedWords:
+        """The alignment of distinct words that each begin with a space."""
+        # White space at an edge would join that of the neighbour.
+        alone = np.array([w[1:] != w[1:].strip() or len(w) < 2 for w in words], bool)
+        order = np.argsort(alone, kind="stable")
+        together = int((~alone).sum())
+        parts = [order[n:min(n + JOINED_WORDS, together)] for n in range(0, together, JOINED_WORDS)]
+        parts += [order[n:n + 1] for n in range(together, len(words))]
+        found = [row for part in parts for row in self._align([words[n] for n in part])]
+        kept, n_a, n_b, links, link_sizes = (np.concatenate(c) for c in list(zip(*found))[:5])
+        rank = np.empty(len(words), "i8")
+        rank[order] = np.arange(len(words))
+        return AlignedWords(rank, kept, n_a, n_b, links, np.append(0, np.cumsum(link_sizes)),
+                            pa.concat_arrays([row[5] for row in found]))
+
+
+def _decoded(table: pa.LargeBinaryArray, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The joined bytes of ``ids``, and where those of each end."""
+    found = table.take(pa.array(ids))
+    return (found.buffers()[2] or pa.py_buffer(b"")).to_pybytes(), np.frombuffer(found.buffers()[1], "i8")[1:len(ids) + 1]
+
+
+def _byte_offsets(text: str) -> np.ndarray:
+    """The byte offset of each character of ``text``, and of its end."""
+    data = np.frombuffer(text.encode(), "u1")
+    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
 
 
 @functools.lru_cache(maxsize=1)
-def aligner(byte_level: str, pieces: str) -> WordAligner:
+def aligner(byte_level: str, pieces: str) -> Aligner:
     """This process's aligner for two tokenizer files."""
-    return WordAligner(byte_level, pieces)
+    return Aligner(byte_level, pieces)
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -144,10 +155,10 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def _group_texts(groups: list[str], numbers: np.ndarray, bounds: np.ndarray, used: np.ndarray,
+def _group_texts(groups: pa.LargeStringArray, numbers: np.ndarray, bounds: np.ndarray, used: np.ndarray,
                  digest: bool) -> pa.Array:
     """The groups of each text as one string, or their SHA-256; '' for a text that isn't used."""
-    joined = pa.array(groups, pa.large_string()).take(pa.array(numbers))
+    joined = groups.take(pa.array(numbers))
     ends = np.frombuffer(joined.buffers()[1], "i8")
     data = memoryview(joined.buffers()[2] or b"")
     parts = [data[a:b - 1] if use else b"" for a, b, use in
@@ -167,25 +178,20 @@ def _aligned_parts(docs: DataFrame, byte_level: str, pieces: str, digest: bool)
     def row(part: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("text")
         words = split_words(pc.binary_join_element_wise(" ", texts, ""))
-        found = aligner(byte_level, pieces).words(words.distinct.to_pylist())
-        whole = np.array([f is not None for f in found])
-        found = [f or AlignedWord(0, 0, "", b"") for f in found]
-        links = np.frombuffer(b"".join(f.links for f in found), "i8")
-        sizes = np.array([len(f.links) // 8 for f in found], "i8")
-        used = (_sums(~whole[words.numbers], words.bounds) == 0) & (pc.binary_length(texts).to_numpy() > 0)
-        in_use = np.repeat(used, np.diff(words.bounds))
-        uses = np.bincount(words.numbers[in_use], minlength=len(found))
-        pairs, places = np.unique(links, return_inverse=True)
-        totals = np.zeros(len(pairs), "i8")
-        np.add.at(totals, places, np.repeat(uses, sizes))
-        count = {name: _sums(np.array(values, "i8")[words.numbers], words.bounds) * used for name, values in
-                 (("n_a", [f.n_a for f in found]), ("n_b", [f.n_b for f in found]), ("n_links", sizes))}
+        found = aligner(byte_level, pieces).align(words.distinct.to_pylist())
+        numbers, bounds = found.rank[words.numbers], words.bounds
+        used = (_sums(~found.kept[numbers], bounds) == 0) & (pc.binary_length(texts).to_numpy() > 0)
+        uses = np.bincount(numbers[np.repeat(used, np.diff(bounds))], minlength=len(found.kept))
+        sizes = np.diff(found.link_bounds)
+        pairs, places = np.unique(found.links, return_inverse=True)
+        totals = np.bincount(places, np.repeat(uses, sizes), len(pairs)).astype("i8")
+        count = {name: _sums(values[numbers], bounds) * used
+                 for name, values in (("n_a", found.n_a), ("n_b", found.n_b), ("n_links", sizes))}
         columns = {
             "doc_id": batch.column("doc_id"), **count,
-            "groups": _group_texts([f.groups for f in found], words.numbers, words.bounds, used, digest),
-            "used": used, "word_bounds": words.bounds.astype("i8"), "words": words.numbers.astype("i4"),
-            "pair_bounds": np.append(0, np.cumsum(sizes)), "word_pairs": places.astype("i4"),
-            "pairs": pairs, "uses": totals}
+            "groups": _group_texts(found.groups, numbers, bounds, used, digest),
+            "used": used, "word_bounds": bounds.astype("i8"), "words": numbers.astype("i4"),
+            "pair_bounds": found.link_bounds, "word_pairs": places.astype("i4"), "pairs": pairs, "uses": totals}
         one = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in columns.values()]
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *one], ["part", *columns])
 
