@@ -267,3 +267,22 @@ def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, 3), (1, None, "<article>x</article>", 3)],
                                   "page_id long, url string, html string, n_chars int")
     assert sorted((r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect()) == [("", 0), ("x", 1)]
+
+
+def test_article_text_around_foreign_elements():
+    # Made-up pages.
+    cases = {"<p>Before.</p><svg/><p>After.</p>": "Before.\n\nAfter.", "<p>A<svg a='1' /> b</p>": "A b",
+             "<p>If <math><mi>x</mi><annotation>tex</annotation></math> holds.</p>": "If x holds.",
+             "<p><a href='/x'>All of this is a link.</a></p>": "All of this is a link.",
+             "<h2 class='related-work'>Related work</h2><p>Text.</p>": "Related work\n\nText.",
+             "<p>One.</p><svg><text>drawn</text></svg><p>Two.</p>": "One.\n\nTwo."}
+    for page, text in cases.items():
+        assert main_text.main_text(f"<article>{page}</article>") == text
+
+
+def test_the_share_of_good_documents_to_lose_sets_the_threshold():
+    rng = np.random.default_rng(1)
+    good = np.arange(400) % 2 == 0
+    model = quality.fit_ranking(rng.normal(good[:, None] * 1.0, 1.0, (400, len(quality.FEATURES))), good)
+    for lost in (0.0, 0.1, 0.5):
+        assert abs((model.good_scores < model.threshold(lost)).mean() - lost) < 0.03

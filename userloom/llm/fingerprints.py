@@ -143,8 +143,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``
     (likeness to the edited text and to the next document).
 
-    Null texts count as empty. Rows with equal ids are ordered by text, rows
-    without one come first.
+    Null texts count as empty. Rows with equal ids are ordered by a hash of
+    the text, rows without one come first.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = (f"doc_id {id_type}, n_chars bigint, edited_sha256 string, fingerprint string, "
@@ -176,7 +176,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             yield edge("last", *held)
 
     names = [part.split()[0] for part in schema.split(", ")] + ["shard", "side", "text"]
-    ordered = documents_text(docs).repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # The cuts between ranges are drawn from ids and hashes, so no text goes to the driver.
+    ordered = (documents_text(docs).withColumn("hash", F.xxhash64("text")).repartitionByRange("doc_id", "hash")
+               .sortWithinPartitions("doc_id", "hash", "text").drop("hash"))
     found = written(ordered.mapInArrow(inner, schema + ", shard int, side string, text string"), "compared")
     # The rest is one row for each partition: its last document meets the next one's first.
     shards = found.where("side = 'first'").select("shard")

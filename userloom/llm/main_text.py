@@ -21,7 +21,7 @@ from userloom.llm.batches import map_batches
 from userloom.llm.quality import FUNCTION_WORDS
 
 # Elements whose content is never text to read.
-UNREAD = ("script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas",
+UNREAD = ("script", "style", "noscript", "template", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas",
           "textarea", "select", "title")
 # Elements that hold what stands around an article.
 AROUND = frozenset("nav header footer aside form dialog menu button fieldset".split())
@@ -30,6 +30,7 @@ BLOCKS = frozenset((
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol "
     "optgroup option p pre section summary table tbody td tfoot th thead tr ul").split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 MAIN = frozenset(("article", "main"))
 # Words in class, id or role that name what stands around an article.
 ASIDE = re.compile(
@@ -39,7 +40,8 @@ ASIDE = re.compile(
     r"complementary|contentinfo|search\w*|pagination|pager|toolbar|skip-link|site-?header|page-?header|"
     r"top-?bar)(?:$|[\s_-])", re.I)
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(" + "|".join(UNREAD) +
+# Of these elements, only those of drawings and formulas can close themselves.
+_HIDDEN = re.compile(r"<(?:svg|annotation(?:-xml)?)(?:\s[^>]*)?/>|<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(" + "|".join(UNREAD) +
                      r")(?=[\s/>])[^>]*+>(?:.*?</\1\s*>|.*\Z)", re.I | re.S)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[!?/a-zA-Z][^<>]*\Z")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -93,7 +95,8 @@ def blocks(page: str) -> list[tuple[str, int, bool, bool]]:
             if name == "p" and stack and stack[-1][0] == "p":  # an open paragraph ends here
                 stack.pop()
                 around, main = stack[-1][1:] if stack else (False, False)
-            named = tag[3] and name not in ("html", "body") and (
+            # A heading in the article may be called "related-work".
+            named = tag[3] and name not in ("html", "body") and not (main and name in HEADINGS) and (
                 any(ASIDE.search(_LAYOUT.sub("", n.strip("\"'"))) for n in _NAMES.findall(tag[3]))
                 or _CONCEALED.search(tag[3]))
             # A heading group inside the article belongs to it.
@@ -113,7 +116,7 @@ def _reads_as_text(text: str) -> bool | None:
 
 def _first_pass(text: str, linked: int, around: bool, main: bool, known: bool = True) -> bool | None:
     """``known`` tells whether the page is in a language of the function words."""
-    if around or linked > LINKED * len(text) and not (main and linked < 0.8 * len(text)):
+    if around or linked > LINKED * len(text) and not main:
         return False
     if main:
         return True

@@ -75,6 +75,7 @@ class QualityModel:
     slope: float
     offset: float
     good_scores: np.ndarray
+    bad_scores: np.ndarray
 
     def score(self, values: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; higher means a good document is likelier."""
@@ -82,11 +83,16 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * ranks + self.offset, -30, 30)))
 
     def threshold(self, lost: float) -> float:
-        """The score under which a share ``lost`` of the known good documents lies.
+        """A score under which a share ``lost`` of the known good documents lies.
 
-        It is at most 0.5: a document that is likelier good than bad is never under it.
+        Any score between that quantile and the known bad document next below it would
+        do; the middle leaves room for good documents that weren't labelled.
         """
-        return min(float(np.quantile(self.good_scores, lost)), 0.5) if len(self.good_scores) else 0.0
+        if not len(self.good_scores):
+            return 0.0
+        quantile = float(np.quantile(self.good_scores, lost))
+        below = self.bad_scores[self.bad_scores < quantile]
+        return (quantile + float(below.max(initial=0.0))) / 2
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 25) -> np.ndarray:
@@ -116,16 +122,16 @@ def fit_ranking(values: np.ndarray, good: np.ndarray, pairs_each: int = 20,
     yes, no = x[good], x[~good]
     share = (good.sum() + 1) / (len(good) + 2)
     if not len(yes) or not len(no):
-        model = QualityModel(mean, scale, np.zeros(len(mean)), 0.0, np.log(share / (1 - share)), np.array([]))
+        model = QualityModel(mean, scale, np.zeros(len(mean)), 0.0, np.log(share / (1 - share)), *[np.array([])] * 2)
     else:
         rng, n = np.random.default_rng(seed), pairs_each * min(len(yes), len(no))
         better, worse = (np.resize(rng.permutation(len(side)), n) for side in (yes, no))
         weights = _logistic(yes[better] - no[worse], np.ones(n), penalty * pairs_each)
         ranks = np.stack([x @ weights, np.ones(len(x))], axis=1)
         slope, offset = _logistic(ranks, good.astype(float), 1e-3)
-        model = QualityModel(mean, scale, weights, max(slope, 0.0), offset, np.array([]))
+        model = QualityModel(mean, scale, weights, max(slope, 0.0), offset, *[np.array([])] * 2)
     return QualityModel(mean, scale, model.weights, model.slope, model.offset,
-                        np.sort(model.score(values[good])) if len(yes) else np.array([]))
+                        *(np.sort(model.score(values[side])) if side.any() else np.array([]) for side in (good, ~good)))
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
