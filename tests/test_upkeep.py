@@ -14,6 +14,7 @@ from tests import plain_rules as PY
 from tests.conftest import folder, rows_of
 from tests.test_changes import _by_doc, _events, _snapshot
 from userloom import folder_jobs as FJ
+from userloom.functions import jsontypes as J
 from userloom.operators.changes import EVENT_COLUMNS, STATE_COLUMNS, apply_document_changes
 from userloom.operators.field_changes import document_field_changes
 from userloom.operators.resync import exported_users, user_corrections
@@ -84,6 +85,24 @@ def test_field_changes_compare_json_values(spark):
                    (5, "_id", "added")}
 
 
+@pytest.mark.parametrize(("one", "other", "equal"), [
+    ("0.0000001", "1e-7", True), ("[0.00001]", "[1e-5]", True), ("12345678901234567890.5", "1234567890123456789.05E+1", True),
+    ("[10000000]", "[1e7]", True), ("-0.0", "0", True), ('{"a": [1.10]}', '{"a":[ 11e-1 ]}', True), ("1e400", "10e399", True),
+    ("1", '"1"', False), ("[1]", '["n1e0"]', False), ("1", "-1", False), ("0.1", "0.10000000000000000001", False),
+    ('"a\\u00e9"', '"aé"', True)])
+def test_numbers_are_equal_in_any_spelling(spark, one, other, equal):
+    texts = [f'{{"_id": "d", "v": {v}}}' for v in (one, other)]  # made up for the test
+    found = [r.f for r in spark.createDataFrame([(t,) for t in texts], "line string").select(
+        J.field_digests(J.parse(J.marked("line"))).alias("f")).collect()]
+    assert all(set(f) == {"_id", "v"} for f in found) and (found[0]["v"] == found[1]["v"]) == equal
+
+
+def test_marked_text_is_json_only_if_the_text_is(spark):
+    texts = ["{1: 2}", '{"a": 01}', '{"a": 1.}', '{"a": +1}', '{"a": 1 2}', '{"a": --1}', '{"a": "b}', '{"a": 1, "a": 2}', '{"a": -}', ""]
+    rows = spark.createDataFrame([(t,) for t in texts], "line string").select(J.parse(J.marked("line")).alias("d"))
+    assert rows.where("d IS NOT NULL").count() == 0
+
+
 @pytest.mark.parametrize("name", SCALES)
 def test_replay(spark, data_dir, name):
     path = folder(data_dir, name)

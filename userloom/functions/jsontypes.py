@@ -174,22 +174,41 @@ def instant(text: Column) -> Column:
     return F.when(text.rlike(parts), F.concat(F.regexp_extract(text, parts, 1), offset).try_cast("timestamp"))
 
 
-def canonical(value: Column) -> Column:
-    """Text that is equal for equal JSON values: strings decoded, keys in order,
-    numbers without trailing zeros.
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
-    A number written with an exponent or over 38 digits is compared as a
-    double. Inside an array or object, one of ten million and more that is
-    written with an exponent differs from the same number written out.
+
+def marked(line: Column | str) -> Column:
+    """JSON text in which equal values are equal texts, whatever their spelling.
+
+    Each string, key or value, gets an "s" in front. Each number becomes an array of
+    one string: "n", its digits without zeros at either end, and the power of ten, so
+    that 1e-7 and 0.0000001 agree at every depth and length. Text that isn't JSON
+    stays so: an array cannot be a key.
     """
-    double = F.try_variant_get(value, "$", "double")
-    # Whole doubles end in ".0" in JSON text; string literals are passed over.
-    text = F.regexp_replace(F.to_json(value), rf"({_JSON_STRING})|\.0(?![0-9])", "$1")
-    whole = (F.schema_of_variant(value) == "DOUBLE") & (double == F.floor(double)) & (F.abs(double) < 1e37)
-    return F.when(whole, double.cast("decimal(38,0)").cast("string")).otherwise(text)
+    def token(text: Column) -> Column:
+        part = lambda n: F.regexp_extract(text, r"^-?(\d+)(?:\.(\d+))?(?:[eE]([+-]?\d+))?$", n)
+        significant = F.ltrim(F.concat(part(1), part(2)), F.lit("0"))
+        digits = F.rtrim(significant, F.lit("0"))
+        power = (F.coalesce(part(3).try_cast("decimal(38,0)"), F.lit(0)) - F.length(part(2))
+                 + F.length(significant) - F.length(digits))
+        number = F.when(digits == "", "0").otherwise(
+            F.concat(F.when(text.startswith("-"), "-").otherwise(""), digits, F.lit("e"), power.cast("string")))
+        return (F.when(text.rlike(f"^{_NUMBER}$"), F.concat(F.lit('["n'), number, F.lit('"]')))
+                .when(text.startswith('"') & (F.length(text) > 1), F.concat(F.lit('"s'), F.substring(text, 2, 2**31 - 1)))
+                .otherwise(text))
+
+    tokens = F.regexp_extract_all(_col(line), F.lit(rf'(?s)({_JSON_STRING}|{_NUMBER}|[^"0-9-]++|.)'), 1)
+    return F.array_join(F.transform(tokens, token), "")
+
+
+def marked_string(doc: Column | str, key: str) -> Column:
+    """``string_field`` of a document parsed from ``marked`` text."""
+    return F.substring(string_field(doc, f"s{key}"), 2, 2**31 - 1)
 
 
 def field_digests(doc: Column | str) -> Column:
-    """Each top-level key with a digest of its value; null if not an object."""
+    """Each top-level key with a digest of its value, of a document parsed from
+    ``marked`` text; null if it is no object."""
     fields = F.try_variant_get(_col(doc), "$", "map<string,variant>")
-    return F.transform_values(fields, lambda _, value: F.md5(F.coalesce(canonical(value), F.lit("null"))))
+    digests = F.transform_values(fields, lambda _, value: F.md5(F.coalesce(F.to_json(value), F.lit("null"))))
+    return F.transform_keys(digests, lambda key, _: F.substring(key, 2, 2**31 - 1))

@@ -21,15 +21,15 @@ def document_field_changes(lines: DataFrame, events: DataFrame) -> DataFrame:
     The state before an event is the document's previous event, or the exported
     document if there is none. A delete, a null text and anything that isn't a
     document have no fields. ``change`` is added, removed or altered. Values
-    are compared as JSON values (see ``jsontypes.canonical``). ``events`` may hold
+    are compared as JSON values (see ``jsontypes.marked``). ``events`` may hold
     redeliveries.
 
     A document's events are ordered in two steps, within each hour and then
     over one summary per hour, so that no task sorts a much changed document.
     """
-    exported = (parsed_lines(lines)
-                .select(F.coalesce(J.string_field("doc", "_id"), F.lit("")).alias("doc_id"),
-                        (F.col("is_document") & J.string_field("doc", "_id").isNotNull()).alias("keyed"),
+    exported = (parsed_lines(lines, marked=True)
+                .select(F.coalesce(J.marked_string("doc", "_id"), F.lit("")).alias("doc_id"),
+                        (F.col("is_document") & J.marked_string("doc", "_id").isNotNull()).alias("keyed"),
                         "export_file", "line_no", J.field_digests("doc").alias("fields"))
                 .groupBy("doc_id")
                 .agg(F.max_by("fields", F.when(F.col("keyed"), F.struct("export_file", "line_no")))
@@ -38,7 +38,7 @@ def document_field_changes(lines: DataFrame, events: DataFrame) -> DataFrame:
                 .select(F.lit(None).cast("bigint").alias("change_id"), "doc_id",
                         F.lit(None).cast("string").alias("op"),
                         F.lit(None).cast("timestamp").alias("cluster_time"), "fields"))
-    parsed = parsed_lines(events.withColumnRenamed("doc", "line"))
+    parsed = parsed_lines(events.withColumnRenamed("doc", "line"), marked=True)
     fields = F.when(F.col("is_document") & (F.col("op") != "delete"), J.field_digests("doc"))
     changed = (parsed.select("change_id", "doc_id", "op", "cluster_time", fields.alias("fields"))
                .dropDuplicates(["change_id"]))

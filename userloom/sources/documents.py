@@ -86,11 +86,12 @@ def stream_jsonl_files(spark: SparkSession, folder: str,
     return _numbered_lines(reader.format("text").load(folder))
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame, marked: bool = False) -> DataFrame:
     """Every input row with ``doc`` (the parsed VARIANT, null if the text does
     not start with valid JSON) and ``is_document`` (exactly one object, no
-    repeated key)."""
-    doc = J.parse("line")
+    repeated key). With ``marked``, ``doc`` is for comparing values: see
+    ``jsontypes.marked``."""
+    doc = J.parse(J.marked("line") if marked else "line")
     return (lines
             .withColumn("doc", doc)
             .withColumn("is_document", J.is_single_object("line", F.col("doc"))))
