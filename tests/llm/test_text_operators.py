@@ -285,4 +285,4 @@ def test_the_share_of_good_documents_to_lose_sets_the_threshold():
     good = np.arange(400) % 2 == 0
     model = quality.fit_ranking(rng.normal(good[:, None] * 1.0, 1.0, (400, len(quality.FEATURES))), good)
     for lost in (0.0, 0.1, 0.5):
-        assert abs((model.good_scores < model.threshold(lost)).mean() - lost) < 0.03
+        assert abs((model.good_scores < model.threshold(lost)).mean() - lost) < 0.01

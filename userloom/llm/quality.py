@@ -67,7 +67,7 @@ def with_features(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Ranking weights, their calibration to a probability and known good scores."""
+    """Ranking weights, their calibration to a probability and the scores of known documents."""
 
     mean: np.ndarray
     scale: np.ndarray
@@ -85,14 +85,14 @@ class QualityModel:
     def threshold(self, lost: float) -> float:
         """A score under which a share ``lost`` of the known good documents lies.
 
-        Any score between that quantile and the known bad document next below it would
-        do; the middle leaves room for good documents that weren't labelled.
+        Any score between that quantile and the known document next below it would do;
+        the middle leaves room for good documents that weren't labelled.
         """
         if not len(self.good_scores):
             return 0.0
         quantile = float(np.quantile(self.good_scores, lost))
-        below = self.bad_scores[self.bad_scores < quantile]
-        return (quantile + float(below.max(initial=0.0))) / 2
+        known = np.concatenate([self.good_scores, self.bad_scores])
+        return (quantile + float(known[known < quantile].max(initial=0.0))) / 2
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 25) -> np.ndarray:
