@@ -15,12 +15,19 @@ from tests.conftest import folder, rows_of
 from tests.test_changes import _by_doc, _events, _snapshot
 from userloom import folder_jobs as FJ
 from userloom.functions import jsontypes as J
-from userloom.operators.changes import EVENT_COLUMNS, STATE_COLUMNS, apply_document_changes
+from userloom.operators.changes import (
+    EVENT_COLUMNS,
+    STATE_COLUMNS,
+    STATE_SCHEMA,
+    apply_document_changes,
+    merge_changes,
+)
 from userloom.operators.field_changes import document_field_changes
 from userloom.operators.resync import exported_users, user_corrections
 from userloom.plans import upkeep as U
 from userloom.session import scratch_path
 from userloom.sinks import warehouse as W
+from userloom.sinks.keyed import create_keyed, merge_keyed, read_keyed
 from userloom.sources.documents import LINES_SCHEMA
 
 SCALES = ["odd", "sf0.01"]
@@ -170,7 +177,7 @@ def test_resync(spark, data_dir, name):
     got = U.resync_document_users(spark, lines, state, quarantine, scratch_path(spark, "report"))
     assert rows_of(got) == sorted(expected, key=repr)
     assert W.read_table(spark, quarantine).count() == len({b[:2] for b in bad})
-    after = W.read_table(spark, state)
+    after = read_keyed(spark, state, STATE_SCHEMA)
     assert after.columns == STATE_COLUMNS
     assert rows_of(after.where("live").select("doc_id", "name", "email")) == sorted(
         ((k, *u) for k, u in truth.items()), key=repr)
@@ -245,3 +252,27 @@ def test_publish_only_what_passes(spark):
     assert publish(good[:5]) == (set(), True, good[:5])
     assert publish([]) == ({"rows"}, False, good[:5])
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_documents(spark, tmp_path):
+    # Made-up documents and one change.
+    path, at = str(tmp_path / "keyed"), dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"d{n}", "N", "n@b.c", n, None, None, True) for n in range(400)]
+    create_keyed(spark.createDataFrame(rows, STATE_SCHEMA), path, buckets=16)
+    files = lambda: {f.relative_to(tmp_path): f.stat().st_mtime_ns for f in tmp_path.rglob("*.parquet")}
+    before = files()
+    event = spark.createDataFrame([(1, "d7", "update", at, at, '{"_id": "d7", "name": "New", "email": "new@b.c"}')] * 2,
+                                  "change_id bigint, doc_id string, op string, cluster_time timestamp, received_at timestamp, doc string")
+    for _ in range(2):  # the same batch again changes no row
+        merge_keyed(spark, path, STATE_SCHEMA, event, merge_changes)
+        after = files()
+        assert len({f.parent for f in before}) == 16
+        assert len({f.parent for f, _ in set(before.items()) ^ set(after.items())}) == 1
+        found = {r.doc_id: r.name for r in read_keyed(spark, path, STATE_SCHEMA).collect()}
+        assert found == {r[0]: "New" if r[0] == "d7" else "N" for r in rows}
+    merge_keyed(spark, path, STATE_SCHEMA, event.where("false"), merge_changes)
+    assert files() == after
+    create_keyed(spark.createDataFrame([], STATE_SCHEMA), f"{path}-new")
+    assert read_keyed(spark, f"{path}-new", STATE_SCHEMA).count() == 0
+    merge_keyed(spark, f"{path}-new", STATE_SCHEMA, event, merge_changes)
+    assert [r.name for r in read_keyed(spark, f"{path}-new", STATE_SCHEMA).collect()] == ["New"]

@@ -31,6 +31,7 @@ from userloom.session import dealt_out, scratch_path, table_path
 from userloom.sinks import relational as SR
 from userloom.sinks import warehouse as W
 from userloom.sinks.evolving import load_schema_autodetect as load_autodetected
+from userloom.sinks.keyed import create_keyed, merge_keyed, read_keyed
 from userloom.sinks.preview import preview_lines as render_preview
 from userloom.sources import documents as D
 from userloom.sources import relational as REL
@@ -286,16 +287,15 @@ def upsert_document_users(spark: SparkSession, folder: str) -> DataFrame:
     """
     target = scratch_path(spark, "document-users")
     state = _keyed_state(spark, folder)
-    W.load_overwrite(CH.live_users(W.read_table(spark, state)), target)
+    W.load_overwrite(CH.live_users(read_keyed(spark, state, CH.STATE_SCHEMA)), target)
     return W.read_table(spark, target)
 
 
 def _keyed_state(spark: SparkSession, folder: str) -> str:
     """Path of the keyed table: the snapshot with the change feed merged in."""
     state = scratch_path(spark, "document-users-state")
-    W.load_overwrite(CH.snapshot_state(export_lines(spark, folder)), state)
-    merged = CH.merge_changes(W.read_table(spark, state), delivered_change_events(spark, folder))
-    W.load_overwrite(merged, state)
+    create_keyed(CH.snapshot_state(export_lines(spark, folder)), state)
+    merge_keyed(spark, state, CH.STATE_SCHEMA, delivered_change_events(spark, folder), CH.merge_changes)
     return state
 
 

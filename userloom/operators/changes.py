@@ -211,6 +211,8 @@ def document_version_history(lines: DataFrame, events: DataFrame) -> DataFrame:
 # Warehouse table of document users keyed by doc_id ----------------------------
 
 STATE_COLUMNS = ["doc_id", "name", "email", "age", "version_time", "version_change_id", "live"]
+STATE_SCHEMA = ("doc_id string, name string, email string, age bigint, version_time timestamp, "
+                "version_change_id bigint, live boolean")
 
 
 def users_from_docs(docs: DataFrame, seed: int = 42,

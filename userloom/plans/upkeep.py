@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from userloom.functions import rules as R
 from userloom.operators import erasure as E
+from userloom.operators.changes import STATE_SCHEMA
 from userloom.operators.replay import replayed_lines
 from userloom.operators.resync import apply_corrections, exported_users, user_corrections
 from userloom.plans.jobs import USERS_TABLE_SCHEMA, write_quarantine
+from userloom.sinks.keyed import merge_keyed, read_keyed
 from userloom.sinks.warehouse import StagedTable, load_overwrite, read_table
 from userloom.sources import DOCUMENTS
 from userloom.sources.documents import POSITION
@@ -47,10 +49,10 @@ def resync_document_users(spark: SparkSession, lines: DataFrame, state: str, qua
     stored at ``report``; a second run finds none.
     """
     write_quarantine(lines, quarantine)
-    held = read_table(spark, state)
+    held = read_keyed(spark, state, STATE_SCHEMA)
     load_overwrite(user_corrections(held, exported_users(lines)), report)
     corrections = read_table(spark, report)
-    load_overwrite(apply_corrections(held, corrections), state)
+    merge_keyed(spark, state, STATE_SCHEMA, corrections, apply_corrections)
     return corrections
 
 

@@ -11,6 +11,7 @@ from userloom.functions.malformed import malformed_reason
 from userloom.operators import changes as CH
 from userloom.operators.clean import clean_document_users
 from userloom.session import EVERY_FILE
+from userloom.sinks.keyed import create_keyed, merge_keyed, read_keyed
 from userloom.sinks.warehouse import path_exists
 from userloom.sources.documents import POSITION
 
@@ -104,70 +105,32 @@ def ingested_users(spark: SparkSession, target: str) -> DataFrame:
 
 # Change upsert ------------------------------------------------------------------
 
-def _state_versions(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
-
-
-def _state_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
-
-
-def initialize_keyed_users(spark: SparkSession, lines: DataFrame, state_root: str,
+def initialize_keyed_users(spark: SparkSession, lines: DataFrame, state: str,
                            seed: int = 42) -> None:
-    """Start the keyed table as the cleaned snapshot (version -1)."""
-    CH.snapshot_state(lines, seed).write.mode("overwrite").parquet(_state_path(state_root, -1))
-
+    """Start the keyed table as the cleaned snapshot."""
+    create_keyed(CH.snapshot_state(lines, seed), state)
 
-def _remove_version(spark: SparkSession, root: str, version: int) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(_state_path(root, version))
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
-
-def stream_change_upsert(spark: SparkSession, events: DataFrame, state_root: str,
+def stream_change_upsert(spark: SparkSession, events: DataFrame, state: str,
                          checkpoint: str, seed: int = 42, once: bool = True):
     """Merge each micro-batch of change events into the keyed users table.
 
-    Batch N reads the newest complete version before N and writes version
-    N; a replayed batch rewrites the same version from the same input, so a
-    restart neither loses nor repeats a merge. Late events never override a
-    newer version, and redelivered events change nothing. Versions this run
-    wrote are removed once two newer ones exist, so readers of the previous
-    version are not cut off.
+    A batch rewrites only the buckets of the documents it changes. Late events
+    never override a newer version, and redelivered events change nothing, so a
+    batch replayed after a restart neither loses nor repeats a merge.
     """
-    written: list[int] = []
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = [v for v in _state_versions(spark, state_root) if v < batch_id]
-        if not previous:
-            raise RuntimeError(f"no keyed table under {state_root}; "
-                               "start it with initialize_keyed_users")
-        state = spark.read.parquet(_state_path(state_root, previous[-1]))
-        merged = CH.merge_changes(state, batch, seed)
-        merged.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
-        written.append(batch_id)
-        for old in written[:-2]:
-            _remove_version(spark, state_root, old)
-        del written[:-2]
+    if not path_exists(spark, state):
+        raise RuntimeError(f"no keyed table at {state}; start it with initialize_keyed_users")
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_keyed(spark, state, CH.STATE_SCHEMA, batch, lambda held, new: CH.merge_changes(held, new, seed))
 
     return _run(events.writeStream.foreachBatch(merge), checkpoint, once)
 
 
-def keyed_users(spark: SparkSession, state_root: str) -> DataFrame:
-    """Published rows of the newest complete version of the keyed table."""
-    latest = _state_versions(spark, state_root)[-1]
-    return CH.live_users(spark.read.parquet(_state_path(state_root, latest)))
+def keyed_users(spark: SparkSession, state: str) -> DataFrame:
+    """Published rows of the keyed table."""
+    return CH.live_users(read_keyed(spark, state, CH.STATE_SCHEMA))
 
 
 # Running counters ---------------------------------------------------------------
