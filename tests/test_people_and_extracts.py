@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import json
 import os
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import plain_rules as PY
-from tests.conftest import folder
+from tests.conftest import folder, rows_of
 from userloom import folder_jobs as FJ
 from userloom.operators.email_repairs import suggest_email_repairs
 from userloom.sources.documents import LINES_SCHEMA, typed_documents
@@ -78,3 +79,22 @@ def test_email_repairs(spark):
     got = {r["email"]: r["suggestion"] for r in suggest_email_repairs(users).collect()}
     invalid = {e for e in slips if not PY.email_valid(e)}
     assert got == {e: slips[e] for e in invalid} and len(got) >= 3
+
+
+def test_pseudonyms(spark, data_dir):
+    path = folder(data_dir, "odd")
+    prior = [("prior", r.email, r.age) for r in spark.read.parquet(f"{path}/prior_user_load.parquet").collect()]
+    users = prior + [(r.source, r.email, r.age) for r in FJ.consolidated(spark, path).collect()]
+    normal = lambda text: PY.simple_lower(text.strip())
+    shared = {}
+    for _, email, _ in users:
+        if email != "invalid@example.com":
+            shared.setdefault(normal(email.rsplit("@", 1)[-1]), set()).add(normal(email))
+    expected = []
+    for dataset, email, age in users:
+        known = email != "invalid@example.com"
+        domain = normal(email.rsplit("@", 1)[-1]) if known else None
+        inner = hashlib.sha256(f"repeatable\0{normal(email)}".encode()).hexdigest()
+        person = hashlib.sha256(f"repeatable\0{inner}".encode()).hexdigest() if known else None
+        expected.append((dataset, person, domain if len(shared.get(domain, ())) >= 10 else None, age))
+    assert rows_of(FJ.pseudonymized_users(spark, path)) == sorted(expected, key=repr)

@@ -24,6 +24,7 @@ from userloom.operators.entities import user_entity_groups as entity_groups
 from userloom.operators.extracts import extract_diff
 from userloom.operators.field_changes import document_field_changes as field_changes
 from userloom.operators.matching import near_duplicate_users as near_duplicates
+from userloom.operators.pseudonyms import pseudonymized_users as pseudonyms
 from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
 from userloom.plans import upkeep as U
@@ -37,6 +38,9 @@ from userloom.sources import documents as D
 from userloom.sources import relational as REL
 from userloom.streaming import jobs as S
 
+# A fixed secret makes runs over test tables repeatable; production runs pass their own.
+PSEUDONYM_SECRET = "repeatable"
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -396,6 +400,13 @@ def load_diff_against_prior(spark: SparkSession, folder: str) -> DataFrame:
     return A.load_diff_against_prior(prior, new)
 
 
+def pseudonymized_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users of the previous and the new load with tokens for people."""
+    prior = _table(spark, folder, "prior_user_load").select(F.lit("prior").alias("dataset"), "email", "age")
+    new = consolidated(spark, folder).select(F.col("source").alias("dataset"), "email", "age")
+    return pseudonyms(prior.unionByName(new), PSEUDONYM_SECRET)
+
+
 # Streaming ----------------------------------------------------------------------
 # The table file in the folder is the landing area: the stream picks it up as
 # its first (and here only) file; later files landing beside it would follow.

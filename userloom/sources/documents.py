@@ -249,6 +249,11 @@ def typed_fields() -> dict[str, Column]:
     }
 
 
+def typed_documents(lines: DataFrame) -> DataFrame:
+    """Distinct documents with the columns of ``typed_fields``."""
+    return documents(lines, **typed_fields()).drop("_id", "received_at")
+
+
 def field_type_census(lines: DataFrame) -> DataFrame:
     """For each top-level key and JSON type, how many documents carry it.
 
