@@ -196,13 +196,13 @@ def test_schema_grows_over_whole_exports(spark, target):
     # Made-up export lines.
     lines = lambda *texts: spark.createDataFrame(
         [("f", n, None, t) for n, t in enumerate(texts)] * 2, D.LINES_SCHEMA)
-    first = lines('{"_id": "1", "a": 1, "Name": null, "x": [1], "big": 1e400}', '{"_id": "2", "a": 2.5, "b": true, "s": "t"}', "bad")
+    first = lines('{"_id": "1", "a": 1, "Name": null, "x": [1], "big": 1e400}', '{"_id": "2", "a": 2.5, "b": true, "s": "t", "S": 1}', "bad")
     second = lines('{"_id": "3", "b": 7, "name": "n", "x": {}, "a`.b": 99999999999999999999}', '{"_id": "4", "s": null, "a": 1}')
     found = {r.field: tuple(r)[1:] for r in JOBS.load_evolving_schema(spark, [first, second], target).collect()}
     big = found.pop("big")
     assert big[0] == big[1] and big[2] == 0
     assert found == {"_id": ("string", "string", 2), "a": ("double", "double", 1), "Name": (None, None, 0), "x": ("array", "string", 1),
-                     "b": ("boolean", "string", 1), "s": ("string", "string", 0), "name": (None, "string", 1), "a`.b": (None, "double", 1)}
+                     "b": ("boolean", "string", 1), "s": ("string", "string", 0), "S": ("bigint", "bigint", 0), "name": (None, "string", 1), "a`.b": (None, "double", 1)}
     assert [r.reason for r in W.read_table(spark, target + ".quarantine-0").collect()] == ["not_json"]
 
 
