@@ -19,12 +19,16 @@ from userloom.operators import age_model as M
 from userloom.operators import changes as CH
 from userloom.operators import clean as C
 from userloom.operators import profile as PR
+from userloom.operators.email_places import personal_data_index as email_places
 from userloom.operators.email_repairs import suggest_email_repairs as email_repairs
 from userloom.operators.entities import user_entity_groups as entity_groups
 from userloom.operators.extracts import extract_diff
 from userloom.operators.field_changes import document_field_changes as field_changes
+from userloom.operators.last_valid import last_valid_document_users as last_valid_users
 from userloom.operators.matching import near_duplicate_users as near_duplicates
 from userloom.operators.pseudonyms import pseudonymized_users as pseudonyms
+from userloom.operators.reverts import revert_change_window as reverts
+from userloom.operators.user_base import daily_user_base as daily_base
 from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
 from userloom.plans import upkeep as U
@@ -538,6 +542,31 @@ def document_field_changes(spark: SparkSession, folder: str) -> DataFrame:
     return field_changes(export_lines(spark, folder), delivered_change_events(spark, folder))
 
 
+def revert_change_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Field values that undo the document changes of 2026-02-01 to 2026-02-07 UTC."""
+    since, until = (dt.datetime(2026, 2, day, tzinfo=dt.timezone.utc) for day in (1, 8))
+    return reverts(export_lines(spark, folder), delivered_change_events(spark, folder), since, until)
+
+
+def last_valid_document_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Document users loaded with their last valid name and email, read back."""
+    target = scratch_path(spark, "last-valid-users")
+    W.load_overwrite(last_valid_users(export_lines(spark, folder), delivered_change_events(spark, folder)), target)
+    return W.read_table(spark, target)
+
+
+def daily_user_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Live, reachable, new and deleted user documents for each day."""
+    return daily_base(export_lines(spark, folder), delivered_change_events(spark, folder))
+
+
+def personal_data_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place in the retained tables that holds an email address."""
+    tables = lambda *names: {name: dealt_out(_table(spark, folder, name)) for name in names}
+    return email_places(tables("user_rows", "user_rows_before", "prior_user_load"),
+                        tables("doc_export_lines", "doc_lines_resent", "doc_reexport_lines"), tables("doc_changes"))
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Document load, then its quarantined lines loaded from the lines sent again."""
     users, quarantine = scratch_path(spark, "users"), scratch_path(spark, "quarantine")

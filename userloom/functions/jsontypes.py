@@ -206,9 +206,54 @@ def marked_string(doc: Column | str, key: str) -> Column:
     return F.substring(string_field(doc, f"s{key}"), 2, 2**31 - 1)
 
 
-def field_digests(doc: Column | str) -> Column:
-    """Each top-level key with a digest of its value, of a document parsed from
-    ``marked`` text; null if it is no object."""
+def unmarked(text: Column) -> Column:
+    """Ordinary JSON text of a value in ``marked`` form, numbers with all their digits."""
+    def number(token: Column) -> Column:
+        part = lambda n: F.regexp_extract(token, r'^\["n(-?)(\d+)(?:e(-?\d+))?"', n)
+        digits, power = part(2), F.when(part(3) == "", 0).otherwise(part(3).try_cast("int"))
+        whole = F.length(digits) + power
+        padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - whole, F.lit(0))), digits)
+        point = F.greatest(whole, F.lit(1))
+        return F.concat(part(1), F.when(power.between(0, 20), F.concat(digits, F.repeat(F.lit("0"), power)))
+                        .when(power.between(-40, -1), F.concat(F.substring(padded, F.lit(1), point), F.lit("."),
+                                                              F.substring(padded, point + 1, F.length(padded))))
+                        .otherwise(F.concat(digits, F.lit("e"), part(3))))
+
+    def token(part: Column) -> Column:
+        return (F.when(part.startswith('["n'), number(part))
+                .when(part.startswith('"s'), F.concat(F.lit('"'), F.substring(part, 3, 2**31 - 1)))
+                .otherwise(part))
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?s)(\["n[^"]*+"\]|{_JSON_STRING}|[^"\[]++|.)'), 1)
+    return F.array_join(F.transform(tokens, token), "")
+
+
+def field_texts(doc: Column | str) -> Column:
+    """Each top-level key with its value as ``marked`` text, of a document parsed from
+    such text; null if it is no object."""
     fields = F.try_variant_get(_col(doc), "$", "map<string,variant>")
-    digests = F.transform_values(fields, lambda _, value: F.md5(F.coalesce(F.to_json(value), F.lit("null"))))
-    return F.transform_keys(digests, lambda key, _: F.substring(key, 2, 2**31 - 1))
+    texts = F.transform_values(fields, lambda _, value: F.coalesce(F.to_json(value), F.lit("null")))
+    return F.transform_keys(texts, lambda key, _: F.substring(key, 2, 2**31 - 1))
+
+
+def field_digests(doc: Column | str) -> Column:
+    """``field_texts`` with a digest in place of each text."""
+    return F.transform_values(field_texts(doc), lambda _, text: F.md5(text))
+
+
+def strings(line: Column | str, containing: str) -> Column:
+    """The decoded JSON strings of a text that hold the character ``containing``.
+
+    Keys count as well. The text need not be JSON: a string then runs from a double
+    quote to the next one that isn't escaped, and one without an end is left out.
+    """
+    quoted = F.regexp_extract_all(_col(line), F.lit(f"(?s)({_JSON_STRING})"), 1)
+    wanted = F.filter(quoted, lambda s: s.contains(containing) | F.lower(s).contains(rf"\u{ord(containing):04x}"))
+    lenient = {"allowUnquotedControlChars": "true", "allowBackslashEscapingAnyCharacter": "true"}
+
+    def decoded(text: Column) -> Column:
+        plain = F.substring(text, F.lit(2), F.length(text) - 2)
+        value = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", lenient)
+        return F.when(text.contains("\\"), F.coalesce(F.get(value, F.lit(0)), plain)).otherwise(plain)
+
+    return F.transform(wanted, decoded)
