@@ -31,6 +31,7 @@ from userloom.operators.reverts import revert_change_window as reverts
 from userloom.operators.user_base import daily_user_base as daily_base
 from userloom.plans import audit as A
 from userloom.plans import jobs as JOBS
+from userloom.plans import refresh as RF
 from userloom.plans import upkeep as U
 from userloom.session import dealt_out, scratch_path, table_path
 from userloom.sinks import relational as SR
@@ -600,3 +601,15 @@ def checked_users_publish(spark: SparkSession, folder: str) -> DataFrame:
     W.StagedTable(_table(spark, folder, "prior_user_load").select("name", "email", "age"),
                   versions).publish(table)
     return U.publish_checked_users(spark, consolidated(spark, folder), table, versions)
+
+
+def refresh_consolidated_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The named consolidated table, loaded from the earlier extract and the
+    export, after the changes of both sources."""
+    versions = scratch_path(spark, "consolidated-users")
+    table = f"consolidated_{versions.rsplit('-', 1)[1]}"
+    before = _table(spark, folder, "user_rows_before")
+    RF.create_consolidated_users(before, export_lines(spark, folder), table, versions, "before")
+    RF.refresh_consolidated_users(spark, table, versions, extract_diff(before, user_rows(spark, folder)),
+                                  delivered_change_events(spark, folder), "before", "now")
+    return spark.table(table)

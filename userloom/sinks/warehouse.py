@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 USER_TABLE_SCHEMA = "name string, email string, age bigint"
 
@@ -101,6 +102,15 @@ def load_overwrite(df: DataFrame, target: str, fmt: str = "parquet",
         _remove_own(spark, staging)
 
 
+def point_table(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
+    """Make the Parquet files in ``path`` the content of ``table``, created when absent."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path, "parquet", schema)
+
+
 class StagedTable:
     """Rows written to a new folder, ready to become a catalog table's content.
 
@@ -119,11 +129,7 @@ class StagedTable:
 
     def publish(self, table: str) -> None:
         """Make the rows the content of ``table``, created when absent."""
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{self.path}'")
-            self.spark.catalog.refreshTable(table)
-        else:
-            self.spark.catalog.createTable(table, self.path, "parquet", self.schema)
+        point_table(self.spark, table, self.path, self.schema)
 
     def discard(self) -> None:
         """Remove the rows written."""
