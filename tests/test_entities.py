@@ -9,7 +9,7 @@ from tests import plain_rules as PY
 from tests.conftest import folder, rows_of
 from tests.test_changes import _events
 from userloom import folder_jobs as FJ
-from userloom.operators.entities import connected_components
+from userloom.operators.entities import connected_components, merge_entity_groups, user_entity_groups
 
 
 def _norm_email(email):
@@ -72,3 +72,27 @@ def test_long_chain_converges(spark):
     edges = spark.createDataFrame(list(zip(names, names[1:])), "a string, b string")
     got = {r["node"]: r["group_id"] for r in connected_components(nodes, edges).collect()}
     assert set(got.values()) == {"a00"} and len(got) == 100
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_merged_batches_equal_a_run_over_everything(spark, data_dir, scale):
+    path = folder(data_dir, scale)
+    lines, events = FJ.export_lines(spark, path), FJ.delivered_change_events(spark, path)
+    rows, earlier = FJ.user_rows(spark, path), spark.read.parquet(f"{path}/user_rows_before.parquet")
+    expected = rows_of(user_entity_groups(rows.unionByName(earlier), lines, events))
+    assert rows_of(FJ.refresh_entity_groups(spark, path)) == expected
+    groups = user_entity_groups(earlier, lines, events.where("change_id % 3 = 0"))
+    for batch in (1, 2, 1):  # the last batch comes a second time
+        groups = merge_entity_groups(groups, rows, events.where(f"change_id % 3 = {batch}")).checkpoint()
+    assert rows_of(groups) == expected
+
+
+def test_a_new_least_node_names_the_joined_groups(spark):
+    groups = spark.createDataFrame([("doc:b", "doc:b"), ("email:x@y.z", "doc:b"), ("doc:c", "doc:c"),
+                                    ("email:v@w.z", "doc:c"), ("doc:d", "doc:d")], "node string, group_id string")
+    events = spark.createDataFrame([("doc_a", "x"), ("doc_a", "v"), ("e", "n")], "doc_id string, e string").selectExpr(
+        "substring(doc_id, -1) AS doc_id", "'update' AS op",
+        """concat('{"email": "', e, '@', if(e = 'x', 'y', 'w'), '.z"}') AS doc""")
+    got = rows_of(merge_entity_groups(groups, spark.createDataFrame([], "email string"), events))
+    joined = ["doc:a", "doc:b", "doc:c", "email:v@w.z", "email:x@y.z"]
+    assert got == sorted([(n, "doc:a") for n in joined] + [("doc:d", "doc:d"), ("doc:e", "doc:e"), ("email:n@w.z", "doc:e")])

@@ -21,6 +21,7 @@ from userloom.operators import clean as C
 from userloom.operators import profile as PR
 from userloom.operators.email_places import personal_data_index as email_places
 from userloom.operators.email_repairs import suggest_email_repairs as email_repairs
+from userloom.operators.entities import merge_entity_groups
 from userloom.operators.entities import user_entity_groups as entity_groups
 from userloom.operators.extracts import extract_diff
 from userloom.operators.field_changes import document_field_changes as field_changes
@@ -475,6 +476,17 @@ def user_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
                   change_events(spark, folder))
 
 
+def refresh_entity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Entity groups of the earlier relational extract and the export, stored, with
+    the present extract and the change feed merged in."""
+    stored = scratch_path(spark, "entity-groups")
+    events = delivered_change_events(spark, folder)
+    W.load_overwrite(entity_groups(_table(spark, folder, "user_rows_before"), export_lines(spark, folder),
+                                   events.limit(0)), stored)
+    W.load_overwrite(merge_entity_groups(W.read_table(spark, stored), user_rows(spark, folder), events), stored)
+    return W.read_table(spark, stored)
+
+
 def near_duplicate_users(spark: SparkSession, folder: str) -> DataFrame:
     """Consolidated users that likely describe the same person."""
     return near_duplicates(consolidated(spark, folder))

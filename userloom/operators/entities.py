@@ -35,19 +35,27 @@ def entity_graph(relational: DataFrame, lines: DataFrame, events: DataFrame):
     docs = documents(lines, email=J.string_field("doc", "email"))
     snap = docs.select(F.when(F.col("_id").isNotNull(), F.concat(F.lit("doc:"), "_id")).alias("doc"),
                        _email_node(F.col("email")).alias("email"))
-    ev_docs = events.select(
+    rel = relational.select(F.lit(None).cast("string").alias("doc"), _email_node(F.col("email")).alias("email"))
+    return _graph(snap.unionByName(rel).unionByName(_event_links(events)))
+
+
+def _event_links(events: DataFrame) -> DataFrame:
+    """The document and email node of each event; a delete has no email."""
+    return events.select(
         F.concat(F.lit("doc:"), "doc_id").alias("doc"),
         F.when(F.col("op") != "delete",
                _email_node(J.string_field(J.parse("doc"), "email"))).alias("email"))
-    # Versions feed both the nodes and the edges: materialise them once.
-    checkpoint_root(lines.sparkSession)
-    versions = snap.unionByName(ev_docs).checkpoint()
-    rel = relational.select(_email_node(F.col("email")).alias("node"))
-    nodes = (versions.select(F.col("doc").alias("node"))
-             .unionByName(versions.select(F.col("email").alias("node")))
-             .unionByName(rel)
+
+
+def _graph(links: DataFrame):
+    """(nodes, edges) of links between a ``doc`` and an ``email`` node, either may be null."""
+    # Links feed both the nodes and the edges: materialise them once.
+    checkpoint_root(links.sparkSession)
+    links = links.checkpoint()
+    nodes = (links.select(F.col("doc").alias("node"))
+             .unionByName(links.select(F.col("email").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
-    edges = (versions.where(F.col("doc").isNotNull() & F.col("email").isNotNull())
+    edges = (links.where(F.col("doc").isNotNull() & F.col("email").isNotNull())
              .select(F.col("doc").alias("a"), F.col("email").alias("b")).distinct())
     return nodes, edges
 
@@ -87,3 +95,28 @@ def user_entity_groups(relational: DataFrame, lines: DataFrame, events: DataFram
     """Every document and email node with the id of its entity group."""
     nodes, edges = entity_graph(relational, lines, events)
     return connected_components(nodes, edges)
+
+
+def merge_entity_groups(groups: DataFrame, relational: DataFrame, events: DataFrame) -> DataFrame:
+    """``groups`` (node, group_id) after more relational rows and change events.
+
+    The result equals a run over everything, as links are never taken back. Only
+    the groups that the new links touch are connected anew, each as a single node;
+    the other rows keep their group. Rows merged before change nothing.
+    """
+    rel = relational.select(F.lit(None).cast("string").alias("doc"), _email_node(F.col("email")).alias("email"))
+    nodes, edges = _graph(rel.unionByName(_event_links(events)))
+    # The group of each node of the batch; a new node is a group of its own.
+    held = groups.select("node", F.col("group_id").alias("held"))
+    touched = (nodes.join(held, "node", "left")
+               .select("node", F.coalesce("held", "node").alias("group"), F.col("held").isNull().alias("new"))
+               .checkpoint())
+    group_of = lambda side: touched.select(F.col("node").alias(side), F.col("group").alias(f"{side}_group"))
+    links = (edges.join(group_of("a"), "a").join(group_of("b"), "b").where("a_group != b_group")
+             .select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct())
+    merged = (connected_components(touched.select(F.col("group").alias("node")).distinct(), links)
+              .where("node != group_id").select(F.col("node").alias("from"), F.col("group_id").alias("into")))
+    rows = groups.select("node", "group_id").unionByName(
+        touched.where("new").select("node", F.col("group").alias("group_id")))
+    return (rows.join(merged, F.col("group_id") == F.col("from"), "left")
+            .select("node", F.coalesce("into", "group_id").alias("group_id")))
