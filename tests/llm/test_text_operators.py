@@ -135,6 +135,51 @@ def test_phone_numbers_in_any_groups(spark):
             assert first == second
 
 
+def test_a_person_keeps_one_surrogate_in_the_whole_document(spark):
+    # Made-up people.
+    docs = table(spark, ["Mrs. Ada Novak met Dr. Karl Weber. Ada Novak left; Novak's dog was late. NOVAK!",
+                         "Mr. Will Young will come. Young and young, Will, Young.", "Κυρία Ελένη Παππά και ο Παππά",
+                         "Novak is a town without people.", "Prof. J. van der Berg wrote to John Q. Public and Emma Stone-Hill."])
+    out = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    found = re.fullmatch(r"Mrs\. (\w+) (\w+) met Dr\. (\w+) (\w+)\. (\w+) (\w+) left; (\w+)'s dog was late\. (\w+)!", out[0]).groups()
+    assert found[0] == found[4] in surrogates.FEMALE_NAMES["latin"] and found[2] in surrogates.MALE_NAMES["latin"]
+    assert found[1] == found[5] == found[6] == found[7].title() and found[7].isupper()
+    assert not {"Ada", "Novak", "Karl", "Weber"} & set(found) and found[1] != found[3]
+    young = re.fullmatch(r"Mr\. (\w+) (\w+) will come\. Young and young, Will, Young\.", out[1])
+    assert young and "Young" not in young.groups() and "Will" not in young.groups()
+    greek = re.fullmatch(r"Κυρία (\w+) (\w+) και ο (\w+)", out[2])
+    assert greek[1] in surrogates.FEMALE_NAMES["greek"] and greek[2] == greek[3] != "Παππά"
+    assert re.fullmatch("[α-ωά-ώ]+", greek[2].lower()) and out[3] == "Novak is a town without people."
+    assert not re.search("Berg|John|Public|Emma|Stone|Hill", out[4]) and "van der" in out[4]
+
+
+def test_names_in_a_made_up_corpus_are_found(spark):
+    # Made-up people in sentences of several kinds; some lack both a title and a common given name.
+    rng = random.Random(8)
+    given = ["Anna", "Robert", "Maria", "Thomas", "Elena", "Peter", "Zoltan"]
+    surnames = ["".join(rng.choice(["bra", "kel", "mon", "tis", "vor", "lun"]) for _ in range(3)).title() for _ in range(60)]
+    forms = ["Yesterday {g} {s} called.", "We asked Dr. {s} about it.", "Mr. {g} {s} agreed, and {s} signed.", "It was {g} {s}, said Ms. {s}."]
+    people = [(rng.choice(given), s) for s in surnames for _ in range(4)]
+    texts = [forms[i % 4].format(g=g, s=s) for i, (g, s) in enumerate(people)]
+    out = [r.text for r in surrogates.replace_personal_data(table(spark, texts), "key").orderBy("doc_id").collect()]
+    assert sum(s not in text for (_, s), text in zip(people, out, strict=True)) >= 0.9 * len(people)
+    new: dict[str, set] = {}
+    for (_, s), text in zip(people, out, strict=True):
+        if s not in text:
+            new.setdefault(s, set()).add(re.findall(r"[A-Z]\w+(?= called| about| agreed|, said)", text)[0])
+    assert all(len(v) == 1 for v in new.values()) and len(set().union(*new.values())) == len(new)
+
+
+def test_account_numbers_keep_valid_check_digits(spark):
+    # Published example numbers, no real accounts.
+    numbers = ["GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "FR14 2004 1010 0505 0001 3M02 606"]
+    out = [r.text for r in surrogates.replace_personal_data(table(spark, numbers), "key").orderBy("doc_id").collect()]
+    for number, new in zip(numbers, out, strict=True):
+        bare = new.replace(" ", "")
+        assert new != number and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", number)
+        assert int("".join(str(int(c, 36)) for c in bare[4:] + bare[:4])) % 97 == 1
+
+
 def test_values_with_the_same_surrogate_are_drawn_again(spark):
     # All 256 x 256 addresses of one network leave few free ones, so draws meet often.
     values = [f"{a}.{b}.1.1" for a in range(60) for b in range(60)]
@@ -156,6 +201,38 @@ def test_license_texts_and_notices(spark):
     assert found[0][2:] == (13, 13 + len(mit) - 1, 1.0) and 0.85 < found[1][4] < 0.95
 
 
+def test_whole_licenses_end_where_their_text_ends(spark, tmp_path):
+    rng = random.Random(5)
+    # A made-up long license, and a copy of it with words missing and added.
+    long = " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 5))) for _ in range(3000))
+    (tmp_path / "Long-2").write_text(long)
+    (tmp_path / "notes").write_text("not a license")
+    edited = " ".join(w + " added" * (i % 31 == 0) for i, w in enumerate(long.split()) if i % 19)
+    whole = {k: f"{licenses.TEXTS[k]} {v}" for k, v in licenses.ENDINGS.items()}
+    texts = [*whole.values(), long, edited, long[:len(long) // 2]]
+    docs = table(spark, [f"Before it. {t}\nAfter it, more of the text." for t in texts])
+    known = licenses.templates(str(tmp_path))
+    found = sorted((r.doc_id, r.license, r.start, r.end) for r in licenses.find_licenses(docs, known).collect())
+    names = [*whole, "Long-2.0", "Long-2.0"]
+    assert [f[:2] for f in found] == list(enumerate(names))
+    for n, _, start, end in found:
+        # The edited copy may begin or end with a word that isn't in the license.
+        slack = 12 if texts[n] == edited else 0
+        assert abs(start - 11) <= slack and abs(end - 11 - len(texts[n].rstrip("."))) <= slack
+
+
+def test_alignment_equals_the_plain_longest_common_sequence():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        a, b = rng.integers(1, 5, rng.integers(1, 12)), rng.integers(1, 5, rng.integers(0, 14))
+        best = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
+        matched, first, end = licenses.align(a, b, 20)
+        assert matched == best[-1, -1] and (not matched or b[first] in a and b[end - 1] in a and end - first >= matched)
+
+
 # ---- fingerprints
 
 def test_fingerprints_respond_to_edits(spark):

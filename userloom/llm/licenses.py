@@ -2,15 +2,20 @@
 
 Templates and documents are read as words. Word triples of the templates are
 hashed and winnowed into an inverted index; a document that shares enough of a
-template's fingerprints along one diagonal is a candidate, and a banded
+template's fingerprints along near diagonals is a candidate, and a banded
 alignment measures how much of the template it holds and where.
+
+Short licenses stand here whole. Long ones are read from a folder with one text
+file each, by default the one in which Debian systems keep them.
 """
 
 from __future__ import annotations
 
+import collections
 import functools
 import re
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,7 @@ from userloom.llm.batches import documents_text, map_batches
 GRAM, WINDOW = 3, 2
 COVERAGE = 0.8
 BAND = 12
+SYSTEM_TEXTS = "/usr/share/common-licenses"
 
 # License texts in common use, without their copyright lines.
 TEXTS = {
@@ -54,6 +60,38 @@ compiled binary, for any purpose, commercial or non-commercial, and by any means
 TEXTS["BSD-3-Clause"] = TEXTS["BSD-2-Clause"] + """ Neither the name of the copyright holder nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific prior
 written permission."""
+# What follows these parts where the license or notice is given whole.
+ENDINGS = {
+    "MIT": """IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE
+USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "Apache-2.0": """http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
+writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS
+OF ANY KIND, either express or implied. See the License for the specific language governing permissions and
+limitations under the License.""",
+    "Unlicense": """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public
+at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to
+https://unlicense.org""",
+}
+ENDINGS["BSD-3-Clause"] = ENDINGS["BSD-2-Clause"]
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}
 General Public License as published by the Free Software Foundation, either version {1} of the License, or"""
 # Names by which one-line notices call a license.
@@ -77,9 +115,17 @@ class Template:
     text: str
 
 
-def templates() -> tuple[Template, ...]:
-    """All texts, and the one-line notices made from the names."""
-    out = [Template(k, v) for k, v in TEXTS.items()]
+def texts_in(folder: str) -> list[Template]:
+    """The license texts of a folder, one in each file named like ``GPL-3`` or
+    ``Apache-2.0``; other files are left out, and a missing folder holds none."""
+    named = [(re.fullmatch(r"(.+-\d+)(\.\d+)?", p.name), p) for p in sorted(Path(folder).glob("*")) if not p.is_symlink()]
+    return [Template(name[1] + (name[2] or ".0"), p.read_text("utf-8", "replace")) for name, p in named if name]
+
+
+def templates(folder: str = SYSTEM_TEXTS) -> tuple[Template, ...]:
+    """All texts, those of ``folder``, and the one-line notices made from the names."""
+    out = [Template(k, v) for k, v in TEXTS.items()] + texts_in(folder)
+    out += [Template(k, f"{TEXTS[k]} {v}") for k, v in ENDINGS.items()]
     names = {k: list(v) for k, v in NAMES.items()}
     for number in "23":
         for short, word in (("GPL", ""), ("LGPL", "Lesser"), ("AGPL", "Affero")):
@@ -116,19 +162,27 @@ def _winnowed(hashes: np.ndarray) -> np.ndarray:
 def align(template: np.ndarray, words: np.ndarray, band: int = BAND) -> tuple[int, int, int]:
     """(matched words, first, end): the longest common word sequence near the
     diagonal of two word arrays, and its place in the second."""
-    best: dict[int, tuple[int, int, int]] = {}
+    # A cell holds the matched words and, in its low half, where they begin; the greater is
+    # the better: more words, then a later begin. Cell n of a row is the place i - band + n.
+    width, low = 3 * band + 1, (1 << 32) - 1
+    padded = np.full(len(template) + width, -1, "i8")
+    inside = words[:len(template) + width - band]
+    padded[band:band + len(inside)] = inside
+    row = np.zeros(width, "i8")
+    begins = np.arange(len(padded), dtype="i8") - band
     for i, word in enumerate(template.tolist()):
-        row: dict[int, tuple[int, int, int]] = {}
-        for j in range(max(0, i - band), min(len(words), i + 2 * band + 1)):
-            up, left = best.get(j, (0, 0, 0)), row.get(j - 1, (0, 0, 0))
-            here = max(up, left, key=lambda c: c[0])
-            if words[j] == word:
-                count, first, _ = best.get(j - 1, (0, j, j))
-                if count + 1 > here[0]:
-                    here = (count + 1, first if count else j, j + 1)
-            row[j] = here
-        best = row
-    return max(best.values(), key=lambda c: c[0], default=(0, 0, 0))
+        before = row
+        above = np.append(before[1:], before[-1]) if i else before
+        hit = padded[i:i + width] == word
+        row = above
+        if hit.any():
+            grown = np.where(before >> 32 > 0, before, begins[i:i + width]) + (1 << 32)
+            row = np.maximum.accumulate(np.where(hit, np.maximum(above, grown), above))
+    matched = int(row[-1] >> 32)
+    if not matched:
+        return 0, 0, 0
+    last = int(np.argmax(row >> 32 == matched))
+    return matched, int(row[last] & low), len(template) - 1 - band + last + 1
 
 
 class LicenseIndex:
@@ -141,9 +195,13 @@ class LicenseIndex:
         self.ids = [np.array([self.numbers[w] for w in ws], "i8") for ws in words]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for n, ids in enumerate(self.ids):
-            # Every template place is kept, only the document's side is thinned.
-            for place, value in enumerate(_grams(ids).tolist()):
-                self.places.setdefault(value, []).append((n, place))
+            grams = _grams(ids)
+            # Winnowing finds every run of GRAM + WINDOW - 1 words; shorter notices keep all places.
+            kept = _winnowed(grams) if len(ids) >= 2 * (GRAM + WINDOW) else np.arange(len(grams))
+            for place in kept.tolist():
+                self.places.setdefault(int(grams[place]), []).append((n, place))
+        # A fifth of a template may be missing, and shift what follows.
+        self.bands = [max(BAND, len(ids) // 5) for ids in self.ids]
         self.values = np.array(sorted(self.places), "u8")
 
     def find(self, text: str, coverage: float) -> list[tuple[str, float, int, int, int]]:
@@ -160,21 +218,27 @@ class LicenseIndex:
         for run in np.split(near, np.flatnonzero(np.diff(near) > 1) + 1):
             chosen.append(run[_winnowed(hashes[run])])
         chosen = np.concatenate(chosen)
-        chosen = chosen[np.isin(hashes[chosen], self.values)]
-        starts: dict[tuple[int, int], int] = {}
+        at = np.minimum(np.searchsorted(self.values, hashes[chosen]), len(self.values) - 1)
+        chosen = chosen[self.values[at] == hashes[chosen]]
+        votes: collections.Counter[tuple[int, int]] = collections.Counter()
         for place in chosen.tolist():
             for n, at in self.places[int(hashes[place])]:
-                key = (n, (place - at) // BAND)
-                starts[key] = min(starts.get(key, place - at), place - at)
+                near_diagonal = (place - at) // self.bands[n]
+                votes[n, near_diagonal] += 1
+                votes[n, near_diagonal - 1] += 1
         found = []
-        for (n, _), start in starts.items():
-            first = max(0, start - BAND // 2)
-            window = ids[first:start + len(self.ids[n]) + BAND]
-            if np.isin(self.ids[n], window).mean() < coverage:
+        for (n, diagonal), count in votes.items():
+            size, band = len(self.ids[n]), self.bands[n]
+            # With a share of (1 - coverage) of the words changed, at least this many fingerprints are left.
+            if count < (size * (1 - (GRAM + WINDOW - 1) * (1 - coverage)) - GRAM) / WINDOW:
+                continue
+            first = max(0, diagonal * band)
+            window = ids[first:first + size + 3 * band]
+            if np.isin(self.ids[n], window, kind="table").mean() < coverage:
                 continue
-            matched, a, b = align(self.ids[n], window)
-            if matched >= coverage * len(self.ids[n]) and b - a <= len(self.ids[n]) / coverage:
-                found.append((matched, matched / len(self.ids[n]), n, first + a, first + b))
+            matched, a, b = align(self.ids[n], window, band)
+            if matched >= coverage * size and b - a <= size / coverage:
+                found.append((matched, matched / size, n, first + a, first + b))
         if not found:
             return []
         spans = [m.span() for m in _WORD.finditer(lower)]
