@@ -76,3 +76,10 @@ def test_no_text_at_all(spark):
     docs = spark.createDataFrame([(None, None), (1, ""), (1, "")], "doc_id long, text string")
     assert [r.n_links for r in alignment.align_tokens(docs, A, B).collect()] == [0, 0, 0]
     assert alignment.align_tokens(docs.where("false"), A, B).count() == 0
+
+
+def test_no_stored_row_holds_several_documents(spark):
+    docs = spark.createDataFrame([(i, "some words " * 50) for i in range(40)], "doc_id long, text string").coalesce(1)
+    rows = alignment._aligned_parts(docs, A, B, digest=True).collect()
+    assert sorted(r.doc_id for r in rows if r.pair is None) == list(range(40))
+    assert all(r.doc_id is None and r.links is None for r in rows if r.pair is not None)

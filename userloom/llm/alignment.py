@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from userloom.llm.batches import by_size, documents_text, written
 from userloom.llm.tokens import BYTE_CHARS
-from userloom.llm.words import split_words
+from userloom.llm.words import gather, split_words
 
 ALIGNED_BYTES = 4 << 20
 # Distinct words that each tokenizer gets as one text.
@@ -169,48 +169,59 @@ def _group_texts(groups: pa.LargeStringArray, numbers: np.ndarray, bounds: np.nd
 
 
 def _aligned_parts(docs: DataFrame, byte_level: str, pieces: str, digest: bool) -> DataFrame:
-    """One row for each few megabytes of text: its documents, words and pairs of linked ids."""
+    """Two kinds of small rows for each few megabytes of text, a part.
+
+    One row for each document holds its ``links`` as numbers of pairs within the part; one
+    row for each such ``pair`` of ids holds its ``number`` and how often the part ``uses`` it.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = (f"part bigint, doc_id array<{id_type}>, n_a array<bigint>, n_b array<bigint>, n_links array<bigint>, "
-              "groups array<string>, used array<boolean>, word_bounds array<bigint>, words array<int>, "
-              "pair_bounds array<bigint>, word_pairs array<int>, pairs array<bigint>, uses array<bigint>")
+    schema = (f"part bigint, doc_id {id_type}, n_a bigint, n_b bigint, n_links bigint, groups string, links binary, "
+              "number int, pair bigint, uses bigint")
 
-    def row(part: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def rows(part: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text")
         words = split_words(pc.binary_join_element_wise(" ", texts, ""))
         found = aligner(byte_level, pieces).align(words.distinct.to_pylist())
         numbers, bounds = found.rank[words.numbers], words.bounds
         used = (_sums(~found.kept[numbers], bounds) == 0) & (pc.binary_length(texts).to_numpy() > 0)
-        uses = np.bincount(numbers[np.repeat(used, np.diff(bounds))], minlength=len(found.kept))
-        sizes = np.diff(found.link_bounds)
+        n_a, n_b, n_links = (_sums(values[numbers], bounds) * used
+                             for values in (found.n_a, found.n_b, np.diff(found.link_bounds)))
         pairs, places = np.unique(found.links, return_inverse=True)
-        totals = np.bincount(places, np.repeat(uses, sizes), len(pairs)).astype("i8")
-        count = {name: _sums(values[numbers], bounds) * used
-                 for name, values in (("n_a", found.n_a), ("n_b", found.n_b), ("n_links", sizes))}
-        columns = {
-            "doc_id": batch.column("doc_id"), **count,
-            "groups": _group_texts(found.groups, numbers, bounds, used, digest),
-            "used": used, "word_bounds": bounds.astype("i8"), "words": numbers.astype("i4"),
-            "pair_bounds": found.link_bounds, "word_pairs": places.astype("i4"), "pairs": pairs, "uses": totals}
-        one = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v)) for v in columns.values()]
-        return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *one], ["part", *columns])
+        # Two bytes for each link where the part has few enough pairs.
+        places = places.astype("<u2" if len(pairs) <= 1 << 16 else "<u4")
+        links, _ = gather(places, found.link_bounds, numbers[np.repeat(used, np.diff(bounds))])
+        ends = np.append(0, np.cumsum(n_links)) * links.itemsize
+        uses = np.bincount(links, minlength=len(pairs))
+        met = np.flatnonzero(uses)
+        fields = pa.schema([("part", pa.int64()), ("doc_id", batch.column("doc_id").type), ("n_a", pa.int64()),
+                            ("n_b", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string()),
+                            ("links", pa.binary()), ("number", pa.int32()), ("pair", pa.int64()), ("uses", pa.int64())])
+        for size, columns in (
+                (len(texts), {"doc_id": batch.column("doc_id"), "n_a": n_a, "n_b": n_b, "n_links": n_links,
+                              "groups": _group_texts(found.groups, numbers, bounds, used, digest),
+                              "links": pa.Array.from_buffers(pa.binary(), len(texts), [
+                                  None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(links)])}),
+                (len(met), {"number": met.astype("i4"), "pair": pairs[met], "uses": uses[met]})):
+            columns["part"] = np.full(size, part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in fields],
+                schema=fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for n, batch in enumerate(by_size(batches, "text", ALIGNED_BYTES)):
-            yield row(first + n, batch)
+            yield from rows(first + n, batch)
 
     return documents_text(docs).mapInArrow(run, schema)
 
 
-def link_counts(parts: DataFrame) -> DataFrame:
+def link_counts(pairs: DataFrame) -> DataFrame:
     """``pair``, ``count`` over the corpus, and whether that is the highest of its second id."""
-    pairs = (parts.select(F.explode(F.arrays_zip("pairs", "uses")).alias("p")).where("p.uses > 0")
-             .groupBy(F.col("p.pairs").alias("pair")).agg(F.sum("p.uses").alias("count")))
+    counts = pairs.groupBy("pair").agg(F.sum("uses").alias("count"))
     second = F.col("pair").bitwiseAND((1 << 32) - 1)
     # One row for each id of the second vocabulary.
-    highest = pairs.groupBy(second.alias("b")).agg(F.max("count").alias("highest"))
-    return (pairs.withColumn("b", second).join(F.broadcast(highest), "b")
+    highest = counts.groupBy(second.alias("b")).agg(F.max("count").alias("highest"))
+    return (counts.withColumn("b", second).join(F.broadcast(highest), "b")
             .select("pair", "count", (F.col("count") == F.col("highest")).alias("best")))
 
 
@@ -228,29 +239,22 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
     with equal or null ``doc_id`` are aligned one by one; other columns are left out.
     """
     parts = written(_aligned_parts(docs, byte_level, pieces, digest), "aligned-words")
-    counts = (parts.select("part", F.posexplode("pairs").alias("place", "pair"))
-              .join(link_counts(parts), "pair").groupBy("part")
-              .agg(F.collect_list(F.struct("place", "count", "best")).alias("counts"))
-              .select("part", *(F.col(f"counts.{c}").alias(c) for c in ("place", "count", "best"))))
-    rows = parts.drop("pairs", "uses").join(counts, "part", "left")
+    texts = parts.where("pair is null").select("part", "doc_id", "n_a", "n_b", "n_links", "groups", "links")
+    pairs = parts.where("pair is not null").select("part", "number", "pair", "uses")
+    counts = pairs.join(link_counts(pairs), "pair").select(F.col("part").alias("of_part"), "number", "count", "best")
     last = "groups_sha256" if digest else "groups"
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for n in range(batch.num_rows):
-                column = {name: batch.column(name)[n].values for name in batch.schema.names if name != "part"}
-                value = {name: v.to_numpy(zero_copy_only=False) for name, v in column.items()
-                         if v is not None and name not in ("doc_id", "groups")}
-                pair_values = np.zeros((2, int(value["word_pairs"].max(initial=-1)) + 1), "i8")
-                if column["place"] is not None:
-                    pair_values[:, value["place"]] = value["count"], value["best"]
-                count_sum, n_best = (
-                    _sums(_sums(v[value["word_pairs"]], value["pair_bounds"])[value["words"]], value["word_bounds"])
-                    * value["used"] for v in pair_values)
-                links = value["n_links"]
-                yield pa.RecordBatch.from_arrays(
-                    [column["doc_id"], *map(pa.array, (value["n_a"], value["n_b"], links, links, n_best, count_sum)),
-                     column["groups"]], ["doc_id", *COUNTS, last])
-
-    return rows.mapInArrow(run, f"doc_id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, {last} string")
+    def totals(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        number, links = counts["number"].to_numpy(), texts["n_links"].to_numpy()
+        of_pair = np.zeros((2, int(number.max(initial=-1)) + 1), "i8")
+        of_pair[:, number] = counts["count"].to_numpy(), counts["best"].to_numpy()
+        data, bounds = b"".join(texts["links"].to_pylist()), np.append(0, np.cumsum(links))
+        linked = np.frombuffer(data, f"<u{len(data) // bounds[-1]}" if data else "<u2")
+        count_sum, n_best = (pa.array(_sums(v[linked], bounds)) for v in of_pair)
+        return pa.table([texts["doc_id"], texts["n_a"], texts["n_b"], texts["n_links"], texts["n_links"], n_best,
+                         count_sum, texts["groups"]], ["doc_id", *COUNTS, last])
+
+    # A part is a few megabytes of text, or one longer text.
+    return texts.groupBy("part").cogroup(counts.groupBy("of_part")).applyInArrow(
+        totals, f"doc_id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, {last} string")
