@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -10,6 +12,7 @@ from tests.conftest import folder, rows_of
 from tests.test_changes import _events
 from userloom import folder_jobs as FJ
 from userloom.operators.entities import connected_components, merge_entity_groups, user_entity_groups
+from userloom.session import checkpoint_root
 
 
 def _norm_email(email):
@@ -74,6 +77,21 @@ def test_long_chain_converges(spark):
     assert set(got.values()) == {"a00"} and len(got) == 100
 
 
+def test_groups_that_are_complete_are_not_stored_again(spark):
+    # 20,000 pairs and a path of 200 nodes, which takes more rounds than the pairs.
+    pairs = spark.range(20_000).selectExpr("concat('p', id, '-a') AS a", "concat('p', id, '-b') AS b")
+    path = spark.range(199).selectExpr("printf('q%03d', id) AS a", "printf('q%03d', id + 1) AS b")
+    edges = pairs.unionByName(path)
+    nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+    root = checkpoint_root(spark).removeprefix("file:")
+    stored = lambda: sum(f.stat().st_size for f in Path(root).rglob("part-*"))
+    before = stored()
+    groups = connected_components(nodes, edges)
+    assert stored() - before < 80 * 40_200
+    assert groups.groupBy("group_id").count().groupBy("count").count().collect() in (
+        [(2, 20_000), (200, 1)], [(200, 1), (2, 20_000)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_merged_batches_equal_a_run_over_everything(spark, data_dir, scale):
     path = folder(data_dir, scale)

@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from userloom.session import scratch_path
+from userloom.session import written as written
 
 # Text handled at once by one task; a single longer text is a batch of its own.
 BATCH_BYTES = 4 << 20
@@ -48,14 +48,3 @@ def map_batches(df: DataFrame, function: Callable, schema: StructType | str,
                 out[n], (pa.Array, pa.ChunkedArray)) else out[n] for n in names], names)
 
     return df.mapInArrow(run, schema)
-
-
-def written(df: DataFrame, label: str, fmt: str = "parquet") -> DataFrame:
-    """``df`` stored in the session's shared scratch folder and read back.
-
-    Cuts the lineage: a lost executor costs a reread, not a recomputation.
-    """
-    spark: SparkSession = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.format(fmt).save(path)
-    return spark.read.schema(df.schema).format(fmt).load(path)

@@ -5,22 +5,24 @@ A document is linked to the normalized email of each of its versions
 email nodes. Groups are the connected components of that graph, labelled by
 their least node string.
 
-Components are found with iterative minimum-label propagation plus pointer
-jumping (a node adopts the label of its label), which needs a number of
-rounds logarithmic in the longest chain rather than linear. Each round is a
-join, a partial aggregation and a reliable checkpoint to cut lineage; a hot
-node (a placeholder address shared by many documents) is handled by the
-adaptive skew-join split and the map-side ``min``.
+Components are found by contraction: in each round every node is merged into
+a node at most two links away, and the next round works on what is left of the
+graph, a fraction of it. All rounds together so move little more than the first.
+Nodes are 64-bit numbers meanwhile; their strings return at the end. A hot node
+(a placeholder address shared by many documents) is handled by the adaptive
+skew-join split and the map-side ``min``, and is gone after a round.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userloom.functions import jsontypes as J
 from userloom.functions import rules as R
-from userloom.session import checkpoint_root
+from userloom.session import written
 from userloom.sources.documents import documents
 
 
@@ -50,8 +52,7 @@ def _event_links(events: DataFrame) -> DataFrame:
 def _graph(links: DataFrame):
     """(nodes, edges) of links between a ``doc`` and an ``email`` node, either may be null."""
     # Links feed both the nodes and the edges: materialise them once.
-    checkpoint_root(links.sparkSession)
-    links = links.checkpoint()
+    links = written(links, "entity-links")
     nodes = (links.select(F.col("doc").alias("node"))
              .unionByName(links.select(F.col("email").alias("node")))
              .where(F.col("node").isNotNull()).distinct())
@@ -60,35 +61,48 @@ def _graph(links: DataFrame):
     return nodes, edges
 
 
+def _numbered(nodes: DataFrame):
+    """The distinct ``nodes`` with a number ``id`` for each, and the function that gives a column's numbers."""
+    for salt in itertools.count():
+        number = lambda column, salt=salt: F.xxhash64(F.lit(salt), column)
+        named = written(nodes.select("node").distinct().select(number("node").alias("id"), "node"), "numbered-nodes")
+        # Two nodes with one number are very rare; another salt parts them.
+        if named.groupBy("id").count().where("count > 1").isEmpty():
+            return named, number
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node``, ``group_id``: the least node of each connected component.
 
-    Each round offers every node's label to its neighbours, keeps the least
-    label seen (remembering the previous one), then jumps each node to its
-    label's label. The round's result is checkpointed, and the loop ends
-    when no label changed, counted on the checkpointed rows.
+    ``nodes`` holds both ends of all ``edges``. Each round draws new numbers for
+    the nodes that still have links. A node merges into the least number that its
+    neighbours see among themselves and their own neighbours; links within it vanish.
     """
-    checkpoint_root(nodes.sparkSession)
-    both = (edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-            .unionByName(edges.select(F.col("b").alias("src"), F.col("a").alias("dst")))
-            .checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    while True:
-        offered = (both.join(labels, both["src"] == labels["node"])
-                   .select(F.col("dst").alias("node"), "label",
-                           F.lit(None).cast("string").alias("old")))
-        spread = (labels.select("node", "label", F.col("label").alias("old"))
-                  .unionByName(offered).groupBy("node")
-                  .agg(F.min("label").alias("label"), F.min("old").alias("old")))
-        target = spread.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
-        jumped = (spread.join(target, spread["label"] == target["t_node"], "left")
-                  .select("node", F.least("label", F.coalesce("t_label", "label")).alias("label"),
-                          "old")
-                  .checkpoint())
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("node", "label")
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("group_id"))
+    named, number = _numbered(nodes)
+    edges = written(edges.select(number("a").alias("a"), number("b").alias("b")).where("a != b").distinct(), "links")
+    rounds = []
+    while not edges.isEmpty():
+        # On 64-bit numbers this hash is one to one, so merged nodes stay apart from others.
+        drawn = lambda node, n=len(rounds): F.xxhash64(F.lit(n), node)
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        seen = (both.groupBy("a").agg(F.min(drawn("b")).alias("least"))
+                .select(F.col("a").alias("b"), F.least("least", drawn("a")).alias("least")))
+        merged = written(both.join(seen, "b").groupBy(F.col("a").alias("id")).agg(F.min("least").alias("into")), "merged")
+        rounds.append(merged)
+        end = lambda side, merged=merged: merged.select(F.col("id").alias(side), F.col("into").alias(f"{side}_into"))
+        edges = written(edges.join(end("a"), "a").join(end("b"), "b").where("a_into != b_into")
+                        .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+                        .distinct(), "links")
+    # Where each node ended: numbers of different rounds may be equal, so the round belongs to the group's name.
+    ended = edges.select(F.col("a").alias("id"), F.lit(-1).alias("round"), F.col("b").alias("root"))
+    for n, merged in reversed(list(enumerate(rounds))):
+        later = ended.select(F.col("id").alias("into"), "round", "root")
+        ended = merged.join(later, "into", "left").select(
+            "id", F.coalesce("round", F.lit(n)).alias("round"), F.coalesce("root", "into").alias("root"))
+    linked = named.join(ended, "id", "left").select("node", "round", "root")
+    least = linked.where("root is not null").groupBy("round", "root").agg(F.min("node").alias("least"))
+    return (linked.join(least, ["round", "root"], "left")
+            .select("node", F.coalesce("least", "node").alias("group_id")))
 
 
 def user_entity_groups(relational: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
