@@ -46,6 +46,17 @@ def test_one_label_or_none_gives_equal_scores(spark):
         assert quality.keep_quality(docs, model, 0.1).count() == 2
 
 
+def test_all_labelled_documents_count(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BLOCK_ROWS", 100)
+    rng = random.Random(5)
+    docs = table(spark, [prose(rng, 20 + i % 90) if i % 2 else prose(rng).upper() for i in range(500)])
+    model = quality.fit_quality(docs, spark.range(500).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS quality"))
+    assert model.known.table.count() == 500
+    good = np.sort([r.score for r in model.known.table.where("good").collect()])
+    for lost in (0.0, 0.1, 0.5):
+        assert (good < model.threshold(lost)).sum() == (good < good[int(lost * 249)]).sum()
+
+
 # ---- benchmark items
 
 def distance(a, b):

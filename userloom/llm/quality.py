@@ -9,7 +9,8 @@ ones.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from userloom.llm.batches import documents_text, map_batches
+from userloom.session import written
 
-TRAINING_ROWS = 20_000
+# Labelled documents of a block, among which pairs are formed.
+BLOCK_ROWS = 5_000
 # Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = frozenset((
     "a an and are as at be by for from he in is it of on or that the this to was were with "
@@ -76,6 +79,7 @@ class QualityModel:
     offset: float
     good_scores: np.ndarray
     bad_scores: np.ndarray
+    known: KnownScores | None = None
 
     def score(self, values: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; higher means a good document is likelier."""
@@ -88,6 +92,8 @@ class QualityModel:
         Any score between that quantile and the known document next below it would do;
         the middle leaves room for good documents that weren't labelled.
         """
+        if self.known:
+            return self.known.threshold(lost)
         if not len(self.good_scores):
             return 0.0
         quantile = float(np.quantile(self.good_scores, lost))
@@ -134,18 +140,117 @@ def fit_ranking(values: np.ndarray, good: np.ndarray, pairs_each: int = 20,
                         *(np.sort(model.score(values[side])) if side.any() else np.array([]) for side in (good, ~good)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on at most ``rows`` labelled documents, drawn by a hash of their ids.
+def _summed(blocks: DataFrame, terms: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """The sum of ``terms(values, good, block)`` over all blocks of labelled documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for n in range(batch.num_rows):
+                good = batch.column("good")[n].values.to_numpy(zero_copy_only=False)
+                values = batch.column("values")[n].values.to_numpy().reshape(len(good), -1)
+                found = terms(values, good, batch.column("block")[n].as_py())
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "value"])
+
+    sums = blocks.mapInArrow(run, "place bigint, value double").groupBy("place").agg(F.sum("value")).collect()
+    return np.array([value for _, value in sorted(sums)])
+
+
+def _newton(blocks: DataFrame, rows: Callable, size: int, penalty: float, steps: int = 25) -> np.ndarray:
+    """As ``_logistic``, for the ``(x, y)`` that ``rows`` makes of each block."""
+    w = np.zeros(size)
+    for _ in range(steps):
+        def terms(values: np.ndarray, good: np.ndarray, block: int, w: np.ndarray = w) -> np.ndarray:
+            x, y = rows(values, good, block)
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            return np.append(x.T @ (p - y), (x * (p * (1 - p))[:, None]).T @ x)
+
+        sums = _summed(blocks, terms)
+        step = np.linalg.solve(sums[size:].reshape(size, size) + penalty * np.eye(size), sums[:size] + penalty * w)
+        w = w - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, pairs_each: int = 20, penalty: float = 1.0) -> QualityModel:
+    """Fit on all labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; nulls are left out).
+    The documents are dealt out to blocks by a hash. In each block, every document
+    of the rarer label meets ``pairs_each`` of the other; all blocks add to one loss.
     """
-    drawn = (labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-             .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
-    # At most ``rows`` pairs of numbers, so the broadcast stays small.
-    known = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id", "left_semi")
-    sample = with_features(known).join(drawn, "doc_id").select("features", "quality").toPandas()
-    values = np.array(sample["features"].tolist(), float).reshape(len(sample), len(FEATURES))
-    return fit_ranking(values, sample["quality"].to_numpy() == 1)
+    labels = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
+    known = with_features(docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi"))
+    count = max(1, labels.count() // BLOCK_ROWS)
+    blocks = written(
+        known.join(labels, "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"),
+                                            F.struct("features", (F.col("quality") == 1).alias("good")).alias("row"))
+        .groupBy("block").agg(F.array_sort(F.collect_list("row")).alias("rows"))
+        .select("block", F.flatten("rows.features").alias("values"), F.col("rows.good").alias("good")), "labelled-blocks")
+    size = len(FEATURES)
+    sums = _summed(blocks, lambda values, good, _: np.concatenate(
+        [[len(good), good.sum()], values.sum(axis=0), (values ** 2).sum(axis=0)]))
+    if not len(sums):
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0, 0.0, *[np.array([])] * 2)
+    n, n_good, mean = sums[0], sums[1], sums[2:2 + size] / sums[0]
+    scale = np.sqrt(np.maximum(sums[2 + size:] / n - mean ** 2, 0)) + 1e-6
+    share = (n_good + 1) / (n + 2)
+    if n_good in (0, n):
+        return QualityModel(mean, scale, np.zeros(size), 0.0, np.log(share / (1 - share)), *[np.array([])] * 2)
+
+    def pairs(values: np.ndarray, good: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+        x = np.clip((values - mean) / scale, -8, 8)
+        yes, no = x[good], x[~good]
+        rng, met = np.random.default_rng(block), pairs_each * min(len(yes), len(no))
+        better, worse = (np.resize(rng.permutation(len(side)), met) for side in (yes, no))
+        return yes[better] - no[worse], np.ones(met)
+
+    weights = _newton(blocks, pairs, size, penalty * pairs_each)
+
+    def ranks(values: np.ndarray, good: np.ndarray, _: int) -> tuple[np.ndarray, np.ndarray]:
+        x = np.clip((values - mean) / scale, -8, 8) @ weights
+        return np.stack([x, np.ones(len(x))], axis=1), good.astype(float)
+
+    slope, offset = _newton(blocks, ranks, 2, 1e-3)
+    model = QualityModel(mean, scale, weights, max(slope, 0.0), offset, *[np.array([])] * 2)
+    return replace(model, known=_known_scores(blocks, model))
+
+
+def _known_scores(blocks: DataFrame, model: QualityModel) -> KnownScores:
+    """The scores of all labelled documents, stored."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values, good in zip(batch.column("values"), batch.column("good")):
+                scores = model.score(values.values.to_numpy().reshape(len(good), -1))
+                yield pa.RecordBatch.from_arrays([pa.array(scores), good.values], ["score", "good"])
+
+    return KnownScores(written(blocks.select("values", "good").mapInArrow(run, "score double, good boolean"), "known-scores"))
+
+
+class KnownScores:
+    """Scores of labelled documents in a table; tasks that get a model leave it behind."""
+
+    def __init__(self, table: DataFrame | None = None):
+        self.table = table
+
+    def __reduce__(self):
+        return KnownScores, ()
+
+    def threshold(self, lost: float) -> float:
+        """As ``QualityModel.threshold``, from exact counts of ever narrower ranges of scores."""
+        good = self.table.where("good").select("score")
+        n, low, high = good.agg(F.count("*"), F.min("score"), F.max("score")).first()
+        rank = int(lost * (n - 1))  # good documents below the quantile
+        while low < high:
+            part = F.least(F.floor((F.col("score") - low) / (high - low) * 1000), F.lit(999))
+            for _, count, low, high in sorted(good.where(F.col("score").between(low, high)).groupBy(part.alias("part"))
+                                              .agg(F.count("*"), F.min("score"), F.max("score")).collect()):
+                if rank < count:
+                    break
+                rank -= count
+        return (low + (self.table.where(F.col("score") < low).agg(F.max("score")).first()[0] or 0.0)) / 2
 
 
 def _score_column(docs: DataFrame, model: QualityModel) -> F.Column:
