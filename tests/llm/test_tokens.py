@@ -100,3 +100,10 @@ def test_no_documents(spark, tmp_path):
     token_store.write_token_store(empty, str(tmp_path / "none"), BYTES)
     assert token_store.read_token_store(spark, str(tmp_path / "none")).count() == 0
     assert packing.pack_documents(empty, WORDS).count() == 0
+
+
+def test_packed_ids_are_cut_without_arrow_batches(spark):
+    docs = spark.createDataFrame([(i, "some words " * 900) for i in range(9)], "doc_id long, text string")
+    packed = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert "MapInArrow" not in packed._jdf.queryExecution().toString()
+    assert {r.length for r in packed.groupBy("sequence_id").agg({"length": "sum"}).toDF("id", "length").collect()} >= {4096}

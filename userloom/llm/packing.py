@@ -9,15 +9,11 @@ between partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from userloom.llm.batches import documents_text, written
-from userloom.llm.tokens import END_ID, checksums, encoded
+from userloom.llm.tokens import END_ID, encoded, with_checksum
 
 SEQUENCE_LENGTH = 4096
 
@@ -31,7 +27,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
     sequence) and ``ids``. Each id, ``end_id`` after each document included,
     lies in exactly one piece. A null text counts as empty; rows with equal or
     null ``doc_id`` are packed one by one; other columns are left out. With
-    ``digest``, ``ids_crc32`` (see ``checksums``) is returned instead of ``ids``.
+    ``digest``, ``ids_crc32`` (see ``with_checksum``) is returned instead of ``ids``.
     """
     rows = written(encoded(documents_text(docs), tokenizer, end_id), "packed-ids")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
@@ -40,29 +36,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGT
     # One row for each partition of the first pass, so the broadcast stays small.
     placed = (rows.join(F.broadcast(places), "shard")
               .select("doc_id", (F.col("base") + F.col("first_token")).alias("at"), "ids"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
-    last_column = ("ids_crc32", "bigint") if digest else ("ids", "array<int>")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            bounds = ids.offsets.to_numpy().astype("i8")
-            at, size = batch.column("at").to_numpy(), np.diff(bounds)
-            pieces = (at + size - 1) // length - at // length + 1
-            row = np.repeat(np.arange(len(at)), pieces)
-            nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            sequence = at[row] // length + nth
-            first = np.maximum(sequence * length, at[row])
-            last = np.minimum((sequence + 1) * length, at[row] + size[row])
-            values = ids.values.slice(bounds[0], bounds[-1] - bounds[0])
-            cuts = np.append(0, np.cumsum(last - first)).astype("i4")
-            ids = pa.ListArray.from_arrays(cuts, values)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row)), pa.array(first - at[row]),
-                 pa.array(last - first), pa.array(size[row]), pa.array(sequence),
-                 pa.array(first % length), checksums(ids) if digest else ids],
-                ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", last_column[0]])
-
-    return placed.mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, doc_tokens "
-                             f"bigint, sequence_id bigint, offset bigint, {' '.join(last_column)}")
+    # The arrays stay in Spark: as Arrow batches, thousands of them would fill a task's memory.
+    sequence, at, end = F.col("sequence_id"), F.col("at"), F.col("at") + F.size("ids")
+    pieces = (placed.select("*", F.explode(F.sequence(F.expr(f"at div {length}"), F.expr(f"(at + size(ids) - 1) div {length}"))).alias("sequence_id"))
+              .select("*", (F.greatest(sequence * length, at) - at).alias("start"))
+              .select("*", (F.least((sequence + 1) * length, end) - at - F.col("start")).alias("length"))
+              .select("doc_id", "start", "length", F.size("ids").cast("long").alias("doc_tokens"), "sequence_id",
+                      ((at + F.col("start")) % length).alias("offset"),
+                      F.slice("ids", (F.col("start") + 1).cast("int"), F.col("length").cast("int")).alias("ids")))
+    return with_checksum(pieces) if digest else pieces
