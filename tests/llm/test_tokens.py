@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import uuid
 import zlib
 
@@ -51,6 +52,15 @@ def test_words_join_to_their_texts_and_cuts_stand_between_visible_characters():
         assert words[a:b] == [w for w in re.split(r"(?<=\S)(?= \S)", text) if w]
 
 
+def test_splitting_needs_a_few_bytes_for_each_byte_of_text():
+    texts = pa.array(["some words of a plain text " * 40_000])
+    tracemalloc.start()
+    split_words(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+
+
 def test_store_round_trip_in_ascending_order(spark, tmp_path):
     path = str(tmp_path / uuid.uuid4().hex)
     token_store.write_token_store(documents(spark), path, BYTES)

@@ -23,7 +23,7 @@ from userloom.llm.batches import by_size
 from userloom.llm.words import gather, split_words
 
 END_ID = 2
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 # A plain word and what follows it from an ASCII mark or digit on; tokens end between them.
 _WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([\0-@\[-`{-\x7f].*)?", re.S).fullmatch
 # Byte-level vocabularies write each byte as a character: visible Latin-1 ones as
@@ -72,8 +72,8 @@ class WordEncoder:
             else:
                 after_words[word] = known, tail
         rest += {tail for _, tail in after_words.values()}
-        for at in range(0, len(rest), 10_000):
-            part = rest[at:at + 10_000]
+        for at in range(0, len(rest), 1_000):
+            part = rest[at:at + 1_000]
             for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 ids[word] = array("I", code.ids).tobytes()
         for word, (known, tail) in after_words.items():
@@ -130,7 +130,7 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"shard int, doc_id {id_type}, first_token bigint, n_tokens bigint, ids array<int>"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for batch in by_size(batches, "text", ENCODED_BYTES):
             values, bounds = encoder(tokenizer).encode(batch.column("text"), end_id)
@@ -142,6 +142,11 @@ def encoded(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
                 ["shard", "doc_id", "first_token", "n_tokens", "ids"])
             before += int(ends[-1])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from encode(batches)
+        # The process waits for more tasks; what Arrow freed would stay with it.
+        pa.default_memory_pool().release_unused()
+
     return docs.mapInArrow(run, schema)
 
 

@@ -13,10 +13,12 @@ import numpy as np
 import pyarrow as pa
 
 _SPACE = ord(" ")
-_NARROW = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_PADDING = np.zeros(2, "u1")
+# Tables for bytes.translate: 1 for the bytes meant, else 0. Indexing by bytes would widen each to 8.
+_NARROW = bytes(b in {*range(9, 14), *range(28, 33)} for b in range(256))
 _WIDE = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))
 _WIDE_CODES = [int.from_bytes(c.encode()) for c in _WIDE]
-_WIDE_LEADS = np.isin(np.arange(256), [c.encode()[0] for c in _WIDE])
+_WIDE_LEADS = bytes(b in {c.encode()[0] for c in _WIDE} for b in range(256))
 
 
 class Words(NamedTuple):
@@ -29,11 +31,11 @@ class Words(NamedTuple):
 
 def _white(data: np.ndarray) -> np.ndarray:
     """Whether each UTF-8 byte belongs to a white-space character."""
-    white = _NARROW[data]
-    at = np.flatnonzero(_WIDE_LEADS[data])
-    padded = np.append(data, [0, 0]).astype("i4")
-    two = (padded[at] << 8) | padded[at + 1]
-    for codes, size in ((two, 2), ((two << 8) | padded[at + 2], 3)):
+    white = np.frombuffer(bytearray(data).translate(_NARROW), bool)
+    at = np.flatnonzero(np.frombuffer(bytearray(data).translate(_WIDE_LEADS), bool))
+    padded = np.append(data, _PADDING)
+    one, two, three = (padded[at + step].astype("i4") for step in range(3))
+    for codes, size in (((one << 8) | two, 2), ((one << 16) | (two << 8) | three, 3)):
         found = at[np.isin(codes, _WIDE_CODES)]
         for step in range(size):
             white[found + step] = True
@@ -64,5 +66,6 @@ def gather(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np
     """``values[bounds[r]:bounds[r + 1]]`` for each of ``rows``, joined, and the new bounds."""
     sizes = np.diff(bounds)[rows]
     ends = np.append(0, np.cumsum(sizes))
-    places = np.repeat(bounds[:-1][rows] - ends[:-1], sizes) + np.arange(ends[-1])
+    places = np.repeat(bounds[:-1][rows] - ends[:-1], sizes)
+    places += np.arange(ends[-1])
     return values[places], ends
