@@ -57,6 +57,15 @@ def test_all_labelled_documents_count(spark, monkeypatch):
         assert (good < model.threshold(lost)).sum() == (good < good[int(lost * 249)]).sum()
 
 
+def test_texts_are_not_shuffled_to_their_labels(spark):
+    docs, labels = table(spark, ["a b", "c"]), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    known = quality.labelled_features(docs, labels.hint("merge"))
+    plan = known._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("features" in s for s in shuffled) and not any("text" in s for s in shuffled)
+
+
 # ---- benchmark items
 
 def distance(a, b):

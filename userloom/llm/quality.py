@@ -174,6 +174,15 @@ def _newton(blocks: DataFrame, rows: Callable, size: int, penalty: float, steps:
     return w
 
 
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``features`` and ``good`` of each labelled document.
+
+    Features are taken where the texts are read, so that a join with many labels
+    shuffles a few numbers for each document and not its text.
+    """
+    return with_features(docs).join(labels, "doc_id").select("doc_id", "features", (F.col("quality") == 1).alias("good"))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, pairs_each: int = 20, penalty: float = 1.0) -> QualityModel:
     """Fit on all labelled documents.
 
@@ -182,11 +191,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pairs_each: int = 20, penalt
     of the rarer label meets ``pairs_each`` of the other; all blocks add to one loss.
     """
     labels = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-    known = with_features(docs.select("doc_id", "text").join(labels.select("doc_id").distinct(), "doc_id", "left_semi"))
     count = max(1, labels.count() // BLOCK_ROWS)
     blocks = written(
-        known.join(labels, "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"),
-                                            F.struct("features", (F.col("quality") == 1).alias("good")).alias("row"))
+        labelled_features(docs, labels)
+        .select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"), F.struct("features", "good").alias("row"))
         .groupBy("block").agg(F.array_sort(F.collect_list("row")).alias("rows"))
         .select("block", F.flatten("rows.features").alias("values"), F.col("rows.good").alias("good")), "labelled-blocks")
     size = len(FEATURES)
