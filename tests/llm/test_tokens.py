@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import sys
 import tracemalloc
 import uuid
 import zlib
@@ -13,7 +14,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from userloom.llm import packing, token_store, tokens
-from userloom.llm.words import split_words
+from userloom.llm.words import cut_at_marks, split_words
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -52,6 +53,41 @@ def test_words_join_to_their_texts_and_cuts_stand_between_visible_characters():
         assert words[a:b] == [w for w in re.split(r"(?<=\S)(?= \S)", text) if w]
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_random_texts_have_the_ids_of_the_tokenizer(path):
+    rng = random.Random(7)
+    signs = ["a", "B", "é", "Ö", "×", "÷", "ß", "the", "Ing", "s", "'", ".", "7", "\n", "\u0301", "好", "ı", *"    "]
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 90))) for _ in range(400)]
+    encoder = tokens.WordEncoder(path, remembered=500, longest=9)
+    for at in range(0, len(texts), 50):
+        part = texts[at:at + 50]
+        ids, bounds = encoder.encode(pa.array(part), end_id=2)
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [expected(path, t) for t in part]
+
+
+def test_words_are_cut_where_a_mark_or_digit_follows_plain_letters():
+    words = [" plain", "it's", " Été.\nOui", " 12ab", "a×b", "naïve好", "x", ".", " ", "abcdefgh1", "ab\x7f"]
+    parts, plain = cut_at_marks(pa.array(["before", *words])[1:], longest=7)
+    found = [(parts.distinct[n].as_py(), bool(plain[n])) for n in parts.numbers]
+    assert list(zip(found[::2], found[1::2])) == [
+        ((" plain", True), ("", False)), (("it", True), ("'s", False)), ((" Été", True), (".\nOui", False)),
+        (("", False), (" 12ab", False)), (("", False), ("a×b", False)), (("", False), ("naïve好", False)),
+        (("x", True), ("", False)), (("", False), (".", False)), (("", False), (" ", False)),
+        (("", False), ("abcdefgh1", False)), (("ab", True), ("\x7f", False))]
+
+
+def test_new_words_are_encoded_together():
+    rng = random.Random(3)
+    text = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(5_000))
+    encoder, calls = tokens.WordEncoder(BYTES), []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        encoder.encode(pa.array([text]))
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 5_000  # fewer than one for each word
+
+
 def test_splitting_needs_a_few_bytes_for_each_byte_of_text():
     texts = pa.array(["some words of a plain text " * 40_000])
     tracemalloc.start()

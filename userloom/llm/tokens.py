@@ -2,100 +2,110 @@
 
 Texts are cut where no token can reach across (see ``words``). Words repeat much
 more often than texts do: each worker keeps the ids of those it has met, up to a
-fixed number, and joins them to the ids of the texts with array operations.
+fixed number, and joins them to the ids of the texts. Known words, new ones and
+their ids stay in arrays; no Python object is made for a single word.
 """
 
 from __future__ import annotations
 
 import functools
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from userloom.llm.batches import by_size
-from userloom.llm.words import gather, split_words
+from userloom.llm.words import cut_at_marks, gather, split_words
 
 END_ID = 2
 ENCODED_BYTES = 2 << 20
-# A plain word and what follows it from an ASCII mark or digit on; tokens end between them.
-_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([\0-@\[-`{-\x7f].*)?", re.S).fullmatch
 # Byte-level vocabularies write each byte as a character: visible Latin-1 ones as
 # themselves, the others as the characters from U+0100 on.
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + n for n, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
 
+# The same as a table, but line ends stay as they are: they stand between words.
+_LINE_END = ord("\n")
+_CHARS = np.array([b if b == _LINE_END else BYTE_CHARS.get(b, b) for b in range(256)], "<u2")
+# Words given to the model at once.
+_LINES = 50_000
+
 
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, without adding special tokens."""
 
     def __init__(self, path: str, remembered: int = 300_000, longest: int = 64):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_file(path)
         self.remembered, self.longest = remembered, longest
-        # Words met lately, and those met before them: full, the first become the second.
-        self.ids: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
-        # How this tokenizer hands a plain word to its model, if in one of these ways.
-        probes = [" Été", "Word", " resh", " a", "Thing"]
-        whole = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in probes]
-        forms = (lambda w: w, lambda w: w.lstrip().lower(), str.lstrip, str.lower)
-        self.form = next((f for f in forms if [self._word_ids(p, f) for p in probes] == whole), None)
-
-    def _word_ids(self, word: str, form: Callable[[str], str]) -> list[int]:
-        chars = form(word)
-        chars = (chars.replace(" ", "\u0120") if chars.isascii() else
-                 chars.encode().decode("latin-1").translate(BYTE_CHARS))
-        return [t.id for t in self.tokenizer.model.tokenize(chars)]
-
-    def _encode_new(self, words: list[str]) -> None:
-        """Plain words go straight to the model; the rest needs all steps."""
-        ids, form, longest = self.ids, self.form, self.longest
-        rest, after_words = [], {}
-        for word in words:
-            if form is None or len(word) > longest or not (match := _WORD(word)):
-                rest.append(word)
-                continue
-            plain, tail = match.groups()
-            known = ids.get(plain) or array("I", self._word_ids(plain, form)).tobytes()
-            if not tail:
-                ids[word] = known
-            elif tail in ids:
-                ids[word] = known + ids[tail]
-            else:
-                after_words[word] = known, tail
-        rest += {tail for _, tail in after_words.values()}
-        for at in range(0, len(rest), 1_000):
-            part = rest[at:at + 1_000]
-            for word, code in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids[word] = array("I", code.ids).tobytes()
-        for word, (known, tail) in after_words.items():
-            ids[word] = known + ids[tail]
-
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self.ids) > self.remembered:
-            self.ids, self.earlier = {}, self.ids
-        ids, earlier = self.ids, self.earlier
-        new = []
-        for word in words:
-            if word not in ids:
-                if word in earlier:
-                    ids[word] = earlier[word]
-                else:
-                    new.append(word)
-        self._encode_new(new)
-        out = [ids[word] for word in words]
-        for word in new:
-            if len(word) > self.longest:
-                del ids[word]
-        return out
+        self._forget()
+        # The model alone, for many plain words at once, and how many characters each id stands for.
+        self.lines = Tokenizer(self.tokenizer.model)
+        self.lines.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self.lengths = np.zeros(max(vocabulary.values(), default=0) + 1, "i4")
+        for token, number in vocabulary.items():
+            self.lengths[number] = len(token.removesuffix(suffix))
+        # How this tokenizer hands plain words to its model, if in one of these ways.
+        probes = [" Été", "Word", " resh", " a", "Qzxvkéwjq", "Thing"]
+        whole = [a.tolist() for a in self._other_ids(probes)]
+        forms = (lambda t: t, lambda t: t.replace(" ", "").lower(), lambda t: t.replace(" ", ""), str.lower)
+        self.form = next((f for f in forms if [a.tolist() for a in self._plain_ids(probes, f)] == whole), None)
+
+    def _forget(self) -> None:
+        """Start without known words. Those of ``known[i]`` are ``ids[bounds[i]:bounds[i + 1]]``."""
+        self.known = pa.array([], pa.string())
+        self.ids, self.bounds = np.zeros(0, "<u4"), np.zeros(1, "i8")
+
+    def _plain_ids(self, words: list[str], form: Callable[[str], str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that go to the model whole, in one array, and the number of each word's ids."""
+        data = np.frombuffer(form("\n".join(words)).encode(), "u1")
+        chars = _CHARS[data].tobytes().decode("utf-16-le")
+        ids = np.array(self.lines.encode_batch_fast([chars], add_special_tokens=False)[0].ids, "<u4")
+        line_ends = np.append(np.flatnonzero(data == _LINE_END), len(data))
+        before = np.searchsorted(np.cumsum(self.lengths[ids]), line_ends - np.arange(len(line_ends)), "right")
+        return ids, np.diff(before, prepend=0)
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for any words, with all steps of the tokenizer."""
+        codes = [array("I", code.ids) for code in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.frombuffer(b"".join(codes), "<u4"), np.array([len(code) for code in codes], "i8")
+
+    def _encode_new(self, plain: pa.StringArray, others: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the plain words and then of the others, and where each word begins and ends."""
+        parts = [(np.zeros(0, "<u4"), np.zeros(1, "i8"))]
+        for words, size, ids_of in ((plain, _LINES, lambda w: self._plain_ids(w, self.form)),
+                                    (others, 1_000, self._other_ids)):
+            for at in range(0, len(words), size):
+                parts.append(ids_of(words[at:at + size].to_numpy(zero_copy_only=False).tolist()))
+        ids, sizes = zip(*parts)
+        return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
+
+    def _ids_of(self, words: pa.StringArray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in one array, and where each word begins and ends in it."""
+        if len(self.known) > self.remembered:
+            self._forget()
+        places = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy().copy()
+        new = places < 0
+        order = np.append(np.flatnonzero(new & plain), np.flatnonzero(new & ~plain))
+        places[order] = len(self.known) + np.arange(len(order))
+        added = words.take(pa.array(order))
+        count = np.count_nonzero(new & plain)
+        ids, bounds = self._encode_new(added[:count], added[count:])
+        found = gather(np.append(self.ids, ids), np.append(self.bounds, self.bounds[-1] + bounds[1:]), places)
+        short = np.flatnonzero(pc.binary_length(added).to_numpy() <= self.longest)
+        ids, bounds = gather(ids, bounds, short)
+        self.known = pa.concat_arrays([self.known, added.take(pa.array(short))])
+        self.ids, self.bounds = np.append(self.ids, ids), np.append(self.bounds, self.bounds[-1] + bounds[1:])
+        return found
 
     def encode(self, texts: pa.StringArray, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text begins and ends in it.
@@ -103,14 +113,15 @@ class WordEncoder:
         With ``end_id``, that id follows each text.
         """
         words = split_words(texts)
-        codes = self._ids_of(words.distinct.to_pylist())
+        parts, plain = cut_at_marks(words.distinct, self.longest if self.form else 0)
+        ids, bounds = gather(*self._ids_of(parts.distinct, plain), parts.numbers)
+        starts = bounds[parts.bounds]
         numbers, bounds = words.numbers, words.bounds
         if end_id is not None:
-            numbers = np.insert(numbers, bounds[1:], len(codes))
+            numbers = np.insert(numbers, bounds[1:], len(words.distinct))
             bounds = bounds + np.arange(len(bounds))
-            codes.append(np.array([end_id], "<u4").tobytes())
-        starts = np.append(0, np.cumsum(np.fromiter(map(len, codes), "i8", len(codes)) // 4))
-        ids, ends = gather(np.frombuffer(b"".join(codes), "<i4"), starts, numbers)
+            ids, starts = np.append(ids, np.array(end_id, "<u4")), np.append(starts, len(ids) + 1)
+        ids, ends = gather(ids.view("<i4"), starts, numbers)
         return ids, ends[bounds]
 
 

@@ -19,6 +19,10 @@ _NARROW = bytes(b in {*range(9, 14), *range(28, 33)} for b in range(256))
 _WIDE = "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))
 _WIDE_CODES = [int.from_bytes(c.encode()) for c in _WIDE]
 _WIDE_LEADS = bytes(b in {c.encode()[0] for c in _WIDE} for b in range(256))
+# Letters A-Z and a-z; those from À to ÿ are this byte and another, which for × and ÷ is no letter's.
+_LETTERS = bytes(chr(b).isalpha() and b < 128 for b in range(256))
+_LATIN_LEAD = "À".encode()[0]
+_LATIN_NEXT = bytes(128 <= b < 192 and b not in ("×".encode()[1], "÷".encode()[1]) for b in range(256))
 
 
 class Words(NamedTuple):
@@ -62,6 +66,32 @@ def split_words(texts: pa.StringArray) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, edges))
 
 
+def cut_at_marks(words: pa.StringArray, longest: int) -> tuple[Words, np.ndarray]:
+    """Cut each distinct word in two before the first ASCII mark or digit that follows plain letters.
+
+    Letters from A to ÿ are plain, also after one space; tokens end between them
+    and such a mark. The first part is empty where a word does not begin so, or
+    has more than ``longest`` bytes of them. Also tells which parts are plain.
+    """
+    edges = np.frombuffer(words.buffers()[1] or bytes(4), "i4")[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", "u1")[:edges[-1]]
+    letters = np.frombuffer(bytearray(data).translate(_LETTERS), bool)
+    pairs = np.flatnonzero((data[:-1] == _LATIN_LEAD)
+                           & np.frombuffer(bytearray(data[1:]).translate(_LATIN_NEXT), bool))
+    letters[pairs] = letters[pairs + 1] = True
+    begins, ends = edges[:-1], edges[1:]
+    first = begins + (data[begins] == _SPACE)
+    others = np.append(np.flatnonzero(~letters), len(data))
+    cuts = np.minimum(others[np.searchsorted(others, first)], ends)
+    plain = (cuts > first) & (cuts - begins <= longest) & ((cuts == ends) | (np.append(data, 0)[cuts] < 128))
+    offsets = np.append(np.column_stack([begins, np.where(plain, cuts, begins)]).ravel(), edges[-1]).astype("i4")
+    coded = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(offsets), words.buffers()[2]).dictionary_encode()
+    numbers = coded.indices.to_numpy()
+    plain_parts = np.zeros(len(coded.dictionary), bool)
+    plain_parts[numbers[::2][plain]] = True
+    return Words(coded.dictionary, numbers, np.arange(0, len(numbers) + 1, 2)), plain_parts
+
+
 def gather(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``values[bounds[r]:bounds[r + 1]]`` for each of ``rows``, joined, and the new bounds."""
     sizes = np.diff(bounds)[rows]
