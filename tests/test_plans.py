@@ -79,6 +79,11 @@ def test_joins_on_document_ids_parse_each_line_once(spark, data_dir, job):
     assert plan.count("from_json(") == 1
 
 
+def test_field_changes_shuffle_exported_documents_once(spark, data_dir):
+    plan = _plan(FJ.document_field_changes(spark, folder(data_dir, "sf0.01")))
+    assert len(re.findall(r"FileScan parquet \[export_file", plan)) == 1
+
+
 def test_loads_parse_the_export_once(spark, data_dir, tmp_path):
     lines = _raw_lines(spark, data_dir)
     for fields in (D.user_fields(), D.typed_fields()):

@@ -92,6 +92,23 @@ def test_field_changes_compare_json_values(spark):
                    (5, "_id", "added")}
 
 
+def test_field_changes_of_events_with_missing_values(spark):
+    # Made-up events over three hours; a time, a document id and a change id are missing.
+    start = dt.datetime(2026, 1, 1, 10, 10, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([("f", 1, start, '{"_id": "d", "a": 0}'), ("f", 2, start, '{"_id": "d", "a": 1}'),
+                                   ("f", 2, start, '{"_id": "d", "a": 1}'), ("f", 3, start, '{"a": 5}')], LINES_SCHEMA)
+    events = [(1, "d", None, '{"_id": "d", "a": 2}'), (2, "d", 0, '{"_id": "d", "a": 2, "b": 1}'),
+              (3, "d", 5, '{"_id": "d", "a": 2}'), (4, None, 6, '{"a": 9}'), (None, "d", 70, '{"_id": "d"}'),
+              (5, "d", 75, '{"_id": "d", "c": 1}'), (6, "d", 140, '{"_id": "d"}'), (7, "new", 140, '{"a": 5}')]
+    feed = spark.createDataFrame(
+        [(n, d, "update", None if m is None else start + dt.timedelta(minutes=m), start, text)
+         for n, d, m, text in events * 2],
+        "change_id bigint, doc_id string, op string, cluster_time timestamp, received_at timestamp, doc string")
+    got = sorted((r["change_id"], r["field"], r["change"]) for r in document_field_changes(lines, feed).collect())
+    assert got == [(1, "a", "altered"), (2, "b", "added"), (3, "b", "removed"), (5, "c", "added"),
+                   (6, "c", "removed"), (7, "a", "added")]
+
+
 @pytest.mark.parametrize(("one", "other", "equal"), [
     ("0.0000001", "1e-7", True), ("[0.00001]", "[1e-5]", True), ("12345678901234567890.5", "1234567890123456789.05E+1", True),
     ("[10000000]", "[1e7]", True), ("-0.0", "0", True), ('{"a": [1.10]}', '{"a":[ 11e-1 ]}', True), ("1e400", "10e399", True),

document_field_changes: exported documents are shuffled once

Symptom: The job shuffled five times as much as it read, and its disk use grew with that.
Evidence: At 0.12 GB of input it wrote 593 MB of shuffle files and read 724 MB. Exported documents went through every step that orders events, though only a document's first event is compared with them.
Fix: Only events are ordered. The first event of each hour looks up the previous hour, and the exported document is joined to those events. Digests of values are 16 bytes instead of 32 hex characters.
Effect: at 1 GB of input CPU 1334 -> 1122 s, shuffle 6.05 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.12 GB, longest task 56 -> 60 s, peak JVM execution memory of a task 285 -> 218 MB; at 6 GB of input CPU 6153 -> 4929 s, shuffle 36.80 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 6.74 GB, longest task 84 -> 71 s, peak JVM execution memory of a task 319 -> 252 MB; with hot keys, at 1 GB of input CPU 1316 -> 1051 s, shuffle 5.98 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.12 GB, longest task 52 -> 71 s, peak JVM execution memory of a task 285 -> 218 MB.

@@ -237,8 +237,8 @@ def field_texts(doc: Column | str) -> Column:
 
 
 def field_digests(doc: Column | str) -> Column:
-    """``field_texts`` with a digest in place of each text."""
-    return F.transform_values(field_texts(doc), lambda _, text: F.md5(text))
+    """``field_texts`` with the 16 bytes of a digest in place of each text."""
+    return F.transform_values(field_texts(doc), lambda _, text: F.unhex(F.md5(text)))
 
 
 def strings(line: Column | str, containing: str) -> Column:

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from userloom.functions import jsontypes as J
 from userloom.sources.documents import parsed_lines
 
-_ORDER = ["cluster_time", "change_id"]
-
 
 def document_field_changes(lines: DataFrame, events: DataFrame) -> DataFrame:
     """One row per event and top-level key whose value differs from before.
@@ -25,7 +23,8 @@ def document_field_changes(lines: DataFrame, events: DataFrame) -> DataFrame:
     redeliveries.
 
     A document's events are ordered in two steps, within each hour and then
-    over one summary per hour, so that no task sorts a much changed document.
+    over the first event of each hour, so that no task sorts a much changed
+    document. Only those first events meet the exported document.
     """
     exported = (parsed_lines(lines, marked=True)
                 .select(F.coalesce(J.marked_string("doc", "_id"), F.lit("")).alias("doc_id"),
@@ -33,31 +32,32 @@ def document_field_changes(lines: DataFrame, events: DataFrame) -> DataFrame:
                         "export_file", "line_no", J.field_digests("doc").alias("fields"))
                 .groupBy("doc_id")
                 .agg(F.max_by("fields", F.when(F.col("keyed"), F.struct("export_file", "line_no")))
-                     .alias("fields"), F.max("keyed").alias("keyed"))
-                .where("keyed")
-                .select(F.lit(None).cast("bigint").alias("change_id"), "doc_id",
-                        F.lit(None).cast("string").alias("op"),
-                        F.lit(None).cast("timestamp").alias("cluster_time"), "fields"))
+                     .alias("exported"), F.max("keyed").alias("keyed"))
+                .where("keyed").drop("keyed"))
     parsed = parsed_lines(events.withColumnRenamed("doc", "line"), marked=True)
     fields = F.when(F.col("is_document") & (F.col("op") != "delete"), J.field_digests("doc"))
+    none = F.create_map().cast("map<string,binary>")
     changed = (parsed.select("change_id", "doc_id", "op", "cluster_time", fields.alias("fields"))
-               .dropDuplicates(["change_id"]))
-    none = F.create_map().cast("map<string,string>")
-    # The exported document comes first: its hour is before any other.
-    states = exported.unionByName(changed).withColumns({
-        "fields": F.coalesce("fields", none),
-        "hour": F.coalesce(F.date_trunc("hour", "cluster_time"), F.lit("0001-01-01").cast("timestamp"))})
-
-    within = states.withColumn("earlier", F.lag("fields").over(
-        Window.partitionBy("doc_id", "hour").orderBy(*_ORDER)))
-    last = states.groupBy("doc_id", "hour").agg(F.max_by("fields", F.struct(*_ORDER)).alias("last"))
-    before = last.select("doc_id", "hour", F.lag("last").over(
-        Window.partitionBy("doc_id").orderBy("hour")).alias("previous_hour"))
-    pairs = (within.where("change_id IS NOT NULL").join(before, ["doc_id", "hour"])
-             .withColumn("before", F.coalesce("earlier", "previous_hour", none)))
+               .dropDuplicates(["change_id"])
+               .where("doc_id IS NOT NULL")
+               .withColumns({"fields": F.coalesce("fields", none),
+                             # An event without a time comes before all others.
+                             "hour": F.coalesce(F.date_trunc("hour", "cluster_time"),
+                                                F.lit("0001-01-01").cast("timestamp"))}))
+
+    in_hour = Window.partitionBy("doc_id", "hour").orderBy("cluster_time", "change_id")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = changed.withColumns({"before": F.lag("fields").over(in_hour),
+                                   "last": F.last("fields").over(whole_hour)})
+    first = (ordered.where("before IS NULL")
+             .withColumn("previous_hour", F.lag("last").over(Window.partitionBy("doc_id").orderBy("hour")))
+             .join(exported, "doc_id", "left")
+             .withColumn("before", F.coalesce("previous_hour", "exported", none)))
+    columns = ["change_id", "doc_id", "op", "cluster_time", "before", "fields"]
+    pairs = ordered.where("before IS NOT NULL").select(columns).unionByName(first.select(columns))
     change = F.map_zip_with("before", "fields", lambda key, old, new: (
         F.when(old.isNull(), "added").when(new.isNull(), "removed").when(old != new, "altered")))
-    return (pairs.select("change_id", "doc_id", "op", "cluster_time",
-                         F.explode(change).alias("field", "change"))
+    return (pairs.where("change_id IS NOT NULL")
+            .select("change_id", "doc_id", "op", "cluster_time", F.explode(change).alias("field", "change"))
             .where("change IS NOT NULL")
             .select("change_id", "field", "change", "doc_id", "op", "cluster_time"))
