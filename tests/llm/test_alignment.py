@@ -66,6 +66,7 @@ def test_alignment_equals_whole_texts(spark, monkeypatch):
                                  "doc_id long, text string, words int, groups string").repartition(3)
     wanted = plain(texts)
     monkeypatch.setattr(alignment, "ALIGNED_BYTES", 5_000)
+    monkeypatch.setattr(alignment, "COUNTED_ROWS", 7)
     found = sorted(map(tuple, alignment.align_tokens(docs, A, B).collect()))
     assert found == [(i, *w) for i, w in enumerate(wanted)]
     hashed = sorted(map(tuple, alignment.align_tokens(docs, A, B, digest=True).collect()))
@@ -83,3 +84,17 @@ def test_no_stored_row_holds_several_documents(spark):
     rows = alignment._aligned_parts(docs, A, B, digest=True).collect()
     assert sorted(r.doc_id for r in rows if r.pair is None) == list(range(40))
     assert all(r.doc_id is None and r.links is None for r in rows if r.pair is not None)
+
+
+def test_documents_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    plan = alignment.align_tokens(docs, A, B)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_links_are_limited_by_the_vocabularies(spark):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
+    known = alignment.aligner(A, B)
+    pairs = [r.pair for r in alignment._aligned_parts(docs, A, B, digest=True).where("pair is not null").collect()]
+    tokens = [(known.a_bytes[p >> 32].as_py(), known.b_bytes[p & 0xFFFFFFFF].as_py()) for p in pairs]
+    assert tokens and all(a.endswith(b) or b.endswith(a) for a, b in tokens)

op12_alignment: documents stay where they are stored

Symptom: The job shuffled more than its whole input, only to add up how often the corpus links each pair of token ids.
Evidence: At 0.10 GB of input it wrote 109 MB of shuffle files and read 110 MB, nearly all of it the links of documents, which were brought to the counts of their pairs.
Fix: The counts go to the documents instead. Linked tokens end with the same bytes, so the two vocabularies limit the pairs (324,302 for these two) at any corpus size. Each document keeps its distinct pairs and how often it has them.
Effect: at 0.6 GB of input CPU 1212 -> 1109 s, shuffle 0.63 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 0.78 GB, longest task 91 -> 85 s, peak JVM execution memory of a task 106 -> 34 MB; at 6 GB of input CPU 10390 -> 10279 s, shuffle 6.32 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 7.79 GB, longest task 226 -> 227 s, peak JVM execution memory of a task 141 -> 34 MB; with hot keys, at 0.6 GB of input CPU 390 -> 365 s, shuffle 0.21 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.29 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 106 -> 34 MB.

@@ -16,12 +16,12 @@ import functools
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +32,8 @@ from userloom.llm.words import gather, split_words
 ALIGNED_BYTES = 4 << 20
 # Distinct words that each tokenizer gets as one text.
 JOINED_WORDS = 20_000
+# Documents whose links are summed at once.
+COUNTED_ROWS = 500
 COUNTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -169,16 +171,16 @@ def _group_texts(groups: pa.LargeStringArray, numbers: np.ndarray, bounds: np.nd
 
 
 def _aligned_parts(docs: DataFrame, byte_level: str, pieces: str, digest: bool) -> DataFrame:
-    """Two kinds of small rows for each few megabytes of text, a part.
+    """Two kinds of small rows for each few megabytes of text.
 
-    One row for each document holds its ``links`` as numbers of pairs within the part; one
-    row for each such ``pair`` of ids holds its ``number`` and how often the part ``uses`` it.
+    One row for each document holds its ``links``: each pair of linked ids, and how often
+    the document has it. One row for each ``pair`` holds how often these megabytes ``uses`` it.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = (f"part bigint, doc_id {id_type}, n_a bigint, n_b bigint, n_links bigint, groups string, links binary, "
-              "number int, pair bigint, uses bigint")
+    schema = (f"doc_id {id_type}, n_a bigint, n_b bigint, n_links bigint, groups string, links map<bigint,bigint>, "
+              "pair bigint, uses bigint")
 
-    def rows(part: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text")
         words = split_words(pc.binary_join_element_wise(" ", texts, ""))
         found = aligner(byte_level, pieces).align(words.distinct.to_pylist())
@@ -187,36 +189,41 @@ def _aligned_parts(docs: DataFrame, byte_level: str, pieces: str, digest: bool)
         n_a, n_b, n_links = (_sums(values[numbers], bounds) * used
                              for values in (found.n_a, found.n_b, np.diff(found.link_bounds)))
         pairs, places = np.unique(found.links, return_inverse=True)
-        # Two bytes for each link where the part has few enough pairs.
-        places = places.astype("<u2" if len(pairs) <= 1 << 16 else "<u4")
+        # Two bytes for each link where there are few enough pairs.
+        places = places.astype("u2" if len(pairs) <= 1 << 16 else "u4")
         links, _ = gather(places, found.link_bounds, numbers[np.repeat(used, np.diff(bounds))])
-        ends = np.append(0, np.cumsum(n_links)) * links.itemsize
+        ends = np.append(0, np.cumsum(n_links)).tolist()
+        in_docs = [np.unique(links[start:end], return_counts=True) for start, end in pairwise(ends)]
+        linked, times = (np.concatenate(c) for c in zip(*in_docs))
         uses = np.bincount(links, minlength=len(pairs))
         met = np.flatnonzero(uses)
-        fields = pa.schema([("part", pa.int64()), ("doc_id", batch.column("doc_id").type), ("n_a", pa.int64()),
-                            ("n_b", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string()),
-                            ("links", pa.binary()), ("number", pa.int32()), ("pair", pa.int64()), ("uses", pa.int64())])
+        fields = pa.schema([("doc_id", batch.column("doc_id").type), ("n_a", pa.int64()), ("n_b", pa.int64()),
+                            ("n_links", pa.int64()), ("groups", pa.string()), ("links", pa.map_(pa.int64(), pa.int64())),
+                            ("pair", pa.int64()), ("uses", pa.int64())])
         for size, columns in (
                 (len(texts), {"doc_id": batch.column("doc_id"), "n_a": n_a, "n_b": n_b, "n_links": n_links,
                               "groups": _group_texts(found.groups, numbers, bounds, used, digest),
-                              "links": pa.Array.from_buffers(pa.binary(), len(texts), [
-                                  None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(links)])}),
-                (len(met), {"number": met.astype("i4"), "pair": pairs[met], "uses": uses[met]})):
-            columns["part"] = np.full(size, part)
+                              "links": pa.MapArray.from_arrays(
+                                  np.cumsum([0, *(len(found_in) for found_in, _ in in_docs)], dtype="i4"),
+                                  pairs[linked], times)}),
+                (len(met), {"pair": pairs[met], "uses": uses[met]})):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in fields],
                 schema=fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
-        for n, batch in enumerate(by_size(batches, "text", ALIGNED_BYTES)):
-            yield from rows(first + n, batch)
+        for batch in by_size(batches, "text", ALIGNED_BYTES):
+            yield from rows(batch)
 
     return documents_text(docs).mapInArrow(run, schema)
 
 
 def link_counts(pairs: DataFrame) -> DataFrame:
-    """``pair``, ``count`` over the corpus, and whether that is the highest of its second id."""
+    """``pair``, ``count`` over the corpus, and whether that is the highest of its second id.
+
+    Linked tokens end at the same byte, so the bytes of one end with those of the other.
+    The vocabularies alone limit such pairs, to some hundred thousand, however large the corpus.
+    """
     counts = pairs.groupBy("pair").agg(F.sum("uses").alias("count"))
     second = F.col("pair").bitwiseAND((1 << 32) - 1)
     # One row for each id of the second vocabulary.
@@ -239,22 +246,23 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
     with equal or null ``doc_id`` are aligned one by one; other columns are left out.
     """
     parts = written(_aligned_parts(docs, byte_level, pieces, digest), "aligned-words")
-    texts = parts.where("pair is null").select("part", "doc_id", "n_a", "n_b", "n_links", "groups", "links")
-    pairs = parts.where("pair is not null").select("part", "number", "pair", "uses")
-    counts = pairs.join(link_counts(pairs), "pair").select(F.col("part").alias("of_part"), "number", "count", "best")
+    texts = parts.where("pair is null").select("doc_id", "n_a", "n_b", "n_links", "groups", "links")
+    counts = link_counts(parts.where("pair is not null").select("pair", "uses")).toArrow().sort_by("pair")
+    pair, count, best = (counts[c].to_numpy() for c in ("pair", "count", "best"))
     last = "groups_sha256" if digest else "groups"
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def totals(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        number, links = counts["number"].to_numpy(), texts["n_links"].to_numpy()
-        of_pair = np.zeros((2, int(number.max(initial=-1)) + 1), "i8")
-        of_pair[:, number] = counts["count"].to_numpy(), counts["best"].to_numpy()
-        data, bounds = b"".join(texts["links"].to_pylist()), np.append(0, np.cumsum(links))
-        linked = np.frombuffer(data, f"<u{len(data) // bounds[-1]}" if data else "<u2")
-        count_sum, n_best = (pa.array(_sums(v[linked], bounds)) for v in of_pair)
-        return pa.table([texts["doc_id"], texts["n_a"], texts["n_b"], texts["n_links"], texts["n_links"], n_best,
-                         count_sum, texts["groups"]], ["doc_id", *COUNTS, last])
-
-    # A part is a few megabytes of text, or one longer text.
-    return texts.groupBy("part").cogroup(counts.groupBy("of_part")).applyInArrow(
-        totals, f"doc_id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, {last} string")
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(start, COUNTED_ROWS) for b in batches for start in range(0, b.num_rows, COUNTED_ROWS)):
+            links, n_links = batch.column("links"), batch.column("n_links")
+            bounds = links.offsets.to_numpy()
+            # The keys and items of a slice are those of the whole batch.
+            keys, times = (v[bounds[0]:bounds[-1]].to_numpy() for v in (links.keys, links.items))
+            places = np.searchsorted(pair, keys)
+            count_sum, n_best = (pa.array(_sums(v[places] * times, bounds - bounds[0])) for v in (count, best))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("n_a"), batch.column("n_b"), n_links, n_links, n_best, count_sum,
+                 batch.column("groups")], ["doc_id", *COUNTS, last])
+
+    # The counts are small enough for every task, so the documents stay where they are stored.
+    return texts.mapInArrow(totals, f"doc_id {id_type}, {', '.join(f'{c} bigint' for c in COUNTS)}, {last} string")
